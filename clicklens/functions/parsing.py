@@ -38,7 +38,7 @@ def strict_integer(text: Column | str, type_name: str = "bigint",
     text = _col(text)
     if trim:
         text = F.trim(text)
-    return F.when(text.rlike(INTEGER_SHAPE), F.try_cast(text, type_name))
+    return F.when(text.rlike(INTEGER_SHAPE), text.try_cast(type_name))
 
 
 def json_object(text: Column | str) -> Column:
