@@ -18,7 +18,10 @@ from clicklens.session import run_folder
 from clicklens.sinks.catalog import save_table
 from clicklens.sinks.files import write_lines, write_parquet
 from clicklens.sources.files import read_lines
-from clicklens.tables import read_table
+from clicklens.streaming import partials
+from clicklens.streaming.runner import for_each_batch, run_available
+from clicklens.streaming.windows import window_counts
+from clicklens.tables import read_table, read_table_stream
 
 # Allow-lists of the daily keyword ranking: city, platform and app version.
 DEFAULT_ALLOW = {
@@ -332,3 +335,126 @@ FROM search_lines
 COPY_SEARCH_LINES_TEXT_SQL = """
 SELECT value FROM search_lines
 """
+
+
+# ------------------------------------------------------------ stream jobs
+
+def _search_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table_stream(spark, folder, "search_log")
+
+
+def sliding_keyword_counts(spark: SparkSession, log_stream: DataFrame, work: str,
+                           size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Searches per keyword in sliding windows of logged_at, every row counted."""
+    def aggregate(batch: DataFrame) -> DataFrame:
+        rows = batch.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+        return window_counts(rows, "logged_at", size, slide, ["keyword"], "search_count")
+    run_available(for_each_batch(log_stream,
+                                 partials.partial_sink(f"{work}/partials", aggregate)),
+                  f"{work}/checkpoint")
+    return partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
+                               ["window_start", "window_end", "keyword"], ["search_count"])
+
+
+def keyword_counts_sliding_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sliding_keyword_counts(spark, _search_stream(spark, folder),
+                                  run_folder(spark, "keyword-sliding"))
+
+
+def hot_search_words_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Top ``n`` keywords per sliding window, ranked on the merged counts."""
+    counts = sliding_keyword_counts(spark, _search_stream(spark, folder),
+                                    run_folder(spark, "hot-search-words"))
+    top = ranking.top_n_per_group(counts, ["window_start"],
+                                  [F.desc("search_count"), F.asc("keyword")], n)
+    return top.select("window_start", "window_end", "keyword", "search_count",
+                      F.col("rank").cast("int"))
+
+
+class DailyRankingUpdater:
+    """Per-batch upkeep of the daily keyword ranking of a search stream.
+
+    Each batch stores its distinct (day, keyword, username) triples under
+    ``<work>/users/batch=<id>/day=<day>``. Then, for the days the batch
+    touched only, distinct users are recounted over all stored triples of
+    those days, ranked, and written to ``<work>/result`` replacing exactly
+    those days' partitions (dynamic partition overwrite). Late rows update
+    their day whenever they arrive.
+    """
+
+    def __init__(self, spark: SparkSession, work: str,
+                 allow: Mapping[str, Sequence[str] | None], n: int = 3):
+        self.spark, self.work, self.allow, self.n = spark, work.rstrip("/"), allow, n
+
+    def triples(self, batch: DataFrame) -> DataFrame:
+        rows = filters.allow_list_filter(batch, self.allow,
+                                         ["city", "platform", "app_version"])
+        rows = rows.where(F.col("username").isNotNull() & (F.col("username") != "")
+                          & F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+        return (rows.select(F.to_date("logged_at").alias("day"), "keyword", "username")
+                .distinct())
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        users_path = f"{self.work}/users"
+        triples = self.triples(batch)
+        (triples.write.mode("overwrite").partitionBy("day")
+         .parquet(partials.batch_folder(users_path, batch_id)))
+        touched = [r["day"] for r in
+                   self.spark.read.parquet(partials.batch_folder(users_path, batch_id))
+                   .select("day").distinct().collect()]
+        if not touched:
+            return
+        stored = self.spark.read.parquet(users_path).where(F.col("day").isin(touched))
+        uv = stored.groupBy("day", "keyword").agg(F.count_distinct("username").alias("uv"))
+        top = ranking.top_n_per_group(uv, ["day"], [F.desc("uv"), F.asc("keyword")], self.n)
+        ranked = ranking.with_group_total(top, ["day"], "uv", "day_total")
+        (ranked.select("keyword", "uv", F.col("rank").cast("int"),
+                       F.col("day_total").cast("bigint"), "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{self.work}/result"))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/result").select(
+            "day", "keyword", "uv", "rank", "day_total")
+
+
+def daily_top_keywords_stream(spark: SparkSession, log_stream: DataFrame, work: str,
+                              allow: Mapping[str, Sequence[str] | None] | None = None,
+                              n: int = 3) -> DataFrame:
+    updater = DailyRankingUpdater(spark, work, DEFAULT_ALLOW if allow is None else allow, n)
+    run_available(for_each_batch(log_stream, updater), f"{work}/checkpoint")
+    return updater.result()
+
+
+def daily_top_keywords_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_top_keywords_stream(spark, _search_stream(spark, folder),
+                                     run_folder(spark, "daily-ranking-stream"))
+
+
+KEYWORD_COUNTS_SLIDING_SQL = """
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       keyword, count(*) AS search_count
+FROM (SELECT (epoch_us(logged_at) // 1000000 // 5 - k) * 5 AS ws, keyword
+      FROM search_log, range(2) r(k) WHERE keyword IS NOT NULL AND keyword <> '')
+GROUP BY ws, keyword
+"""
+HOT_SEARCH_WORDS_SQL = f"""
+SELECT window_start, window_end, keyword, search_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY search_count DESC, keyword) AS rank
+  FROM ({KEYWORD_COUNTS_SLIDING_SQL})
+) WHERE rank <= 3
+"""
+DAILY_TOP_KEYWORDS_STREAMING_SQL = """
+WITH uv AS (
+  SELECT CAST(logged_at AS DATE) AS day, keyword, count(DISTINCT username) AS uv
+  FROM search_log
+  WHERE city IN ('norhaven') AND platform IN ('android')
+    AND app_version IN ('1.0', '1.2', '1.5', '2.0')
+    AND username IS NOT NULL AND username <> '' AND keyword IS NOT NULL AND keyword <> ''
+  GROUP BY 1, 2
+), top AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY uv DESC, keyword) AS INTEGER) AS rank
+  FROM uv QUALIFY rank <= 3
+)
+SELECT day, keyword, uv, rank, CAST(sum(uv) OVER (PARTITION BY day) AS BIGINT) AS day_total FROM top
+"""

@@ -6,15 +6,20 @@ Words are the pieces between single space characters (see
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicklens.functions.text import split_words
 from clicklens.operators import ranking
 from clicklens.session import run_folder
 from clicklens.sinks.files import write_lines
 from clicklens.sources.files import read_lines
-from clicklens.tables import read_table
+from clicklens.streaming import partials
+from clicklens.streaming.runner import for_each_batch, run_available
+from clicklens.streaming.windows import window_counts
+from clicklens.tables import read_table, read_table_stream
 
 
 def explode_words(lines: DataFrame, value: str = "value",
@@ -103,3 +108,119 @@ TOP_WORDS_SQL = f"""
 SELECT CAST(position AS INTEGER) AS rank, word, count
 FROM ({WORDS_BY_COUNT_SQL}) WHERE position <= 3
 """
+
+
+# ------------------------------------------------------------ stream jobs
+
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table_stream(spark, folder, "word_lines")
+
+
+def windowed_word_counts(spark: SparkSession, lines_stream: DataFrame, work: str,
+                         size: str, slide: str | None) -> DataFrame:
+    """Word counts per arrival-time window, every line counted."""
+    def aggregate(batch: DataFrame) -> DataFrame:
+        words = explode_words(batch, keep=("arrived_at",))
+        return window_counts(words, "arrived_at", size, slide, ["word"], "count")
+    run_available(for_each_batch(lines_stream,
+                                 partials.partial_sink(f"{work}/partials", aggregate)),
+                  f"{work}/checkpoint")
+    return partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
+                               ["window_start", "window_end", "word"], ["count"])
+
+
+def stream_word_count_per_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts within each one-second arrival batch; nothing carried over."""
+    counts = windowed_word_counts(spark, _line_stream(spark, folder),
+                                  run_folder(spark, "word-count-per-batch"),
+                                  "1 second", None)
+    return counts.select(F.col("window_start").alias("batch_start"), "word", "count")
+
+
+def sliding_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts in 5-second windows sliding by 1 second of arrival time."""
+    return windowed_word_counts(spark, _line_stream(spark, folder),
+                                run_folder(spark, "sliding-word-count"),
+                                "5 seconds", "1 second")
+
+
+def running_word_totals(spark: SparkSession, lines_stream: DataFrame, work: str) -> DataFrame:
+    """Running totals kept in streaming state; every batch writes the full
+    snapshot (complete mode) and the latest snapshot is the result."""
+    totals = word_counts(lines_stream)
+
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        partials.write_batch(batch, f"{work}/snapshots", batch_id)
+
+    run_available(for_each_batch(totals, snapshot, "complete"), f"{work}/checkpoint")
+    snaps = partials.read_partials(spark, f"{work}/snapshots")
+    last = snaps.agg(F.max("batch")).first()[0]
+    return snaps.where(F.col("batch") == F.lit(last)).select("word", "count")
+
+
+def running_word_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return running_word_totals(spark, _line_stream(spark, folder),
+                               run_folder(spark, "running-word-totals"))
+
+
+def bounded_stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming word count's logic run once over bounded input: only
+    the final totals come out."""
+    return word_counts(read_table(spark, folder, "word_lines"))
+
+
+WORD_STATE_SCHEMA = "total long"
+WORD_STEP_SCHEMA = "word string, previous long, added long"
+
+
+def count_word_occurrences(key, batches, state: GroupState):
+    """Keyed state function: a word's total before and after this batch."""
+    previous = state.get[0] if state.exists else 0
+    added = sum(len(pdf) for pdf in batches)
+    state.update((previous + added,))
+    yield pd.DataFrame({"word": [key[0]], "previous": [previous], "added": [added]})
+
+
+def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str) -> DataFrame:
+    """After each occurrence of a word, the word's new running total.
+
+    Keyed state holds each word's total; per batch it reports the previous
+    total and the occurrences added, and the change rows previous+1 ..
+    previous+added are generated in the JVM (``sequence``), not in Python.
+    """
+    words = explode_words(lines_stream)
+    steps = words.groupBy("word").applyInPandasWithState(
+        count_word_occurrences, WORD_STEP_SCHEMA, WORD_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+    changes = steps.select("word", F.explode(F.sequence(
+        F.col("previous") + 1, F.col("previous") + F.col("added"))).alias("running_count"))
+    writer = changes.writeStream.format("parquet").option("path", f"{work}/out") \
+        .outputMode("append")
+    run_available(writer, f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def word_total_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return word_total_changes(spark, _line_stream(spark, folder),
+                              run_folder(spark, "word-total-changes"))
+
+
+def _windowed_words_sql(size_s: int, slide_s: int) -> str:
+    return f"""
+SELECT make_timestamp(ws * 1000000) AS window_start,
+       make_timestamp((ws + {size_s}) * 1000000) AS window_end, word, count(*) AS count
+FROM (SELECT (epoch_us(arrived_at) // 1000000 // {slide_s} - k) * {slide_s} AS ws, word
+      FROM (SELECT arrived_at, unnest(words) AS word FROM ({TOKENIZE_LINES_SQL})),
+           range({size_s // slide_s}) r(k))
+GROUP BY ws, word
+"""
+
+
+SLIDING_WORD_COUNT_SQL = _windowed_words_sql(5, 1)
+STREAM_WORD_COUNT_PER_BATCH_SQL = f"""
+SELECT window_start AS batch_start, word, count FROM ({_windowed_words_sql(1, 1)})
+"""
+WORD_TOTAL_CHANGES_SQL = f"""
+SELECT word, CAST(n AS BIGINT) AS running_count
+FROM ({WORD_COUNT_SQL}) c, range(1, c.count + 1) r(n)
+"""
