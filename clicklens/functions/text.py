@@ -26,7 +26,10 @@ def split_fields(line: Column | str, sep: str) -> Column:
     """
     line = _col(line)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(line, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     only_separators = (line != F.lit("")) & (stripped == F.lit(""))
     return (F.when(line.isNull(), F.lit(None).cast("array<string>"))
             .when(only_separators, F.array().cast("array<string>"))

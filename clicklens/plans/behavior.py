@@ -109,7 +109,7 @@ GROUP BY 1, 2
 """
 HOT_PRODUCTS_PER_CATEGORY_SQL = """
 WITH v AS (
-  SELECT (ts // 5 - k) * 5 AS ws, category_id, item_id
+  SELECT (CAST(floor(ts / 5) AS BIGINT) - k) * 5 AS ws, category_id, item_id
   FROM user_behavior, range(2) r(k)
   WHERE behavior = 'pv' AND category_id IS NOT NULL
 ), c AS (SELECT ws, category_id, item_id, count(*) AS views FROM v GROUP BY 1, 2, 3)

@@ -266,7 +266,10 @@ def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work:
                            max_records_per_file: int = 1_000_000) -> DataFrame:
     """Write lines into hourly folders; the file sink's log makes replays add nothing."""
     out = f"{work}/out"
-    writer = (click_lines(clicks_stream).writeStream.format("text")
+    # One writer per hour bucket: each batch leaves one file per hour folder
+    # and the folders are written in parallel.
+    lines = click_lines(clicks_stream).repartition("bucket")
+    writer = (lines.writeStream.format("text")
               .option("path", out).option("lineSep", "\n")
               .option("maxRecordsPerFile", max_records_per_file)
               .partitionBy("bucket").outputMode("append"))

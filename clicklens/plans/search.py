@@ -98,18 +98,18 @@ def daily_top_keywords(searches: DataFrame, allow: Mapping[str, Sequence[str] |
                                         ["city", "platform", "app_version"])
     uv = aggregates.distinct_count(allowed, ["day", "keyword"], "username", "uv")
     top = ranking.top_n_per_group(uv, ["day"], [F.desc("uv"), F.asc("keyword")], n)
-    with_total = ranking.with_group_total(top, ["day"], "uv", "day_total")
-    # One row per day: the day ranking runs over a table whose size is the
-    # number of calendar days, not the number of searches.
-    days = with_total.select("day", "day_total").distinct()
-    day_rank = days.select(
-        "day", F.row_number().over(
-            Window.orderBy(F.desc("day_total"), F.asc("day"))).alias("day_rank"))
-    return (with_total.join(day_rank, on="day")
-            .select("day", "keyword", "uv",
-                    F.col("rank").cast("int").alias("rank"),
-                    F.col("day_total").cast("bigint").alias("day_total"),
-                    F.col("day_rank").cast("int").alias("day_rank")))
+    # The day total is a window over the day's kept rows, which the top-n
+    # window already partitioned by day, so it adds no shuffle. The day
+    # ranking orders the kept rows (at most n per calendar day) globally; its
+    # input is bounded by the number of days, not by the number of searches.
+    with_total = top.withColumn("day_total",
+                                F.sum("uv").over(Window.partitionBy("day")))
+    ranked = with_total.withColumn(
+        "day_rank", F.dense_rank().over(Window.orderBy(F.desc("day_total"), F.asc("day"))))
+    return ranked.select("day", "keyword", "uv",
+                         F.col("rank").cast("int").alias("rank"),
+                         F.col("day_total").cast("bigint").alias("day_total"),
+                         F.col("day_rank").cast("int").alias("day_rank"))
 
 
 def daily_top_keywords_job(spark: SparkSession, folder: str,
