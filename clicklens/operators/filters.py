@@ -21,7 +21,8 @@ def allow_list_condition(allow: Mapping[str, Sequence[str] | None],
         values = list(allow.get(name) or [])
         if not values:
             return F.lit(False)
-        cond = cond & F.coalesce(F.col(name).isin(values), F.lit(False))
+        # a null value makes the membership null, which a filter drops
+        cond = cond & F.col(name).isin(values)
     return cond
 
 

@@ -30,9 +30,38 @@ def top_n_per_group(df: DataFrame, group: Sequence[str],
 def number_within_group(df: DataFrame, group: Sequence[str],
                         order_by: Sequence[Column | str],
                         position_col: str = "position") -> DataFrame:
-    """Number the rows of each group 1, 2, 3, ... without gaps or repeats."""
-    w = Window.partitionBy(*group).orderBy(*_order(order_by))
-    return df.withColumn(position_col, F.row_number().over(w))
+    """Number the rows of each group 1, 2, 3, ... without gaps or repeats.
+
+    Skew-safe: rows are range-sorted by (group, order), so a large group is
+    spread over several partitions. Each row's place in its partition comes
+    from a monotonically increasing id; a small table with one row per
+    (partition, group) pair holds the pair's first place and row count, and
+    a group's offset in a partition is the count of its rows in earlier
+    partitions. That table has at most partitions + groups rows.
+    """
+    low_bits = (1 << 33) - 1
+    keys = [F.col(g) for g in group]
+    ids = (df.orderBy(*keys, *_order(order_by))
+           .withColumn("_id", F.monotonically_increasing_id()))
+    ids = (ids.withColumn("_pid", F.shiftright("_id", 33))
+           .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits))))
+    pairs = ids.groupBy("_pid", *group).agg(F.min("_local").alias("_first"),
+                                            F.count(F.lit(1)).alias("_n"))
+    offsets = pairs.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*group).orderBy("_pid")
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    o = offsets.select(F.col("_pid").alias("_o_pid"),
+                       *[F.col(g).alias(f"_o_{g}") for g in group],
+                       "_first", "_offset")
+    cond = F.col("_pid") == F.col("_o_pid")
+    for g in group:   # null-safe: a null group is a group too
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = ids.join(o, on=cond, how="inner")
+    return (joined.withColumn(position_col,
+                              F.col("_offset") + F.col("_local") - F.col("_first") + 1)
+            .drop("_pid", "_local", "_first", "_offset", "_id", "_o_pid",
+                  *[f"_o_{g}" for g in group]))
 
 
 def with_group_total(df: DataFrame, group: Sequence[str], measure: str,

@@ -19,33 +19,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def session_fragments(events: DataFrame, key: str, event_ms: str,
-                      gap_ms: int) -> DataFrame:
-    """(key, first_ms, last_ms, events) per session of the given rows."""
+CHUNK_MS = 3_600_000
+
+
+def session_fragments(events: DataFrame, key: str, event_ms: str, gap_ms: int,
+                      chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """(key, first_ms, last_ms, events) per session of the given rows.
+
+    Events are grouped by key and time chunk (an hour by default) before
+    ``session_window`` runs, so one key's events are spread over many tasks;
+    sessions crossing a chunk border come out as several fragments, which
+    ``merge_fragments`` joins again.
+    """
     ts = F.timestamp_millis(F.col(event_ms))
     gap = f"{gap_ms} milliseconds"
-    return (events.groupBy(F.col(key), F.session_window(ts, gap).alias("_sw"))
+    chunk = F.floor(F.col(event_ms) / F.lit(chunk_ms)).alias("_chunk")
+    return (events.groupBy(F.col(key), chunk, F.session_window(ts, gap).alias("_sw"))
             .agg(F.min(event_ms).alias("first_ms"), F.max(event_ms).alias("last_ms"),
                  F.count(F.lit(1)).alias("events"))
-            .drop("_sw"))
-
-
-def merge_fragments(fragments: DataFrame, key: str, gap_ms: int) -> DataFrame:
-    """Merge fragments into sessions: a new session starts where the next
-    fragment begins more than ``gap_ms`` after every earlier one ended."""
-    order = Window.partitionBy(key).orderBy("first_ms", "last_ms")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = fragments.withColumn(
-        "_new", F.when(F.col("first_ms") - F.max("last_ms").over(before)
-                       <= F.lit(gap_ms), 0).otherwise(1))
-    numbered = marked.withColumn(
-        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_sw", "_chunk"))
+
+
+def merge_fragments(fragments: DataFrame, key: str, gap_ms: int,
+                    chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Merge fragments into sessions.
+
+    In order of first event, a new session starts where a fragment begins
+    more than ``gap_ms`` after every earlier fragment of its key ended. The
+    running maximum of ends and the running count of session starts are
+    computed per (key, chunk) and carried across chunks through a table
+    with one row per (key, chunk), so no window holds all of a key's
+    fragments.
+    """
+    # Fragments starting at the same time overlap: fold them first, which
+    # makes first_ms a total order within a key.
+    # The folded fragments feed three branches below; a reliable checkpoint
+    # (written under spark.checkpoint.dir) computes them once instead of
+    # re-running the event scan and session aggregation per branch.
+    f = (fragments.groupBy(key, "first_ms")
+         .agg(F.max("last_ms").alias("last_ms"), F.sum("events").alias("events"))
+         .withColumn("_chunk", F.floor(F.col("first_ms") / F.lit(chunk_ms)))
+         .checkpoint(eager=True))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("first_ms")
+    across = Window.partitionBy(key).orderBy("_chunk")
+    earlier = (Window.unboundedPreceding, -1)
+
+    chunk_ends = f.groupBy(key, "_chunk").agg(F.max("last_ms").alias("_end"))
+    chunk_ends = chunk_ends.select(
+        key, "_chunk", F.max("_end").over(across.rowsBetween(*earlier)).alias("_end_before"))
+    marked = (f.withColumn("_row_before", F.max("last_ms").over(in_chunk.rowsBetween(*earlier)))
+              .join(chunk_ends, on=[key, "_chunk"], how="left"))
+    before = F.greatest("_end_before", "_row_before")
+    marked = marked.withColumn(
+        "_new", F.when(F.col("first_ms") - before <= F.lit(gap_ms), 0).otherwise(1))
+
+    chunk_starts = marked.groupBy(key, "_chunk").agg(F.sum("_new").alias("_starts"))
+    chunk_starts = chunk_starts.select(
+        key, "_chunk", F.coalesce(F.sum("_starts").over(across.rowsBetween(*earlier)),
+                                  F.lit(0)).alias("_starts_before"))
+    numbered = (marked.withColumn("_run", F.sum("_new").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(chunk_starts, on=[key, "_chunk"], how="left")
+        .withColumn("_session", F.col("_starts_before") + F.col("_run")))
     return (numbered.groupBy(key, "_session")
             .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
                  F.sum("events").alias("events"))
             .drop("_session"))
 
 
-def sessions(events: DataFrame, key: str, event_ms: str, gap_ms: int) -> DataFrame:
-    """Sessions of a complete set of events (one pass: already final)."""
-    return session_fragments(events, key, event_ms, gap_ms)
+def sessions(events: DataFrame, key: str, event_ms: str, gap_ms: int,
+             chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Sessions of a complete set of events."""
+    return merge_fragments(session_fragments(events, key, event_ms, gap_ms, chunk_ms),
+                           key, gap_ms, chunk_ms)

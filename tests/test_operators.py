@@ -159,3 +159,19 @@ def test_layout_partition_counts_and_parity_routing(spark):
     tagged = layout.tag_before_and_after(df.repartition(2), 5).collect()
     assert {r.partition_before for r in tagged} == {1, 2}
     assert {r.partition_after for r in tagged} == {1, 2, 3, 4, 5}
+
+
+def test_number_within_group_with_a_hot_group(spark):
+    rng = random.Random(5)
+    # one group holds most rows, as a hot day or category would
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 50), f"k{i}")
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v long, k string").repartition(6)
+    out = ranking.number_within_group(df, ["g"], [F.desc("v"), F.asc("k")])
+    got = {(r.g, r.k): r.position for r in out.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        for i, r in enumerate(members, 1):
+            expected[(g, r[2])] = i
+    assert got == expected
