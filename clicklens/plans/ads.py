@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.parsing import lenient_date
 from clicklens.operators import joins
 from clicklens.session import run_folder
 from clicklens.streaming.runner import run_available
@@ -31,6 +32,22 @@ def blocked_click_report_job(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("ad_id").alias("distinct_ads")))
 
 
+def daily_ad_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and distinct clicking users per day and ad after the blacklist.
+
+    The day is the date ``click_day`` denotes (padded or not); rows with an
+    unreadable day are left out. Blocked users' clicks are removed with a
+    left-anti join against the blocked names only.
+    """
+    clicks = read_table(spark, folder, "ad_clicks")
+    kept = joins.drop_flagged(clicks, read_table(spark, folder, "blacklist"),
+                              "username", "blocked")
+    dated = kept.withColumn("day", lenient_date("click_day")).where(F.col("day").isNotNull())
+    return dated.groupBy("day", "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("username").alias("users"))
+
+
 def _to_parquet_sink(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Run a stream into a Parquet file sink (exactly once) and read it back."""
     writer = (stream.writeStream.format("parquet").option("path", f"{work}/out")
@@ -73,6 +90,15 @@ FROM ad_clicks WHERE username IN ({_BLOCKED}) GROUP BY username
 AD_CLICK_BLACKLIST_FILTER_SQL = f"""
 SELECT * FROM ad_clicks WHERE username IS NULL OR username NOT IN ({_BLOCKED})
 """
+DAILY_AD_CLICKS_SQL = f"""
+SELECT CAST(try_strptime(click_day, '%Y-%m-%d') AS DATE) AS day, ad_id,
+       count(*) AS clicks, count(DISTINCT username) AS users
+FROM ad_clicks
+WHERE (username IS NULL OR username NOT IN ({_BLOCKED}))
+  AND regexp_full_match(click_day, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+  AND try_strptime(click_day, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
 AD_CLICKS_WITH_FLAG_SQL = """
 SELECT c.click_day, c.username, c.ad_id, c.arrived_at, f.blocked
 FROM ad_clicks c LEFT JOIN (

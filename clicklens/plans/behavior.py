@@ -61,6 +61,26 @@ def category_daily_views_and_buyers_job(spark: SparkSession, folder: str) -> Dat
         F.count_distinct(F.when(F.col("behavior") == "buy", F.col("user_id"))).alias("buyers"))
 
 
+def category_behavior_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: page views, carts, favourites and purchases, the users
+    who bought, and purchases per page view (null without views).
+
+    One pass with conditional aggregates; the distinct buyer count is the
+    only distinct aggregate, planned as a partial aggregate per task.
+    """
+    log = read_behavior(spark, folder).where(F.col("category_id").isNotNull())
+    b = F.col("behavior")
+    counts = log.groupBy("category_id").agg(
+        F.count_if(b == "pv").alias("views"),
+        F.count_if(b == "cart").alias("carts"),
+        F.count_if(b == "fav").alias("favs"),
+        F.count_if(b == "buy").alias("buys"),
+        F.count_distinct(F.when(b == "buy", F.col("user_id"))).alias("buyers"))
+    return counts.withColumn(
+        "buys_per_view",
+        F.when(F.col("views") > 0, F.col("buys") / F.col("views")))
+
+
 def hot_products_stream(spark: SparkSession, stream: DataFrame, work: str,
                         size: str = "10 seconds", slide: str = "5 seconds",
                         n: int = 3) -> DataFrame:
@@ -88,6 +108,18 @@ def hot_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame
                                run_folder(spark, "hot-products"))
 
 
+CATEGORY_BEHAVIOR_FUNNEL_SQL = """
+SELECT category_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv')
+       END AS buys_per_view
+FROM user_behavior WHERE category_id IS NOT NULL GROUP BY category_id
+"""
 BEHAVIOR_PV_ROWS_SQL = "SELECT * FROM user_behavior WHERE behavior = 'pv'"
 ROUTE_BY_PARITY_SQL = """
 SELECT user_id, item_id, CAST(((user_id % 2) + 2) % 2 AS INTEGER) AS partition FROM user_behavior

@@ -23,15 +23,32 @@ def top_sellers(lines: DataFrame, n: int = 3) -> DataFrame:
     return top.select("category", F.col("rank").cast("int"), "product", "revenue")
 
 
+# The ranking as SQL over the catalog table; ``{lines}`` is bound to a
+# DataFrame and ``:n`` to a named parameter, so no value is spliced into text.
+TOP_SELLERS_QUERY = """
+SELECT category, CAST(rank AS INT) AS rank, product, revenue FROM (
+  SELECT product, category, revenue,
+         row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product) AS rank
+  FROM {lines}
+  WHERE category IS NOT NULL AND revenue IS NOT NULL
+) WHERE rank <= :n
+"""
+
+
+def top_sellers_sql(spark: SparkSession, lines: DataFrame, n: int = 3) -> DataFrame:
+    """``top_sellers`` written as parameterised Spark SQL (same plan)."""
+    return spark.sql(TOP_SELLERS_QUERY, args={"n": n}, lines=lines)
+
+
 def top_sellers_per_category_job(spark: SparkSession, folder: str,
                                  lines_table: str = "revenue_lines",
                                  result_table: str = "top_sellers_per_category",
                                  n: int = 3) -> DataFrame:
-    """Recreate and load the revenue table, save the top lines as a table."""
+    """Recreate and load the revenue table, rank it in SQL, save the top lines."""
     reset_table(spark, lines_table, REVENUE_COLUMNS)
     append_to_table(read_table(spark, folder, "product_revenue")
                     .select("product", "category", "revenue"), lines_table)
-    save_table(top_sellers(spark.table(lines_table), n), result_table)
+    save_table(top_sellers_sql(spark, spark.table(lines_table), n), result_table)
     return spark.table(result_table)
 
 
