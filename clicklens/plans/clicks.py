@@ -263,12 +263,16 @@ def click_lines(clicks: DataFrame) -> DataFrame:
 
 
 def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work: str,
-                           max_records_per_file: int = 1_000_000) -> DataFrame:
+                           max_records_per_file: int = 1_000_000,
+                           writers: int | None = None) -> DataFrame:
     """Write lines into hourly folders; the file sink's log makes replays add nothing."""
     out = f"{work}/out"
-    # One writer per hour bucket: each batch leaves one file per hour folder
-    # and the folders are written in parallel.
-    lines = click_lines(clicks_stream).repartition("bucket")
+    # Range-partitioned by bucket: every hour folder gets one file per batch,
+    # each writer takes a contiguous, row-balanced run of hours, and the
+    # folders are written in parallel.
+    lines = click_lines(clicks_stream)
+    lines = (lines.repartitionByRange(writers, "bucket") if writers
+             else lines.repartitionByRange("bucket"))
     writer = (lines.writeStream.format("text")
               .option("path", out).option("lineSep", "\n")
               .option("maxRecordsPerFile", max_records_per_file)
