@@ -146,72 +146,84 @@ class LateAwareWindowCounts:
     a row whose window end it has reached is late and dropped. The maximum
     is tracked per record in stream order (arrival, then position), within
     a batch and carried across batches in ``<work>/watermark/batch=<id>``.
-    Kept rows are counted per window and user into ``<work>/partials``;
-    dropped rows go to ``<work>/late``; windows the watermark closes in a
-    batch are emitted once to ``<work>/emitted``.
+
+    Window counts still open are carried in ``<work>/open/batch=<id>``: a
+    batch adds its kept rows to the previous batch's open counts, emits the
+    windows the watermark has closed to ``<work>/emitted/batch=<id>`` (each
+    window exactly once, since later rows for it are late) and carries the
+    rest. Work per batch is bounded by the open windows, not by the history.
+    Dropped rows go to ``<work>/late``. Every output of batch ``id`` is
+    rewritten whole when the batch is replayed after a failure.
     """
 
+    COUNT_SCHEMA = "window_start_ms long, username string, clicks long"
+
     def __init__(self, spark: SparkSession, work: str, window_ms: int = 1000,
                  delay_ms: int = 0):
         self.spark, self.work = spark, work.rstrip("/")
         self.window_ms, self.delay_ms = window_ms, delay_ms
 
-    def _carried(self, batch_id: int):
+    def _previous(self, name: str, batch_id: int):
         if batch_id == 0:
             return None
-        path = partials.batch_folder(f"{self.work}/watermark", batch_id - 1)
-        row = self.spark.read.parquet(path).first()
-        return None if row is None else row["max_event_ms"]
+        return self.spark.read.parquet(
+            partials.batch_folder(f"{self.work}/{name}", batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._carried(batch_id)
+        mark = self._previous("watermark", batch_id)
+        row = mark.first() if mark is not None else None
+        carried = row["max_event_ms"] if row is not None else None
         carried_col = F.lit(carried).cast("bigint") if carried is not None else None
         rows = (valid_clicks(batch).select(*CLICK_COLUMNS)
                 .withColumn("_pos", F.monotonically_increasing_id()))
         marked = lateness.mark_late(rows, "arrived_at", "_pos", "event_ms",
-                                    self.window_ms, self.delay_ms, carried_col)
-        marked = marked.persist()
+                                    self.window_ms, self.delay_ms, carried_col).persist()
         try:
-            kept = marked.where(~F.col("is_late")).withColumn(
-                "window_start_ms", F.floor(F.col("event_ms") / self.window_ms)
-                .cast("bigint") * self.window_ms)
-            counts = kept.groupBy("window_start_ms", "username").agg(
-                F.count(F.lit(1)).alias("clicks"))
-            partials.write_batch(counts, f"{self.work}/partials", batch_id)
             partials.write_batch(marked.where("is_late").select(*CLICK_COLUMNS),
                                  f"{self.work}/late", batch_id)
             stats = marked.agg(F.max("event_ms").alias("m"),
                                F.sum(F.col("is_late").cast("long")).alias("late")).first()
-            batch_max = stats["m"]
-            new_max = max(v for v in (carried, batch_max) if v is not None) \
-                if (carried is not None or batch_max is not None) else None
+            known = [v for v in (carried, stats["m"]) if v is not None]
+            new_max = max(known) if known else None
+            kept = marked.where(~F.col("is_late")).withColumn(
+                "window_start_ms",
+                F.floor(F.col("event_ms") / self.window_ms).cast("bigint") * self.window_ms)
+            counts = kept.groupBy("window_start_ms", "username").agg(
+                F.count(F.lit(1)).alias("clicks"))
+            previous_open = self._previous("open", batch_id)
+            if previous_open is not None:
+                counts = counts.unionByName(previous_open.select(*counts.columns))
+            merged = counts.groupBy("window_start_ms", "username").agg(
+                F.sum("clicks").alias("clicks")).persist()
+            try:
+                ends = F.col("window_start_ms") + self.window_ms
+                closed = (ends <= F.lit(new_max - self.delay_ms)) if new_max is not None \
+                    else F.lit(False)
+                partials.write_batch(merged.where(closed), f"{self.work}/emitted", batch_id)
+                partials.write_batch(merged.where(~closed), f"{self.work}/open", batch_id)
+            finally:
+                merged.unpersist()
             metrics = self.spark.createDataFrame(
                 [(batch_id, new_max, int(stats["late"] or 0))],
                 "batch_id long, max_event_ms long, late_rows long")
-            self._emit_closed(carried, new_max, batch_id)
             partials.write_batch(metrics, f"{self.work}/watermark", batch_id)
         finally:
             marked.unpersist()
 
-    def _emit_closed(self, before, after, batch_id: int) -> None:
-        """Emit windows whose end the watermark passed in this batch."""
-        if after is None:
-            return
-        hi = after - self.delay_ms
-        lo = None if before is None else before - self.delay_ms
-        ends = F.col("window_start_ms") + self.window_ms
-        done = partials.read_partials(self.spark, f"{self.work}/partials").where(ends <= hi)
-        if lo is not None:
-            done = done.where(ends > lo)
-        closed = done.groupBy("window_start_ms", "username").agg(
-            F.sum("clicks").alias("clicks"))
-        partials.write_batch(closed, f"{self.work}/emitted", batch_id)
+    def _last_open(self) -> DataFrame:
+        opened = partials.read_partials(self.spark, f"{self.work}/open")
+        last = opened.agg(F.max("batch")).first()[0]
+        return opened.where(F.col("batch") == F.lit(last)).drop("batch")
+
+    def emitted(self) -> DataFrame:
+        """Windows emitted as the watermark closed them, each once."""
+        return partials.read_partials(self.spark, f"{self.work}/emitted").drop("batch")
 
     def counts(self) -> DataFrame:
-        """All kept clicks per window and user (closed and still open)."""
-        merged = partials.merge_sums(
-            partials.read_partials(self.spark, f"{self.work}/partials"),
-            ["window_start_ms", "username"], ["clicks"])
+        """All kept clicks per window and user: the emitted windows plus those
+        still open when the input ended (flushed, as at the end of a bounded
+        stream)."""
+        merged = self.emitted().unionByName(self._last_open())
         return merged.select(
             epoch_millis("window_start_ms").alias("window_start"),
             epoch_millis(F.col("window_start_ms") + self.window_ms).alias("window_end"),

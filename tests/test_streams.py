@@ -135,3 +135,19 @@ def test_at_least_once_sink_retries(spark):
     assert calls["n"] == 2
     assert spark.read.format("jdbc").option("url", url).option("dbtable", "books") \
         .load().count() == 1
+
+
+def test_each_window_is_emitted_once_when_closed(spark, data_root):
+    src = read_table(spark, small(data_root), "click_events")
+    staged = run_folder(spark, "staged-emit")
+    stage_in_parts(src, staged, 5, "arrived_at")
+    logic = clicks.watermarked_click_windows(spark, stream_of(spark, staged, src.schema),
+                                             run_folder(spark, "emit"))
+    emitted = logic.emitted()
+    keys = emitted.groupBy("window_start_ms", "username").count()
+    assert keys.where("count > 1").count() == 0
+    # every emitted window already has its final count
+    final = {(r.window_start.timestamp(), r.username): r.clicks
+             for r in logic.counts().collect()}
+    for r in emitted.collect():
+        assert final[(r.window_start_ms / 1000, r.username)] == r.clicks
