@@ -335,7 +335,7 @@ def user_click_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                              run_folder(spark, "click-totals"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------- expected-result SQL
 
 CLICK_EVENT_COUNT_SQL = "SELECT count(*) AS rows FROM click_events"
 CLICK_ROWS_SQL = "SELECT username, url, event_ms, arrived_at FROM click_events"

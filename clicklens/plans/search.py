@@ -221,7 +221,7 @@ def copy_search_lines_text_job(spark: SparkSession, folder: str,
     return read_lines(spark, target)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------- expected-result SQL
 # DuckDB statements over the input tables registered as views by name. They
 # state each job's result independently of the Spark plan and are used by
 # the tests to check the jobs.

@@ -13,7 +13,7 @@ from clicklens.functions.time import hour_bucket_name
 
 
 def java_split(s: str, sep: str) -> list[str]:
-    """Reference: String.split with a literal separator (trailing empties dropped)."""
+    """Expected pieces: JVM String.split with a literal separator (trailing empties dropped)."""
     if s == "":
         return [""]
     parts = s.split(sep)
