@@ -100,8 +100,9 @@ def daily_top_keywords(searches: DataFrame, allow: Mapping[str, Sequence[str] |
     top = ranking.top_n_per_group(uv, ["day"], [F.desc("uv"), F.asc("keyword")], n)
     # The day total is a window over the day's kept rows, which the top-n
     # window already partitioned by day, so it adds no shuffle. The day
-    # ranking orders the kept rows (at most n per calendar day) globally; its
-    # input is bounded by the number of days, not by the number of searches.
+    # ranking is a window without partition keys, but its input is the kept
+    # rows only: at most n per calendar day, whatever the size of the log.
+    # Ranking them in place keeps the plan to a single pass over the input.
     with_total = top.withColumn("day_total",
                                 F.sum("uv").over(Window.partitionBy("day")))
     ranked = with_total.withColumn(

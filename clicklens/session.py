@@ -13,6 +13,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Input splits and post-shuffle partitions of about 256 MB; adaptive
+    # execution merges small shuffle partitions, so the initial shuffle
+    # partition count can be set high for large inputs.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Stream state (running totals, seen record ids) lives in RocksDB, off
     # the JVM heap, so large key sets do not pressure executor memory.
     "spark.sql.streaming.stateStore.providerClass":
