@@ -83,7 +83,7 @@ def category_behavior_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_products_stream(spark: SparkSession, stream: DataFrame, work: str,
                         size: str = "10 seconds", slide: str = "5 seconds",
-                        n: int = 3) -> DataFrame:
+                        n: int = 3, compact_every: int | None = 100) -> DataFrame:
     """Top ``n`` viewed items per category in sliding windows of a stream.
 
     Batches write partial view counts; the ranking runs on the merged
@@ -93,11 +93,10 @@ def hot_products_stream(spark: SparkSession, stream: DataFrame, work: str,
         pv = (page_views(batch).where(F.col("category_id").isNotNull())
               .withColumn("t", epoch_seconds("ts")))
         return window_counts(pv, "t", size, slide, ["category_id", "item_id"], "views")
-    run_available(for_each_batch(stream, partials.partial_sink(f"{work}/partials", aggregate)),
-                  f"{work}/checkpoint")
-    merged = partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
-                                 ["window_start", "window_end", "category_id", "item_id"],
-                                 ["views"])
+    keys, measures = ["window_start", "window_end", "category_id", "item_id"], ["views"]
+    run_available(for_each_batch(stream, partials.partial_sink(
+        f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
+    merged = partials.read_merged(spark, f"{work}/partials", keys, measures)
     return top_items(merged, ["window_start", "category_id"], n).select(
         "window_start", "window_end", "category_id", "item_id", "views",
         F.col("rank").cast("int"))

@@ -97,17 +97,16 @@ def _stream(spark: SparkSession, folder: str, files_per_trigger: int | None = No
 
 
 def sliding_click_counts(spark: SparkSession, clicks_stream: DataFrame, work: str,
-                         size: str = "1 minute", slide: str = "5 seconds") -> DataFrame:
+                         size: str = "1 minute", slide: str = "5 seconds",
+                         compact_every: int | None = 100) -> DataFrame:
     """Clicks per user in sliding event-time windows, every row counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         rows = valid_clicks(batch).withColumn("ts", epoch_millis("event_ms"))
         return window_counts(rows, "ts", size, slide, ["username"], "clicks")
-    run_available(for_each_batch(clicks_stream,
-                                 partials.partial_sink(f"{work}/partials", aggregate)),
-                  f"{work}/checkpoint")
-    merged = partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
-                                 ["window_start", "window_end", "username"], ["clicks"])
-    return merged
+    keys, measures = ["window_start", "window_end", "username"], ["clicks"]
+    run_available(for_each_batch(clicks_stream, partials.partial_sink(
+        f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
+    return partials.read_merged(spark, f"{work}/partials", keys, measures)
 
 
 def sliding_event_time_clicks_job(spark: SparkSession, folder: str) -> DataFrame:

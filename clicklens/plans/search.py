@@ -345,16 +345,16 @@ def _search_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_keyword_counts(spark: SparkSession, log_stream: DataFrame, work: str,
-                           size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+                           size: str = "10 seconds", slide: str = "5 seconds",
+                           compact_every: int | None = 100) -> DataFrame:
     """Searches per keyword in sliding windows of logged_at, every row counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
         return window_counts(rows, "logged_at", size, slide, ["keyword"], "search_count")
-    run_available(for_each_batch(log_stream,
-                                 partials.partial_sink(f"{work}/partials", aggregate)),
-                  f"{work}/checkpoint")
-    return partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
-                               ["window_start", "window_end", "keyword"], ["search_count"])
+    keys, measures = ["window_start", "window_end", "keyword"], ["search_count"]
+    run_available(for_each_batch(log_stream, partials.partial_sink(
+        f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
+    return partials.read_merged(spark, f"{work}/partials", keys, measures)
 
 
 def keyword_counts_sliding_job(spark: SparkSession, folder: str) -> DataFrame:

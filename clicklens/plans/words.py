@@ -117,16 +117,16 @@ def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def windowed_word_counts(spark: SparkSession, lines_stream: DataFrame, work: str,
-                         size: str, slide: str | None) -> DataFrame:
+                         size: str, slide: str | None,
+                         compact_every: int | None = 100) -> DataFrame:
     """Word counts per arrival-time window, every line counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         words = explode_words(batch, keep=("arrived_at",))
         return window_counts(words, "arrived_at", size, slide, ["word"], "count")
-    run_available(for_each_batch(lines_stream,
-                                 partials.partial_sink(f"{work}/partials", aggregate)),
-                  f"{work}/checkpoint")
-    return partials.merge_sums(partials.read_partials(spark, f"{work}/partials"),
-                               ["window_start", "window_end", "word"], ["count"])
+    keys, measures = ["window_start", "window_end", "word"], ["count"]
+    run_available(for_each_batch(lines_stream, partials.partial_sink(
+        f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
+    return partials.read_merged(spark, f"{work}/partials", keys, measures)
 
 
 def stream_word_count_per_batch_job(spark: SparkSession, folder: str) -> DataFrame:

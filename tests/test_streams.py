@@ -151,3 +151,14 @@ def test_each_window_is_emitted_once_when_closed(spark, data_root):
              for r in logic.counts().collect()}
     for r in emitted.collect():
         assert final[(r.window_start_ms / 1000, r.username)] == r.clicks
+
+
+def test_compacted_partials_give_the_same_counts(spark, data_root):
+    src = read_table(spark, small(data_root), "word_lines")
+    staged = run_folder(spark, "staged-compact")
+    stage_in_parts(src, staged, 5, "arrived_at")
+    out = words.windowed_word_counts(spark, stream_of(spark, staged, src.schema),
+                                     run_folder(spark, "compact"), "5 seconds", "1 second",
+                                     compact_every=2)
+    con = duck_for(small(data_root))
+    assert_same_rows(out, con.execute(words.SLIDING_WORD_COUNT_SQL).fetchall())
