@@ -181,7 +181,8 @@ def count_word_occurrences(key, batches, state: GroupState):
     yield pd.DataFrame({"word": [key[0]], "previous": [previous], "added": [added]})
 
 
-def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str) -> DataFrame:
+def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str,
+                       chunk: int = 1_000_000) -> DataFrame:
     """After each occurrence of a word, the word's new running total.
 
     Keyed state holds each word's total; per batch it reports the previous
@@ -192,8 +193,18 @@ def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str)
     steps = words.groupBy("word").applyInPandasWithState(
         count_word_occurrences, WORD_STEP_SCHEMA, WORD_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    changes = steps.select("word", F.explode(F.sequence(
-        F.col("previous") + 1, F.col("previous") + F.col("added"))).alias("running_count"))
+    # A hot word's new totals are cut into chunks of ``chunk`` values that are
+    # spread over tasks before they are expanded, so no task generates all of
+    # a hot word's rows.
+    chunks = steps.select(
+        "word", "previous", "added",
+        F.explode(F.sequence(F.lit(0).cast("long"),
+                             F.floor((F.col("added") - 1) / F.lit(chunk)).cast("long")))
+        .alias("_chunk"))
+    first = F.col("previous") + 1 + F.col("_chunk") * F.lit(chunk)
+    last = F.least(F.col("previous") + F.col("added"), first + F.lit(chunk - 1))
+    changes = (chunks.repartition("word", "_chunk")
+               .select("word", F.explode(F.sequence(first, last)).alias("running_count")))
     writer = changes.writeStream.format("parquet").option("path", f"{work}/out") \
         .outputMode("append")
     run_available(writer, f"{work}/checkpoint")

@@ -71,7 +71,7 @@ def test_change_feed_over_batches(spark, data_root):
     staged = run_folder(spark, "staged-words-feed")
     stage_in_parts(src, staged, 4, "arrived_at")
     out = words.word_total_changes(spark, stream_of(spark, staged, src.schema),
-                                   run_folder(spark, "feed"))
+                                   run_folder(spark, "feed"), chunk=7)
     con = duck_for(small(data_root))
     assert_same_rows(out, con.execute(words.WORD_TOTAL_CHANGES_SQL).fetchall())
 
