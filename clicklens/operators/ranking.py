@@ -18,6 +18,22 @@ def _order(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` range-sorted by ``order``, computed once and checkpointed.
+
+    The input row id is the last sort key, so the range partitioner can
+    split a run of equal keys (even of identical rows) over several
+    partitions. The sorted rows are written to the checkpoint folder: the
+    per-partition counts and the positions read that one copy, so both see
+    the same partition layout even if the input order or a range sample
+    would differ on recomputation or after an executor loss.
+    """
+    return (df.withColumn("_tie", F.monotonically_increasing_id())
+            .orderBy(*order, F.col("_tie"))
+            .drop("_tie")
+            .checkpoint(eager=True))
+
+
 def top_n_per_group(df: DataFrame, group: Sequence[str],
                     order_by: Sequence[Column | str], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -32,8 +48,9 @@ def number_within_group(df: DataFrame, group: Sequence[str],
                         position_col: str = "position") -> DataFrame:
     """Number the rows of each group 1, 2, 3, ... without gaps or repeats.
 
-    Skew-safe: rows are range-sorted by (group, order), so a large group is
-    spread over several partitions. Each row's place in its partition comes
+    Skew-safe: rows are range-sorted by (group, order, input row id), so a
+    large group, even one whose order keys tie, is spread over several
+    partitions. Each row's place in its partition comes
     from a monotonically increasing id; a small table with one row per
     (partition, group) pair holds the pair's first place and row count, and
     a group's offset in a partition is the count of its rows in earlier
@@ -41,8 +58,8 @@ def number_within_group(df: DataFrame, group: Sequence[str],
     """
     low_bits = (1 << 33) - 1
     keys = [F.col(g) for g in group]
-    ids = (df.orderBy(*keys, *_order(order_by))
-           .withColumn("_id", F.monotonically_increasing_id()))
+    ids = _sorted_once(df, keys + _order(order_by)).withColumn(
+        "_id", F.monotonically_increasing_id())
     ids = (ids.withColumn("_pid", F.shiftright("_id", 33))
            .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits))))
     pairs = ids.groupBy("_pid", *group).agg(F.min("_local").alias("_first"),
@@ -84,8 +101,8 @@ def sorted_positions(df: DataFrame, order_by: Sequence[Column | str],
                      position_col: str = "position") -> DataFrame:
     """Sort all rows and number them 1, 2, 3, ... in that order.
 
-    Distributed: the sort range-partitions the rows, each row gets a
-    monotonically increasing id (partition index in the high bits, place in
+    Distributed: the sort range-partitions the rows (computed once, see
+    ``_sorted_once``), each row gets a monotonically increasing id (partition index in the high bits, place in
     the partition in the low bits), each partition's row count is taken,
     and a partition's first position is the sum of the counts of the
     partitions before it. That offset table has one row per partition, a
@@ -94,8 +111,8 @@ def sorted_positions(df: DataFrame, order_by: Sequence[Column | str],
     inside each one.
     """
     low_bits = (1 << 33) - 1
-    sorted_df = (df.orderBy(*_order(order_by))
-                 .withColumn("_id", F.monotonically_increasing_id()))
+    sorted_df = _sorted_once(df, _order(order_by)).withColumn(
+        "_id", F.monotonically_increasing_id())
     sorted_df = (sorted_df.withColumn("_pid", F.shiftright("_id", 33))
                  .withColumn("_local", (F.col("_id").bitwiseAND(F.lit(low_bits))) + 1))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -175,3 +175,20 @@ def test_number_within_group_with_a_hot_group(spark):
         for i, r in enumerate(members, 1):
             expected[(g, r[2])] = i
     assert got == expected
+
+
+def test_sorted_positions_splits_a_run_of_equal_keys(spark):
+    rows = [("same", 1)] * 4000 + [("other", 2)] * 10
+    df = spark.createDataFrame(rows, "k string, v long").repartition(4)
+    # small test data: keep adaptive execution from merging the partitions
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = ranking.sorted_positions(df, [F.asc("k")])
+        sizes = [n for n in out.rdd.glom().map(len).collect() if n]
+        got = [(r.position, r.k) for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 1 and max(sizes) < 4000
+    assert [p for p, _ in got] == list(range(1, 4011))
+    assert [k for _, k in got] == ["other"] * 10 + ["same"] * 4000
+    assert out.count() == 4010
