@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicklens.functions.text import join_fields
 from clicklens.functions.time import epoch_millis, hour_bucket_name
-from clicklens.operators import layout, lateness, sessions
+from clicklens.operators import layout, lateness, ranking, sessions
 from clicklens.session import run_folder
 from clicklens.sinks.files import write_parquet
 from clicklens.streaming import partials
@@ -63,6 +63,20 @@ def hourly_click_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
+def hourly_top_urls_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The ``n`` most clicked urls per UTC hour of event time (ties by url).
+
+    Counts are partial per task before the shuffle; the top-n window keeps
+    ``n`` rows per hour in each task before its own shuffle.
+    """
+    clicks = (read_table(spark, folder, "click_events")
+              .where(F.col("event_ms").isNotNull() & F.col("url").isNotNull())
+              .withColumn("hour", F.date_trunc("hour", epoch_millis("event_ms"))))
+    counts = clicks.groupBy("hour", "url").agg(F.count(F.lit(1)).alias("clicks"))
+    top = ranking.top_n_per_group(counts, ["hour"], [F.desc("clicks"), F.asc("url")], n)
+    return top.select("hour", F.col("rank").cast("int"), "url", "clicks")
+
+
 def dedupe_click_events(clicks: DataFrame) -> DataFrame:
     """One row per (username, url, event_ms), nulls matching nulls, with the
     earliest arrival. A partial aggregate keeps hot users cheap to shuffle."""
@@ -342,6 +356,13 @@ HOURLY_CLICK_BUCKETS_SQL = """
 SELECT strftime(make_timestamp(event_ms * 1000), '%Y-%m-%d--%H') AS bucket, count(*) AS clicks
 FROM click_events WHERE event_ms IS NOT NULL GROUP BY 1
 """
+HOURLY_TOP_URLS_SQL = """
+SELECT hour, CAST(rank AS INTEGER) AS rank, url, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY clicks DESC, url) AS rank
+  FROM (SELECT date_trunc('hour', make_timestamp(event_ms * 1000)) AS hour, url, count(*) AS clicks
+        FROM click_events WHERE event_ms IS NOT NULL AND url IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 3
+"""
 DEDUPE_CLICK_EVENTS_SQL = """
 SELECT username, url, event_ms, min(arrived_at) AS arrived_at
 FROM click_events GROUP BY username, url, event_ms
