@@ -52,12 +52,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_compaction(spark: SparkSession, path: str) -> int | None:
-    """The last batch id folded into a compacted snapshot, if any."""
+def latest_compaction(spark: SparkSession, path: str,
+                      before: int | None = None) -> int | None:
+    """The last batch id folded into a compacted snapshot (optionally only
+    snapshots older than ``before``), if any."""
     root = compacted_root(path)
     if not _exists(spark, root):
         return None
-    return spark.read.parquet(root).agg(F.max("upto")).first()[0]
+    snaps = spark.read.parquet(root).select("upto").distinct()
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < F.lit(before))
+    return snaps.agg(F.max("upto")).first()[0]
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str],
@@ -72,9 +77,9 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str],
 def read_merged_input(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     """Rows to merge: the latest snapshot (if any) and the batches after it
     (up to ``upto`` when given), without the bookkeeping columns."""
-    base = latest_compaction(spark, path)
-    if upto is not None and base is not None and base > upto:
-        base = None
+    # A compaction up to ``upto`` builds on an older snapshot only, so a
+    # replayed compaction never reads the folder it rewrites.
+    base = latest_compaction(spark, path, before=upto)
     batches = read_partials(spark, path)
     if base is not None:
         batches = batches.where(F.col("batch") > F.lit(base))

@@ -162,3 +162,16 @@ def test_compacted_partials_give_the_same_counts(spark, data_root):
                                      compact_every=2)
     con = duck_for(small(data_root))
     assert_same_rows(out, con.execute(words.SLIDING_WORD_COUNT_SQL).fetchall())
+
+
+def test_replayed_compaction_rewrites_the_same_snapshot(spark):
+    from clicklens.streaming import partials
+    path = run_folder(spark, "partials-replay") + "/p"
+    # made-up partial counts of three batches
+    for b, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4), ("a", 1)]]):
+        partials.write_batch(spark.createDataFrame(rows, "k string, n long"), path, b)
+    partials.compact(spark, path, ["k"], ["n"], 1)
+    partials.compact(spark, path, ["k"], ["n"], 1)          # the same batch replayed
+    partials.compact(spark, path, ["k"], ["n"], 2)
+    got = {r.k: r.n for r in partials.read_merged(spark, path, ["k"], ["n"]).collect()}
+    assert got == {"a": 5, "b": 2, "c": 4}
