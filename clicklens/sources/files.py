@@ -25,7 +25,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str,
             .option("sep", sep).option("header", "false")
             .option("quote", "\u0000").option("escape", "\u0000")
             .option("mode", "PERMISSIVE")
-            .option("nullValue", "").option("emptyValue", None)
+            .option("nullValue", "")
             .option("lineSep", "\n")
             .csv(path))
 
