@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import lenient_date
@@ -35,53 +35,63 @@ SEARCH_FIELDS = ["day", "username", "keyword", "city", "platform", "app_version"
 
 # ---------------------------------------------------------------- parsing
 
+# A line with at least six tab-separated fields once trailing empty fields
+# are dropped, whose first field is shaped year-month-day and whose second
+# (user) and third (keyword) fields are non-empty. Fields four and five may be
+# empty; after the fifth tab something other than a tab must follow.
+VALID_LINE_SHAPE = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\t[^\t]+\t[^\t]+\t[^\t]*\t[^\t]*\t"
+                    r"[\s\S]*[^\t][\s\S]*$")
+
+
+def search_line_is_valid(value: Column) -> Column:
+    """True for a line the parser accepts: the shape above and a real date.
+
+    Checked on the raw text, so the filter does not split the line; null
+    lines give null, which a filter drops.
+    """
+    day = F.substring_index(value, "\t", 1)
+    return value.rlike(VALID_LINE_SHAPE) & F.try_to_date(day, "y-M-d").isNotNull()
+
+
 def parse_search_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Split raw lines into the six search fields plus a rejection reason.
+    """Typed rows of the valid raw lines: day, username, keyword, city,
+    platform, app_version, each field as written (only the day is parsed).
 
-    Fields are split at tabs with trailing empty fields dropped and kept as
-    written. ``reason`` is null for a valid line, else one of
-    ``null_line``, ``too_few_fields``, ``bad_date``, ``empty_user``,
-    ``empty_keyword``. The original line is kept in ``line``.
+    Fields are split at tabs with trailing empty fields dropped.
     """
     f = split_fields(F.col(value), "\t")
-    parsed = lines.select(F.col(value).alias("line"), f.alias("_f"))
-    day_text = F.get(F.col("_f"), 0)
-    day = lenient_date(day_text)
-    user = F.get(F.col("_f"), 1)
-    keyword = F.get(F.col("_f"), 2)
-    reason = (F.when(F.col("line").isNull(), F.lit("null_line"))
+    valid = lines.where(search_line_is_valid(F.col(value))).select(f.alias("_f"))
+    return valid.select(
+        F.try_to_date(F.get(F.col("_f"), 0), "y-M-d").alias("day"),
+        *[F.get(F.col("_f"), i).alias(name)
+          for i, name in enumerate(SEARCH_FIELDS) if i > 0])
+
+
+def quarantine_search_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The rejected lines with the original text and the reason:
+    ``null_line``, ``too_few_fields``, ``bad_date``, ``empty_user`` or
+    ``empty_keyword``. Reasons are worked out for rejected lines only."""
+    rejected = lines.where(~F.coalesce(search_line_is_valid(F.col(value)), F.lit(False)))
+    f = split_fields(F.col(value), "\t")
+    with_fields = rejected.select(F.col(value).alias("value"), f.alias("_f"))
+    day = lenient_date(F.get(F.col("_f"), 0))
+    reason = (F.when(F.col("value").isNull(), F.lit("null_line"))
               .when(F.size("_f") < 6, F.lit("too_few_fields"))
               .when(day.isNull(), F.lit("bad_date"))
-              .when(F.length(user) == 0, F.lit("empty_user"))
-              .when(F.length(keyword) == 0, F.lit("empty_keyword")))
-    return parsed.select(
-        "line",
-        day.alias("day"),
-        user.alias("username"),
-        keyword.alias("keyword"),
-        F.get(F.col("_f"), 3).alias("city"),
-        F.get(F.col("_f"), 4).alias("platform"),
-        F.get(F.col("_f"), 5).alias("app_version"),
-        reason.alias("reason"))
-
-
-def valid_searches(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*SEARCH_FIELDS)
-
-
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.col("line").alias("value"), "reason")
+              .when(F.length(F.get(F.col("_f"), 1)) == 0, F.lit("empty_user"))
+              .when(F.length(F.get(F.col("_f"), 2)) == 0, F.lit("empty_keyword"))
+              .otherwise(F.lit("invalid")))
+    return with_fields.select("value", reason.alias("reason"))
 
 
 def parse_search_lines_job(spark: SparkSession, folder: str,
                            quarantine_path: str | None = None) -> DataFrame:
     """Typed rows of the valid raw lines; invalid lines go to a quarantine
     folder (Parquet: original text and reason)."""
-    parsed = parse_search_lines(read_table(spark, folder, "search_lines"))
-    write_parquet(quarantined_lines(parsed),
+    lines = read_table(spark, folder, "search_lines")
+    write_parquet(quarantine_search_lines(lines),
                   quarantine_path or run_folder(spark, "search-quarantine"))
-    return valid_searches(parsed)
+    return parse_search_lines(lines)
 
 
 # ----------------------------------------------------------- flagship job
@@ -118,9 +128,9 @@ def daily_top_keywords_job(spark: SparkSession, folder: str,
                            allow: Mapping[str, Sequence[str] | None] | None = None,
                            n: int = 3) -> DataFrame:
     """Raw lines -> quarantine table + ranking table (both replaced on rerun)."""
-    parsed = parse_search_lines(read_table(spark, folder, "search_lines"))
-    save_table(quarantined_lines(parsed), f"{table}_quarantine")
-    result = daily_top_keywords(valid_searches(parsed),
+    lines = read_table(spark, folder, "search_lines")
+    save_table(quarantine_search_lines(lines), f"{table}_quarantine")
+    result = daily_top_keywords(parse_search_lines(lines),
                                 DEFAULT_ALLOW if allow is None else allow, n)
     save_table(result, table)
     return spark.table(table)

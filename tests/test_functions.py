@@ -90,3 +90,28 @@ def test_join_fields_and_hour_bucket(spark):
                   hour_bucket_name(F.timestamp_millis("ms")).alias("b")).first()
     assert r.line == "ann, 31, "
     assert r.b == "2026-03-01--00"
+
+
+def test_search_line_validity_matches_the_split_rule(spark):
+    from clicklens.plans import search
+    # made-up raw log lines, valid and broken in every way the parser knows
+    lines = ["2026-03-01\tann\tdesk lamp\tnorhaven\tandroid\t1.0",
+             "2026-3-1\tann\tlamp\t\t\t1.2", "2026-03-01\tann\tlamp\tc\tp\t",
+             "2026-03-01\tann\tlamp\tc\tp\t\t\t", "2026-03-01\tann\tlamp\tc\tp\t\tx",
+             "2026-02-30\tann\tlamp\tc\tp\tv", "n/a\tann\tlamp\tc\tp\tv",
+             "2026-03-01\t\tlamp\tc\tp\tv", "2026-03-01\tann\t\tc\tp\tv",
+             "2026-03-01 ann lamp c p v", "", "\t\t\t\t\t\t", "# comment",
+             "2026-03-01\tann\tlamp\tc\tp\tv\r", "2026-03-01\tann\tlamp\tc\tp\tv\textra"]
+    df = spark.createDataFrame([(v,) for v in lines] + [(None,)], "value string")
+    kept = search.parse_search_lines(df).count()
+    rejected = {r.value: r.reason for r in search.quarantine_search_lines(df).collect()}
+    expected_ok = {lines[0], lines[1], lines[4], lines[13], lines[14]}
+    assert kept == len(expected_ok)
+    assert kept + len(rejected) == len(lines) + 1
+    assert set(lines) - set(rejected) == expected_ok
+    assert rejected[lines[2]] == "too_few_fields"
+    assert rejected[lines[5]] == "bad_date"
+    assert rejected[lines[7]] == "empty_user"
+    assert rejected[lines[8]] == "empty_keyword"
+    assert rejected[None] == "null_line"
+    assert "invalid" not in rejected.values()

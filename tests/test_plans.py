@@ -36,7 +36,7 @@ def test_only_needed_columns_are_read(spark, folder):
 
 def _search_ranking(spark, folder):
     lines = spark.read.parquet(f"{folder}/search_lines.parquet")
-    searches = search.valid_searches(search.parse_search_lines(lines))
+    searches = search.parse_search_lines(lines)
     return search.daily_top_keywords(searches, search.DEFAULT_ALLOW)
 
 
