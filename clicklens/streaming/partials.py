@@ -93,9 +93,25 @@ def read_merged_input(spark: SparkSession, path: str, upto: int | None = None) -
     return rows
 
 
+def _batch_count(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return sum(1 for st in fs.listStatus(hpath)
+               if st.isDirectory() and st.getPath().getName().startswith("batch="))
+
+
 def read_merged(spark: SparkSession, path: str, keys: Sequence[str],
                 measures: Sequence[str]) -> DataFrame:
-    """The merged sums over every batch written so far."""
+    """The merged sums over every batch written so far.
+
+    A single batch without a snapshot is already one row per key, so it is
+    returned as written instead of being aggregated again.
+    """
+    if latest_compaction(spark, path) is None and _batch_count(spark, path) == 1:
+        return read_partials(spark, path).select(*keys, *measures)
     return merge_sums(read_merged_input(spark, path), keys, measures)
 
 
