@@ -295,9 +295,8 @@ def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work:
     # Range-partitioned by bucket: every hour folder gets one file per batch,
     # each writer takes a contiguous, row-balanced run of hours, and the
     # folders are written in parallel.
-    lines = click_lines(clicks_stream)
-    lines = (lines.repartitionByRange(writers, "bucket") if writers
-             else lines.repartitionByRange("bucket"))
+    writers = writers or spark.sparkContext.defaultParallelism
+    lines = click_lines(clicks_stream).repartitionByRange(writers, "bucket")
     writer = (lines.writeStream.format("text")
               .option("path", out).option("lineSep", "\n")
               .option("maxRecordsPerFile", max_records_per_file)
