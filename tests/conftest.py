@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 import duckdb
 import pytest
@@ -30,6 +31,16 @@ def spark():
                .config("spark.sql.warehouse.dir", f"{work}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # keyed-state jobs run package functions in Python workers: ship it
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(work, "clicklens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(os.path.join(root, "clicklens")):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    session.sparkContext.addPyFile(archive)
     yield session
     session.stop()
 
