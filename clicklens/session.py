@@ -49,11 +49,15 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that all "
-            "executors share (for example an HDFS or object-store path)")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that all "
+                "executors share (for example an HDFS or object-store path)")
+        # set at run time only: apply it to the context, which DataFrame
+        # checkpoints use
+        spark.sparkContext.setCheckpointDir(configured)
+        root = spark.sparkContext.getCheckpointDir() or configured
     return root.rstrip("/")
 
 
