@@ -22,8 +22,12 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = 0xD1B54A32D192ED03 | 1
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[[32, 9, 10, 11, 12, 13]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte maps that texts may pass through first: lower-case A to Z, and the same
+#: with ASCII punctuation and control characters as blanks.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -73,8 +77,8 @@ def _ranges_hash(values: np.ndarray, begin: np.ndarray, end: np.ndarray,
     return mix((sums[end] - sums[begin]) * down[begin])
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of the texts; a null text has no words."""
+def hash_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """Hash every word of the texts, mapped by ``fold``; a null text has no words."""
     texts = texts.fill_null("")
     offset = texts.offset
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
@@ -84,8 +88,8 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     data = (np.frombuffer(raw, np.uint8)[marks[0]:marks[-1]] if raw is not None
             else np.zeros(0, np.uint8))
     marks = marks - marks[0]
-    if lower:
-        data = _LOWER[data]
+    if fold is not None:
+        data = fold[data]
     inside = ~_IS_BLANK[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
