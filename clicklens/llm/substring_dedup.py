@@ -1,20 +1,22 @@
 """Remove long word sequences that an earlier document already holds.
 
 Every run of ``window`` words is an edge of a De Bruijn graph over words. An
-edge that occurs in several documents is a repeat; repeats that follow one
-another both in a document and in the first document that holds them form a
-path without branches, and each path is reported with its source coordinates.
+edge that occurs in several documents is a repeat, and repeats that follow one
+another without a branch compact into paths. Each removed stretch carries its
+source coordinates: the earlier document and the word where it starts there.
 
 Steps, none of which gathers a group of copies in one place:
 
 1. each document sends the smallest hash of every stretch of short word runs
-   (one run in about five); those seen in two documents go into a Bloom filter
-   of fixed size, so texts without repeats send nothing further;
-2. windows that may repeat are compared inside each task first: all but the one
-   of the smallest document are settled there, so a window of a huge group of
+   (one run in about five); those seen in two documents go into a Bloom filter,
+   so texts without repeats send nothing further;
+2. edges that may repeat are compared inside each task first: all but the one
+   of the smallest document are settled there, so an edge of a huge group of
    copies leaves a task once;
-3. the rest meet by window hash, and each learns the first document with it;
-4. positions to remove return to their document, where they compact into paths.
+3. edges are compacted into paths, cut where an edge's own hash says so, and
+   whole paths meet by their hash: all but the first are settled at once;
+4. only the edges of first paths meet one by one;
+5. settled stretches return to their document, which is cut.
 """
 
 from __future__ import annotations
@@ -27,10 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm import bloom
-from clicklens.llm.wordhash import chunks, hash_windows, hash_words, mix
+from clicklens.llm.wordhash import chunks, hash_windows, hash_words, mix, range_hash
+from clicklens.session import work_root
 from clicklens.tables import read_table
 
-_FLUSH = 3_000_000
+_FLUSH = 3_000_000  # edges compared at once in a task
+_PATH = 32          # mean edges of a path
+_SPAN = ("at", "n", "source_doc", "source_at")
 
 
 def _smallest(values: np.ndarray, length: int) -> np.ndarray:
@@ -60,15 +65,15 @@ def _row_key() -> Column:
 
 
 def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
-                   filter_mb: int = 64) -> DataFrame:
-    """Runs of windows that also start in a document with a smaller id.
+                   max_filter_mb: int = 64) -> DataFrame:
+    """Stretches of windows that also start in a document with a smaller id.
 
-    Returns doc_id, row_key and spans: an array of (at, source_doc, source_at),
-    one entry per window to remove, ``at`` being the window's first word. A
-    source of null means that a copy in the same input split settled the case.
+    Returns doc_id, row_key and spans: an array of (at, n, source_doc,
+    source_at), for n windows from the word ``at`` on.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              _row_key().alias("row_key")).where("doc_id is not null")
+    work_root(documents.sparkSession)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,56 +89,104 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
 
     shared = (texts.select("doc_id", "text").mapInArrow(seeds, "seed long, doc_id long")
               .groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("seed"))
-    flags = texts.sparkSession.sparkContext.broadcast(
-        bloom.build(shared, "seed", filter_mb << 20))
-
-    def settle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        edge, doc, key, at = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.lexsort((at, doc, edge))
-        edge, doc, key, at = edge[order], doc[order], key[order], at[order]
-        start = np.ones(len(edge), bool)
-        start[1:] = edge[1:] != edge[:-1]
-        settled = doc > doc[start][np.cumsum(start) - 1]
-        # settled rows need no partner: give each a key of its own
-        edge = np.where(settled, mix(edge + mix(doc.view(np.uint64)) + at.astype(np.uint64)), edge)
-        return pa.record_batch(
-            [pa.array(edge.view(np.int64)), pa.array(doc), pa.array(key), pa.array(at),
-             pa.array(settled)], names=["edge", "doc_id", "row_key", "at", "settled"])
+              .where("low < high").select("seed").checkpoint())
+    size = bloom.filter_bytes(shared.count(), 16, max_filter_mb << 20)
+    flags = texts.sparkSession.sparkContext.broadcast(bloom.build(shared, "seed", size))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for part in chunks(batch):
                 words = hash_words(part.column("text"))
-                at, whole, low = _window_seeds(words, window, seed)
+                at, edge, low = _window_seeds(words, window, seed)
                 hit = bloom.contains(flags.value, low)
-                at, whole = at[hit], whole[hit]
+                at, edge = at[hit], edge[hit]
                 doc = words.text_of_word()[at]
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 keys = part.column("row_key").to_numpy(zero_copy_only=False)
-                held.append((whole, ids[doc], keys[doc],
-                             (at - words.offsets[doc]).astype(np.int32)))
+                held.append((edge, ids[doc], keys[doc], at - words.offsets[doc]))
                 size += len(at)
                 if size > _FLUSH:
-                    yield settle(held)
+                    yield _paths(*map(np.concatenate, zip(*held, strict=True)))
                     held, size = [], 0
         if size:
-            yield settle(held)
+            yield _paths(*map(np.concatenate, zip(*held, strict=True)))
 
-    edges = texts.mapInArrow(
-        candidates, "edge long, doc_id long, row_key int, at int, settled boolean")
+    paths = texts.mapInArrow(
+        candidates, "path long, doc_id long, row_key int, at int, n int, "
+        "source_doc long, source_at int, edges array<long>")
+    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("path"))
+    kind = "array<struct<edge: long, at: int, n: int, source_doc: long, source_at: int>>"
+    none = F.lit(None)
+    stretches = (
+        F.when(F.col("source_doc").isNotNull(), F.array(F.struct(
+            "path", "at", "n", "source_doc", "source_at")).cast(kind))
+        .when(F.col("doc_id") > F.col("first.doc_id"), F.array(F.struct(
+            F.xxhash64("path", "doc_id", "at"), "at", "n", "first.doc_id", "first.at")).cast(kind))
+        .otherwise(F.transform("edges", lambda edge, i: F.struct(
+            edge, F.col("at") + i, F.lit(1), none, none)).cast(kind)))
+    edges = (paths.withColumn("first", first)
+             .select("doc_id", "row_key", F.inline(stretches)).where("edge <> 0"))
     first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("edge"))
     return (edges.withColumn("first", first)
-            .where("settled or doc_id > first.doc_id")
+            .where("source_doc is not null or doc_id > first.doc_id")
             .select("doc_id", "row_key", F.struct(
-                "at", F.when(~F.col("settled"), F.col("first.doc_id")).alias("source_doc"),
-                F.when(~F.col("settled"), F.col("first.at")).alias("source_at")).alias("edge"))
-            .groupBy("doc_id", "row_key").agg(F.collect_list("edge").alias("spans")))
+                "at", "n", F.coalesce("source_doc", "first.doc_id").alias("source_doc"),
+                F.coalesce("source_at", "first.at").alias("source_at")).alias("span"))
+            .groupBy("doc_id", "row_key").agg(F.collect_list("span").alias("spans")))
+
+
+def _paths(edge: np.ndarray, doc: np.ndarray, key: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Settle edges among the documents of a task, and compact the rest into paths.
+
+    Rows with a source are settled stretches; the others are paths with at
+    least one open edge. They list their edges, with 0 for a settled one.
+    """
+    order = np.lexsort((at, doc, edge))
+    new = np.ones(len(edge), bool)
+    new[1:] = edge[order][1:] != edge[order][:-1]
+    holder = np.empty(len(edge), np.int64)
+    holder[order] = order[new][np.cumsum(new) - 1]
+    settled = doc > doc[holder]
+
+    def starts(breaks: np.ndarray) -> np.ndarray:
+        first = np.ones(len(edge), bool)
+        first[1:] = (breaks[1:] | (np.diff(at) != 1) | (np.diff(doc) != 0) | (np.diff(key) != 0))
+        return first
+
+    # settled stretches end where the source does not go on
+    jump = np.ones(len(edge), bool)
+    jump[1:] = (np.diff(holder) != 1) | (settled[1:] != settled[:-1])
+    begin = np.flatnonzero(starts(jump))
+    length = np.diff(np.append(begin, len(edge)))
+    begin, length = begin[settled[begin]], length[settled[begin]]
+    # paths are cut by content, so that copies are cut alike
+    cut = np.flatnonzero(starts(edge % np.uint64(_PATH) == 0))
+    stop = np.append(cut[1:], len(edge))
+    n_open = np.concatenate([[0], np.cumsum(~settled)])
+    has_open = n_open[stop] > n_open[cut]
+    cut, stop = cut[has_open], stop[has_open]
+    path = range_hash(edge, cut, stop)
+    inside = np.repeat(cut - np.concatenate([[0], np.cumsum(stop - cut)[:-1]]), stop - cut)
+    inside += np.arange(len(inside))
+    lists = pa.array(np.concatenate([np.zeros(len(begin), np.int64), [0],
+                                     np.cumsum(stop - cut)]), pa.int32())
+    rows = np.concatenate([begin, cut])
+    alone = mix(edge[begin] + mix(doc[begin].view(np.uint64)) + at[begin].astype(np.uint64))
+    no_source = np.arange(len(rows)) >= len(begin)
+    return pa.record_batch([
+        pa.array(np.concatenate([alone, path]).view(np.int64)), pa.array(doc[rows]),
+        pa.array(key[rows], pa.int32()), pa.array(at[rows], pa.int32()),
+        pa.array(np.concatenate([length, stop - cut]), pa.int32()),
+        pa.array(doc[holder[rows]], mask=no_source),
+        pa.array(at[holder[rows]], pa.int32(), mask=no_source),
+        pa.ListArray.from_arrays(lists, pa.array(
+            np.where(settled, 0, edge.view(np.int64))[inside]))],
+        names=["path", "doc_id", "row_key", "at", "n", "source_doc", "source_at", "edges"])
 
 
 def remove_repeats(documents: DataFrame, window: int = 13, seed: int = 6,
-                   filter_mb: int = 64) -> DataFrame:
+                   max_filter_mb: int = 64) -> DataFrame:
     """Every document without the words that repeat an earlier document.
 
     Takes doc_id and text (other columns are ignored); returns doc_id, n_words,
@@ -144,42 +197,51 @@ def remove_repeats(documents: DataFrame, window: int = 13, seed: int = 6,
     so such rows are returned whole; rows with one id never remove each other.
     An empty table gives an empty result.
     """
-    spans = repeated_spans(documents, window, seed, filter_mb)
+    spans = repeated_spans(documents, window, seed, max_filter_mb).checkpoint()
+    # only documents that may have spans travel to meet them
+    row = F.xxhash64("doc_id", "row_key")
+    size = bloom.filter_bytes(spans.count(), 16, max_filter_mb << 20)
+    flags = documents.sparkSession.sparkContext.broadcast(
+        bloom.build(spans.select(row.alias("row")), "row", size))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                             _row_key().alias("row_key"))
-    joined = texts.join(spans, ["doc_id", "row_key"], "left").select(
-        "doc_id", "text", F.col("spans.at").alias("at"),
-        F.col("spans.source_doc").alias("source_doc"), F.col("spans.source_at").alias("source_at"))
+                             _row_key().alias("row_key")).withColumn("row", row)
+
+    def pick(batches: Iterator[pa.RecordBatch], travels: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(bloom.contains(flags.value, rows) == travels))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 yield _cut(part, window)
 
-    return joined.mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, n_paths long, kept_text string")
+    result = "doc_id long, n_words long, n_removed long, n_paths long, kept_text string"
+    whole = texts.mapInArrow(lambda batches: cut(pick(batches, False)), result)
+    joined = (texts.mapInArrow(lambda batches: pick(batches, True), texts.schema)
+              .join(spans, ["doc_id", "row_key"], "left"))
+    return whole.unionByName(joined.select("doc_id", "text", *[
+        F.col(f"spans.{c}").alias(c) for c in _SPAN]).mapInArrow(cut, result))
 
 
 def _cut(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = hash_words(part.column("text"))
     counts = np.diff(words.offsets)
     removed, paths, kept = [], [], []
-    spans = [part.column(name) for name in ("at", "source_doc", "source_at")]
+    spans = [part.column(name) for name in _SPAN if name in part.schema.names]
     for i, low in enumerate(words.offsets[:-1]):
         n = counts[i]
         keep = np.ones(n, bool)
         n_paths = 0
-        if spans[0][i].is_valid:
-            at, doc, where = (x[i].values.fill_null(-1).to_numpy(zero_copy_only=False)
-                              for x in spans)
-            order = np.argsort(at)
-            at, doc, where = at[order], doc[order], where[order]
-            follows = (np.diff(at) == 1) & (np.diff(doc) == 0) & ((np.diff(where) == 1)
-                                                                  | (doc[1:] < 0))
-            n_paths = len(at) - int(follows.sum())
+        if spans and spans[0][i].is_valid:
+            columns = [x[i].values.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans]
+            at, length, source, source_at = np.stack(columns)[:, np.argsort(columns[0])]
+            goes_on = ((np.diff(at) == length[:-1]) & (np.diff(source) == 0)
+                       & (np.diff(source_at) == length[:-1]))
+            n_paths = len(at) - int(goes_on.sum())
             cover = np.zeros(n + 1, np.int64)
-            cover[at] += 1
-            np.subtract.at(cover, at + window, 1)
+            np.add.at(cover, at, 1)
+            np.subtract.at(cover, at + length + window - 1, 1)
             keep = np.cumsum(cover[:n]) == 0
         rows = np.flatnonzero(keep) + low
         text = words.data

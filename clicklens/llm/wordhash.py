@@ -69,8 +69,9 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
-def _ranges_hash(values: np.ndarray, begin: np.ndarray, end: np.ndarray,
-                 base: int) -> np.ndarray:
+def range_hash(values: np.ndarray, begin: np.ndarray, end: np.ndarray,
+               base: int = _WINDOW_BASE) -> np.ndarray:
+    """The hash of each range begin:end of 64-bit values, at a cost free of its length."""
     up, down = _powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
@@ -101,7 +102,7 @@ def hash_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
     last[tails] = inside[tails]
     begin = np.flatnonzero(first)
     end = np.flatnonzero(last) + 1
-    hashes = _ranges_hash(data.astype(np.uint64) + np.uint64(1), begin, end, _BASE)
+    hashes = range_hash(data.astype(np.uint64) + np.uint64(1), begin, end, _BASE)
     return Words(hashes, begin, end, np.searchsorted(begin, marks), data)
 
 
@@ -112,7 +113,7 @@ def hash_windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     stop = np.repeat(words.offsets[1:], np.diff(words.offsets))
     at = np.flatnonzero(stop - np.arange(n) >= length)
-    return at, _ranges_hash(words.hashes, at, at + length, _WINDOW_BASE)
+    return at, range_hash(words.hashes, at, at + length)
 
 
 def chunks(batch: pa.RecordBatch, column: str = "text",
