@@ -8,15 +8,14 @@ source coordinates: the earlier document and the word where it starts there.
 Steps, none of which gathers a group of copies in one place:
 
 1. each document sends the smallest hash of every stretch of short word runs
-   (one run in about five); those seen in two documents go into a Bloom filter,
-   so texts without repeats send nothing further;
+   (its seeds, one run in about five); seeds of two documents go into a Bloom
+   filter, so texts without repeats send nothing further;
 2. edges that may repeat are compared inside each task first: all but the one
    of the smallest document are settled there, so an edge of a huge group of
    copies leaves a task once;
-3. edges are compacted into paths, cut where an edge's own hash says so, and
-   whole paths meet by their hash: all but the first are settled at once;
-4. only the edges of first paths meet one by one;
-5. settled stretches return to their document, which is cut.
+3. the others meet in buckets named by their seed. Neighbouring edges mostly
+   share a seed, so paths stay together while they are compacted;
+4. the stretches to remove join their documents, which are cut.
 """
 
 from __future__ import annotations
@@ -25,16 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm import bloom
-from clicklens.llm.wordhash import chunks, hash_windows, hash_words, mix, range_hash
+from clicklens.llm import bloom, buckets
+from clicklens.llm.wordhash import chunks, hash_windows, hash_words
 from clicklens.session import work_root
 from clicklens.tables import read_table
 
-_FLUSH = 3_000_000  # edges compared at once in a task
-_PATH = 32          # mean edges of a path
+_FLUSH = 2_000_000  # edges compared at once in a task
+_SEVERAL = np.iinfo(np.int64).min  # in place of a document: more than one
 _SPAN = ("at", "n", "source_doc", "source_at")
 
 
@@ -64,6 +63,59 @@ def _row_key() -> Column:
     return F.hash("text")
 
 
+def _repeated_seeds(texts: DataFrame, n_buckets: int, window: int, seed: int) -> DataFrame:
+    """The seeds (column seed) that occur in at least two documents."""
+    def combined(seeds: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each seed once, with its document or, if there are several, _SEVERAL."""
+        order = np.argsort(seeds)
+        seeds, docs = seeds[order], docs[order]
+        start = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+        low, high = np.minimum.reduceat(docs, start), np.maximum.reduceat(docs, start)
+        return seeds[start], np.where(low == high, low, _SEVERAL)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, low, doc, _, _ in _flushed(_window_columns(batches, window, seed, None)):
+            new = np.append(True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]))
+            seeds, docs = combined(low[new], doc[new])
+            yield buckets.spread(seeds, n_buckets, [seeds, docs])
+
+    def meet(seeds: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+        seeds, docs = combined(seeds, docs)
+        return pa.record_batch([pa.array(seeds[docs == _SEVERAL].view(np.int64))], names=["seed"])
+
+    return buckets.gather(texts.mapInArrow(send, buckets.schema(2)), [np.uint64, np.int64], meet,
+                          "seed long")
+
+
+def _window_columns(batches: Iterator[pa.RecordBatch], window: int, seed: int,
+                    flags: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(edge, seed, doc_id, row_key, first word) of the windows whose seed is flagged."""
+    for batch in batches:
+        for part in chunks(batch):
+            words = hash_words(part.column("text"))
+            at, edge, low = _window_seeds(words, window, seed)
+            if flags is not None:
+                hit = bloom.contains(flags, low)
+                at, edge, low = at[hit], edge[hit], low[hit]
+            text = words.text_of_word()[at]
+            ids, keys = (part.column(c).to_numpy(zero_copy_only=False)[text]
+                         for c in ("doc_id", "row_key"))
+            yield edge, low, ids, keys, (at - words.offsets[text]).astype(np.int32)
+
+
+def _flushed(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join column tuples until they hold about ``_FLUSH`` rows; none is empty."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > _FLUSH:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
 def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
                    max_filter_mb: int = 64) -> DataFrame:
     """Stretches of windows that also start in a document with a smaller id.
@@ -71,118 +123,69 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
     Returns doc_id, row_key and spans: an array of (at, n, source_doc,
     source_at), for n windows from the word ``at`` on.
     """
+    work_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              _row_key().alias("row_key")).where("doc_id is not null")
-    work_root(documents.sparkSession)
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch):
-                words = hash_words(part.column("text"))
-                at, _, low = _window_seeds(words, window, seed)
-                doc = words.text_of_word()[at]
-                new = np.ones(len(at), bool)
-                new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                yield pa.record_batch([pa.array(low[new].view(np.int64)), pa.array(ids[doc[new]])],
-                                      names=["seed", "doc_id"])
-
-    shared = (texts.select("doc_id", "text").mapInArrow(seeds, "seed long, doc_id long")
-              .groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("seed").checkpoint())
+    n_buckets = buckets.bucket_count(texts)
+    shared = _repeated_seeds(texts, n_buckets, window, seed).checkpoint()
     size = bloom.filter_bytes(shared.count(), 16, max_filter_mb << 20)
     flags = texts.sparkSession.sparkContext.broadcast(bloom.build(shared, "seed", size))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in chunks(batch):
-                words = hash_words(part.column("text"))
-                at, edge, low = _window_seeds(words, window, seed)
-                hit = bloom.contains(flags.value, low)
-                at, edge = at[hit], edge[hit]
-                doc = words.text_of_word()[at]
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                keys = part.column("row_key").to_numpy(zero_copy_only=False)
-                held.append((edge, ids[doc], keys[doc], at - words.offsets[doc]))
-                size += len(at)
-                if size > _FLUSH:
-                    yield _paths(*map(np.concatenate, zip(*held, strict=True)))
-                    held, size = [], 0
-        if size:
-            yield _paths(*map(np.concatenate, zip(*held, strict=True)))
-
-    paths = texts.mapInArrow(
-        candidates, "path long, doc_id long, row_key int, at int, n int, "
-        "source_doc long, source_at int, edges array<long>")
-    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("path"))
-    kind = "array<struct<edge: long, at: int, n: int, source_doc: long, source_at: int>>"
-    none = F.lit(None)
-    stretches = (
-        F.when(F.col("source_doc").isNotNull(), F.array(F.struct(
-            "path", "at", "n", "source_doc", "source_at")).cast(kind))
-        .when(F.col("doc_id") > F.col("first.doc_id"), F.array(F.struct(
-            F.xxhash64("path", "doc_id", "at"), "at", "n", "first.doc_id", "first.at")).cast(kind))
-        .otherwise(F.transform("edges", lambda edge, i: F.struct(
-            edge, F.col("at") + i, F.lit(1), none, none)).cast(kind)))
-    edges = (paths.withColumn("first", first)
-             .select("doc_id", "row_key", F.inline(stretches)).where("edge <> 0"))
-    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("edge"))
-    return (edges.withColumn("first", first)
-            .where("source_doc is not null or doc_id > first.doc_id")
-            .select("doc_id", "row_key", F.struct(
-                "at", "n", F.coalesce("source_doc", "first.doc_id").alias("source_doc"),
-                F.coalesce("source_at", "first.at").alias("source_at")).alias("span"))
-            .groupBy("doc_id", "row_key").agg(F.collect_list("span").alias("spans")))
-
-
-def _paths(edge: np.ndarray, doc: np.ndarray, key: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Settle edges among the documents of a task, and compact the rest into paths.
-
-    Rows with a source are settled stretches; the others are paths with at
-    least one open edge. They list their edges, with 0 for a settled one.
+    names = ["doc_id", "row_key", "at", "n", "source_doc", "source_at"]
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for edge, low, doc, key, at in _flushed(
+                _window_columns(batches, window, seed, flags.value)):
+            still_open, first, spans = _compact(edge, doc, key, at)
+            # an open edge has n = 0 and no source
+            rows = np.concatenate([first, still_open])
+            n, source, source_at = (np.concatenate([c, np.zeros(len(still_open), c.dtype)])
+                                    for c in spans)
+            yield buckets.spread(low[rows], n_buckets, [
+                edge[rows], doc[rows], key[rows], at[rows], n, source, source_at])
+
+    def meet(edge: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        done = [c[columns[3] > 0] for c in columns]
+        rows = np.flatnonzero(columns[3] == 0)
+        doc, key, at = (c[rows] for c in columns[:3])
+        order = np.lexsort((at, key, doc))
+        doc, key, at = doc[order], key[order], at[order]
+        _, first, spans = _compact(edge[rows][order], doc, key, at)
+        found = [doc[first], key[first], at[first], *spans]
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in
+                                zip(done, found, strict=True)], names=names)
+
+    stretches = buckets.gather(
+        texts.mapInArrow(settle, buckets.schema(7)),
+        [np.uint64, np.int64, np.int32, np.int32, np.int32, np.int64, np.int32], meet,
+        "doc_id long, row_key int, at int, n int, source_doc long, source_at int")
+    return stretches.groupBy("doc_id", "row_key").agg(
+        F.collect_list(F.struct(*names[2:])).alias("spans"))
+
+
+def _compact(edge: np.ndarray, doc: np.ndarray, key: np.ndarray, at: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Settle edges that a smaller document holds too, and compact them into paths.
+
+    Rows lie in the order of their documents. Returns the rows that stay open,
+    the first row of each path, and per path its edges, source document and
+    first word there. A path ends where its source does not go on.
     """
+    if not len(edge):
+        none = np.zeros(0, np.int64)
+        return none, none, (at, doc, at)
     order = np.lexsort((at, doc, edge))
-    new = np.ones(len(edge), bool)
-    new[1:] = edge[order][1:] != edge[order][:-1]
+    new = np.append(True, edge[order][1:] != edge[order][:-1])
     holder = np.empty(len(edge), np.int64)
     holder[order] = order[new][np.cumsum(new) - 1]
     settled = doc > doc[holder]
-
-    def starts(breaks: np.ndarray) -> np.ndarray:
-        first = np.ones(len(edge), bool)
-        first[1:] = (breaks[1:] | (np.diff(at) != 1) | (np.diff(doc) != 0) | (np.diff(key) != 0))
-        return first
-
-    # settled stretches end where the source does not go on
-    jump = np.ones(len(edge), bool)
-    jump[1:] = (np.diff(holder) != 1) | (settled[1:] != settled[:-1])
-    begin = np.flatnonzero(starts(jump))
-    length = np.diff(np.append(begin, len(edge)))
-    begin, length = begin[settled[begin]], length[settled[begin]]
-    # paths are cut by content, so that copies are cut alike
-    cut = np.flatnonzero(starts(edge % np.uint64(_PATH) == 0))
-    stop = np.append(cut[1:], len(edge))
-    n_open = np.concatenate([[0], np.cumsum(~settled)])
-    has_open = n_open[stop] > n_open[cut]
-    cut, stop = cut[has_open], stop[has_open]
-    path = range_hash(edge, cut, stop)
-    inside = np.repeat(cut - np.concatenate([[0], np.cumsum(stop - cut)[:-1]]), stop - cut)
-    inside += np.arange(len(inside))
-    lists = pa.array(np.concatenate([np.zeros(len(begin), np.int64), [0],
-                                     np.cumsum(stop - cut)]), pa.int32())
-    rows = np.concatenate([begin, cut])
-    alone = mix(edge[begin] + mix(doc[begin].view(np.uint64)) + at[begin].astype(np.uint64))
-    no_source = np.arange(len(rows)) >= len(begin)
-    return pa.record_batch([
-        pa.array(np.concatenate([alone, path]).view(np.int64)), pa.array(doc[rows]),
-        pa.array(key[rows], pa.int32()), pa.array(at[rows], pa.int32()),
-        pa.array(np.concatenate([length, stop - cut]), pa.int32()),
-        pa.array(doc[holder[rows]], mask=no_source),
-        pa.array(at[holder[rows]], pa.int32(), mask=no_source),
-        pa.ListArray.from_arrays(lists, pa.array(
-            np.where(settled, 0, edge.view(np.int64))[inside]))],
-        names=["path", "doc_id", "row_key", "at", "n", "source_doc", "source_at", "edges"])
+    source, source_at = doc[holder], at[holder]
+    start = np.append(True, (np.diff(at) != 1) | (np.diff(doc) != 0) | (np.diff(key) != 0)
+                      | (np.diff(source) != 0) | (np.diff(source_at) != 1)
+                      | (settled[1:] != settled[:-1]))
+    first = np.flatnonzero(start)
+    length = np.diff(np.append(first, len(edge))).astype(np.int32)
+    length, first = length[settled[first]], first[settled[first]]
+    return np.flatnonzero(~settled), first, (length, source[first], source_at[first])
 
 
 def remove_repeats(documents: DataFrame, window: int = 13, seed: int = 6,

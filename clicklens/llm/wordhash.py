@@ -17,7 +17,7 @@ import pyarrow.compute
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = 0xD1B54A32D192ED03 | 1
 _IS_BLANK = np.zeros(256, bool)
