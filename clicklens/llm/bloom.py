@@ -8,7 +8,7 @@ there are: more keys only raise the share of false positives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,23 @@ def _bits(keys: np.ndarray, segment_bits: int, probe: int) -> np.ndarray:
     return (keys + np.uint64(probe) * step) & np.uint64(segment_bits - 1)
 
 
+def add(segment: np.ndarray, keys: np.ndarray) -> None:
+    """Set the bits of keys of one segment in that segment's bytes."""
+    for probe in range(PROBES):
+        bit = _bits(keys, len(segment) * 8, probe)
+        np.bitwise_or.at(segment, (bit >> np.uint64(3)).astype(np.int64),
+                         np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+
+
+def joined(segments: Iterable[tuple[int, bytes]], size: int) -> np.ndarray:
+    """One filter of ``size`` bytes from (segment, bytes); others stay empty."""
+    whole = np.zeros(size, np.uint8)
+    step = size // SEGMENTS
+    for segment, flags in segments:
+        whole[segment * step:(segment + 1) * step] = np.frombuffer(flags, np.uint8)
+    return whole
+
+
 def build(keys: DataFrame, column: str, size: int) -> np.ndarray:
     """The filter, as ``size`` bytes, of the keys in a long column."""
     segment_bits = size * 8 // SEGMENTS
@@ -45,10 +62,7 @@ def build(keys: DataFrame, column: str, size: int) -> np.ndarray:
                 if len(part):
                     flags = parts.setdefault(int(segment[part[0]]),
                                              np.zeros(segment_bits // 8, np.uint8))
-                    for probe in range(PROBES):
-                        bit = _bits(own[part], segment_bits, probe)
-                        np.bitwise_or.at(flags, (bit >> np.uint64(3)).astype(np.int64),
-                                         np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+                    add(flags, own[part])
         for segment, flags in parts.items():
             yield pa.record_batch([pa.array([segment], pa.int32()),
                                    pa.array([flags.tobytes()], pa.binary())],
@@ -56,11 +70,7 @@ def build(keys: DataFrame, column: str, size: int) -> np.ndarray:
 
     placed = (keys.select(F.col(column).cast("long").alias("key"))
               .repartition(F.shiftrightunsigned("key", 56)))
-    whole = np.zeros(size, np.uint8)
-    step = size // SEGMENTS
-    for row in placed.mapInArrow(fill, "segment int, flags binary").collect():
-        whole[row.segment * step:(row.segment + 1) * step] = np.frombuffer(row.flags, np.uint8)
-    return whole
+    return joined(placed.mapInArrow(fill, "segment int, flags binary").collect(), size)
 
 
 def contains(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -53,13 +53,13 @@ def _array(data: bytes, kind: type) -> np.ndarray:
 
 
 def gather(records: DataFrame, kinds: list[type],
-           use: Callable[..., pa.RecordBatch], result: str) -> DataFrame:
+           use: Callable[..., Iterator[pa.RecordBatch]], result: str) -> DataFrame:
     """Bring buckets together and call ``use`` with the columns of each as arrays."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, group in groupby(rows, key=lambda row: row[0].as_py()):
             parts = [[_array(x.as_buffer(), kind) for x, kind in zip(row[1:], kinds, strict=True)]
                      for row in group]
-            yield use(*map(np.concatenate, zip(*parts, strict=True)))
+            yield from use(*map(np.concatenate, zip(*parts, strict=True)))
 
     return records.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(each, result)

@@ -79,9 +79,9 @@ def _repeated_seeds(texts: DataFrame, n_buckets: int, window: int, seed: int) ->
             seeds, docs = combined(low[new], doc[new])
             yield buckets.spread(seeds, n_buckets, [seeds, docs])
 
-    def meet(seeds: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    def meet(seeds: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
         seeds, docs = combined(seeds, docs)
-        return pa.record_batch([pa.array(seeds[docs == _SEVERAL].view(np.int64))], names=["seed"])
+        yield pa.record_batch([pa.array(seeds[docs == _SEVERAL].view(np.int64))], names=["seed"])
 
     return buckets.gather(texts.mapInArrow(send, buckets.schema(2)), [np.uint64, np.int64], meet,
                           "seed long")
@@ -143,7 +143,7 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
             yield buckets.spread(low[rows], n_buckets, [
                 edge[rows], doc[rows], key[rows], at[rows], n, source, source_at])
 
-    def meet(edge: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    def meet(edge: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         done = [c[columns[3] > 0] for c in columns]
         rows = np.flatnonzero(columns[3] == 0)
         doc, key, at = (c[rows] for c in columns[:3])
@@ -151,8 +151,8 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
         doc, key, at = doc[order], key[order], at[order]
         _, first, spans = _compact(edge[rows][order], doc, key, at)
         found = [doc[first], key[first], at[first], *spans]
-        return pa.record_batch([pa.array(np.concatenate(c)) for c in
-                                zip(done, found, strict=True)], names=names)
+        yield pa.record_batch([pa.array(np.concatenate(c)) for c in
+                               zip(done, found, strict=True)], names=names)
 
     stretches = buckets.gather(
         texts.mapInArrow(settle, buckets.schema(7)),
