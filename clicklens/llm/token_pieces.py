@@ -14,40 +14,61 @@ from tokenizers import Tokenizer
 
 from clicklens.llm.wordhash import chunks
 
-_CACHE_WORDS = 1 << 19
+_CACHE_WORDS = 3 << 18
+_PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+#: How byte-level tokenizers write bytes as letters: printable ones as they are,
+#: the others, in order, from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordTokenizer:
     """Token ids of texts by way of their words, each encoded once and kept.
 
-    Right for tokenizers that never join tokens across ASCII blanks, such as a
-    BPE with word ends. The memory for known words is bounded: when full, it
+    Right for a lower-casing BPE with word ends that splits texts at blanks and
+    between letters and punctuation. Plain words are looked up without case and
+    closing punctuation, so their variants cost little; all others take the
+    tokenizer's whole way. The memory for known words is bounded: a full table
     starts anew.
     """
 
-    def __init__(self, definition: str, separator: str = "<|endoftext|>"):
-        self._encode = Tokenizer.from_str(definition)
-        self._separator = separator
-        self._separator_id = self._encode.token_to_id(separator)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._normalize = self._tokenizer.normalizer.normalize_str
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._encode.encode(text, add_special_tokens=False).ids, "<u4")
+        self._pieces: dict[bytes, bytes] = {}
+
+    def _piece(self, piece: bytes) -> bytes | None:
+        """The ids of a run of letters or of ASCII punctuation; None for anything else."""
+        ids = self._pieces.get(piece)
+        if ids is None:
+            text = self._normalize(piece.decode())
+            if not text.isalpha() and piece.strip(_PUNCTUATION):
+                return None
+            tokens = self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))
+            ids = self._pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        ids = self._piece(stem.lower()) if stem and b"<|" not in word else None
+        if ids is None:
+            ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids,
+                           "<u4").tobytes()
+        elif len(stem) < len(word):
+            ids += self._piece(word[len(stem):])
+        return ids
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words not yet known, in one call."""
-        if len(self._known) + len(words) > _CACHE_WORDS:
-            self._known.clear()
-        new = [w for w in words if w not in self._known]
-        plain = [w for w in new if b"<|" not in w]
-        for word in set(new).difference(plain):
-            self._known[word] = self._ids(word.decode()).tobytes()
-        if plain:
-            ids = self._ids(self._separator.join(w.decode() for w in plain))
-            cuts = [-1, *np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
-            data = ids.tobytes()
-            for word, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True):
-                self._known[word] = data[4 * a + 4:4 * b]
+        """Encode the words not yet known."""
+        for table in (self._known, self._pieces):
+            if len(table) + len(words) > _CACHE_WORDS:
+                table.clear()
+        known = self._known
+        for word in words:
+            if word not in known:
+                known[word] = self._word(word)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit values."""
