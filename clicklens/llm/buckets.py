@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 128 << 20  # text per bucket
 LEAST_BUCKETS = 64
+FLUSH_ROWS = 2_000_000  # what a task holds before it sends
 
 
 def bucket_count(documents: DataFrame) -> int:
@@ -31,6 +32,20 @@ def schema(n_columns: int) -> str:
     return ", ".join(["bucket int", *(f"c{i} binary" for i in range(n_columns))])
 
 
+def flushed(parts: Iterator[tuple[np.ndarray, ...]], rows: int = FLUSH_ROWS
+            ) -> Iterator[list[np.ndarray]]:
+    """Join tuples of columns until they hold about ``rows`` rows; none is empty."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > rows:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
+
 def spread(keys: np.ndarray, n_buckets: int, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One record per bucket; rows keep their order within a bucket."""
     bucket = (keys >> np.uint64(8)) % np.uint64(n_buckets)

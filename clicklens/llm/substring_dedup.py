@@ -32,7 +32,6 @@ from clicklens.llm.wordhash import chunks, hash_windows, hash_words
 from clicklens.session import work_root
 from clicklens.tables import read_table
 
-_FLUSH = 2_000_000  # edges compared at once in a task
 _SEVERAL = np.iinfo(np.int64).min  # in place of a document: more than one
 _SPAN = ("at", "n", "source_doc", "source_at")
 
@@ -74,7 +73,7 @@ def _repeated_seeds(texts: DataFrame, n_buckets: int, window: int, seed: int) ->
         return seeds[start], np.where(low == high, low, _SEVERAL)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, low, doc, _, _ in _flushed(_window_columns(batches, window, seed, None)):
+        for _, low, doc, _, _ in buckets.flushed(_window_columns(batches, window, seed, None)):
             new = np.append(True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]))
             seeds, docs = combined(low[new], doc[new])
             yield buckets.spread(seeds, n_buckets, [seeds, docs])
@@ -103,19 +102,6 @@ def _window_columns(batches: Iterator[pa.RecordBatch], window: int, seed: int,
             yield edge, low, ids, keys, (at - words.offsets[text]).astype(np.int32)
 
 
-def _flushed(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
-    """Join column tuples until they hold about ``_FLUSH`` rows; none is empty."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size > _FLUSH:
-            yield [np.concatenate(c) for c in zip(*held, strict=True)]
-            held, size = [], 0
-    if size:
-        yield [np.concatenate(c) for c in zip(*held, strict=True)]
-
-
 def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
                    max_filter_mb: int = 64) -> DataFrame:
     """Stretches of windows that also start in a document with a smaller id.
@@ -133,7 +119,7 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
     names = ["doc_id", "row_key", "at", "n", "source_doc", "source_at"]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for edge, low, doc, key, at in _flushed(
+        for edge, low, doc, key, at in buckets.flushed(
                 _window_columns(batches, window, seed, flags.value)):
             still_open, first, spans = _compact(edge, doc, key, at)
             # an open edge has n = 0 and no source
