@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,12 @@ class WordTokenizer:
             yield b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> WordTokenizer:
+    """One per worker process, so that the tasks it runs share known words."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str | None = None, max_tokens: int = 4096,
                  end_id: int = 1) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut only longer ones.
@@ -94,7 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, max_tokens:
     end, step = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             for part in chunks(batch):
                 rows = []
