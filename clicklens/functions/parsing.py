@@ -42,9 +42,16 @@ def strict_integer(text: Column | str, type_name: str = "bigint",
 
 
 def json_object(text: Column | str) -> Column:
-    """The text parsed as a variant when it is one complete JSON object."""
-    parsed = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """The text parsed as a variant when it is one complete JSON object.
+
+    The parser ignores what follows a complete value. Text after the object
+    breaks an array or an object around it, so both must parse.
+    """
+    text = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return F.when(F.schema_of_variant(listed).startswith("ARRAY<OBJECT"),
+                  F.try_variant_get(member, "$.k", "variant"))
 
 
 # JSON kinds as reported by schema_of_variant, and the Spark type to read them as.

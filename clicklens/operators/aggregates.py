@@ -38,29 +38,18 @@ def distinct_count(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def approx_distinct_count(df: DataFrame, keys: Sequence[str], value: str,
-                          alias: str = "uv_estimate", rsd: float = 0.01,
-                          exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct count per key with exact small counts.
-
-    Each key gets a HyperLogLog++ sketch (``rsd`` relative standard
-    deviation; 0.01 keeps 5 % errors five deviations away). Keys whose
-    estimate is below ``exact_below`` are recounted exactly, so small groups
-    carry no sketch error. The recount reads only the rows of those keys: the
-    key list is joined as a semi join, and its size is at most the number of
-    groups, which adaptive execution broadcasts only if it is small.
+                          alias: str = "uv_estimate", log_slots: int = 14) -> DataFrame:
+    """Approximate distinct count per key, from one HyperLogLog sketch each.
+
+    With ``2 ** log_slots`` slots the standard error is about 0.8 %. A sketch
+    starts as a list of hashes, so counts of a few hundred are exact unless two
+    values share a hash slot.
     """
-    rows = df
+    rows = df.where(F.col(value).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    rows = rows.where(F.col(value).isNotNull())
-    estimate = rows.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).alias(alias))
-    large = estimate.where(F.col(alias) >= exact_below)
-    small_keys = estimate.where(F.col(alias) < exact_below).select(*keys)
-    exact = (rows.join(small_keys, on=list(keys), how="left_semi")
-             .groupBy(*keys)
-             .agg(F.count_distinct(value).alias(alias)))
-    return large.unionByName(exact)
+    return rows.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, log_slots)).alias(alias))
 
 
 def list_with_total(df: DataFrame, group: Sequence[str], item: str,

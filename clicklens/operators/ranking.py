@@ -86,10 +86,13 @@ def with_group_total(df: DataFrame, group: Sequence[str], measure: str,
     """Attach the sum of ``measure`` over each group to every row.
 
     Aggregated per group and joined back on the group key; the group totals
-    are one row per group, so the join side is much smaller than ``df``.
+    are one row per group, so the join side is much smaller than ``df``. Rows
+    with a null group key form a group like any other.
     """
-    totals = df.groupBy(*group).agg(F.sum(measure).alias(total_col))
-    return df.join(totals, on=list(group), how="inner")
+    totals = df.groupBy(*[F.col(g).alias(f"_t_{g}") for g in group]).agg(
+        F.sum(measure).alias(total_col))
+    same = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group]
+    return df.join(totals, on=same, how="inner").drop(*[f"_t_{g}" for g in group])
 
 
 def global_top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Sessions are built in two steps that compose across micro-batches:
 
-1. ``session_fragments`` groups each input's events with Spark's
-   ``session_window`` into fragments (key, first, last, events).
+1. ``session_fragments`` counts each input's events per key and stretch of
+   time no longer than the gap: fragments (key, first, last, events).
 2. ``merge_fragments`` merges fragments of the same key whose gap is at most
    ``gap_ms``, giving the final sessions.
 
@@ -22,22 +22,15 @@ from pyspark.sql import functions as F
 CHUNK_MS = 3_600_000
 
 
-def session_fragments(events: DataFrame, key: str, event_ms: str, gap_ms: int,
-                      chunk_ms: int = CHUNK_MS) -> DataFrame:
-    """(key, first_ms, last_ms, events) per session of the given rows.
+def session_fragments(events: DataFrame, key: str, event_ms: str, gap_ms: int) -> DataFrame:
+    """(key, first_ms, last_ms, events) per key and stretch of ``gap_ms``.
 
-    Events are grouped by key and time chunk (an hour by default) before
-    ``session_window`` runs, so one key's events are spread over many tasks;
-    sessions crossing a chunk border come out as several fragments, which
-    ``merge_fragments`` joins again.
+    Two events in one stretch always share a session. The aggregate is partial
+    in each task, so a busy key sends one row per stretch and task.
     """
-    ts = F.timestamp_millis(F.col(event_ms))
-    gap = f"{gap_ms} milliseconds"
-    chunk = F.floor(F.col(event_ms) / F.lit(chunk_ms)).alias("_chunk")
-    return (events.groupBy(F.col(key), chunk, F.session_window(ts, gap).alias("_sw"))
+    return (events.groupBy(key, F.floor(F.col(event_ms) / F.lit(gap_ms)).alias("_stretch"))
             .agg(F.min(event_ms).alias("first_ms"), F.max(event_ms).alias("last_ms"),
-                 F.count(F.lit(1)).alias("events"))
-            .drop("_sw", "_chunk"))
+                 F.count(F.lit(1)).alias("events")).drop("_stretch"))
 
 
 def merge_fragments(fragments: DataFrame, key: str, gap_ms: int,
@@ -90,5 +83,5 @@ def merge_fragments(fragments: DataFrame, key: str, gap_ms: int,
 def sessions(events: DataFrame, key: str, event_ms: str, gap_ms: int,
              chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Sessions of a complete set of events."""
-    return merge_fragments(session_fragments(events, key, event_ms, gap_ms, chunk_ms),
+    return merge_fragments(session_fragments(events, key, event_ms, gap_ms),
                            key, gap_ms, chunk_ms)

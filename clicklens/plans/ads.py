@@ -63,10 +63,11 @@ def ad_click_blacklist_filter(spark: SparkSession, clicks_stream: DataFrame,
     return _to_parquet_sink(spark, kept.select(*AD_CLICK_COLUMNS), work)
 
 
-def ad_click_blacklist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+def ad_click_blacklist_filter_job(spark: SparkSession, folder: str,
+                                  work: str | None = None) -> DataFrame:
     return ad_click_blacklist_filter(spark, read_table_stream(spark, folder, "ad_clicks"),
                                      read_table(spark, folder, "blacklist"),
-                                     run_folder(spark, "ad-filter"))
+                                     work or run_folder(spark, "ad-filter"))
 
 
 def ad_clicks_with_flag(spark: SparkSession, clicks_stream: DataFrame,
@@ -76,10 +77,10 @@ def ad_clicks_with_flag(spark: SparkSession, clicks_stream: DataFrame,
     return _to_parquet_sink(spark, flagged.select(*AD_CLICK_COLUMNS, "blocked"), work)
 
 
-def ad_clicks_with_flag_job(spark: SparkSession, folder: str) -> DataFrame:
+def ad_clicks_with_flag_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return ad_clicks_with_flag(spark, read_table_stream(spark, folder, "ad_clicks"),
                                read_table(spark, folder, "blacklist"),
-                               run_folder(spark, "ad-flags"))
+                               work or run_folder(spark, "ad-flags"))
 
 
 _BLOCKED = "SELECT DISTINCT username FROM blacklist WHERE blocked AND username IS NOT NULL"

@@ -14,7 +14,7 @@ from clicklens.operators import layout, ranking
 from clicklens.session import run_folder
 from clicklens.streaming import partials
 from clicklens.streaming.runner import for_each_batch, run_available
-from clicklens.streaming.windows import window_counts
+from clicklens.streaming.windows import sliding_windows, window_counts
 from clicklens.tables import read_table_stream, table_path
 
 BEHAVIOR_SCHEMA = ("user_id BIGINT, item_id BIGINT, category_id INT, "
@@ -92,19 +92,21 @@ def hot_products_stream(spark: SparkSession, stream: DataFrame, work: str,
     def aggregate(batch: DataFrame) -> DataFrame:
         pv = (page_views(batch).where(F.col("category_id").isNotNull())
               .withColumn("t", epoch_seconds("ts")))
-        return window_counts(pv, "t", size, slide, ["category_id", "item_id"], "views")
+        return window_counts(pv, "t", slide, None, ["category_id", "item_id"], "views")
     keys, measures = ["window_start", "window_end", "category_id", "item_id"], ["views"]
     run_available(for_each_batch(stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    merged = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    merged = sliding_windows(steps, size, slide, ["category_id", "item_id"], "views")
     return top_items(merged, ["window_start", "category_id"], n).select(
         "window_start", "window_end", "category_id", "item_id", "views",
         F.col("rank").cast("int"))
 
 
-def hot_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame:
+def hot_products_per_category_job(spark: SparkSession, folder: str,
+                                  work: str | None = None) -> DataFrame:
     return hot_products_stream(spark, read_table_stream(spark, folder, "user_behavior"),
-                               run_folder(spark, "hot-products"))
+                               work or run_folder(spark, "hot-products"))
 
 
 CATEGORY_BEHAVIOR_FUNNEL_SQL = """

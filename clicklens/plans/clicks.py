@@ -6,7 +6,11 @@ arrived_at (arrival; the table is in arrival order).
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,7 +22,7 @@ from clicklens.session import run_folder
 from clicklens.sinks.files import write_parquet
 from clicklens.streaming import partials
 from clicklens.streaming.runner import for_each_batch, run_available
-from clicklens.streaming.windows import window_counts
+from clicklens.streaming.windows import sliding_windows, window_counts
 from clicklens.tables import read_table, read_table_stream
 
 CLICK_COLUMNS = ["username", "url", "event_ms", "arrived_at"]
@@ -106,8 +110,8 @@ def user_session_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ stream jobs
 
-def _stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None):
-    return read_table_stream(spark, folder, "click_events", files_per_trigger)
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table_stream(spark, folder, "click_events")
 
 
 def sliding_click_counts(spark: SparkSession, clicks_stream: DataFrame, work: str,
@@ -116,16 +120,18 @@ def sliding_click_counts(spark: SparkSession, clicks_stream: DataFrame, work: st
     """Clicks per user in sliding event-time windows, every row counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         rows = valid_clicks(batch).withColumn("ts", epoch_millis("event_ms"))
-        return window_counts(rows, "ts", size, slide, ["username"], "clicks")
+        return window_counts(rows, "ts", slide, None, ["username"], "clicks")
     keys, measures = ["window_start", "window_end", "username"], ["clicks"]
     run_available(for_each_batch(clicks_stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    return partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    return sliding_windows(steps, size, slide, ["username"], "clicks")
 
 
-def sliding_event_time_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_event_time_clicks_job(spark: SparkSession, folder: str,
+                                  work: str | None = None) -> DataFrame:
     return sliding_click_counts(spark, _stream(spark, folder),
-                                run_folder(spark, "sliding-clicks"))
+                                work or run_folder(spark, "sliding-clicks"))
 
 
 def click_sessions_stream(spark: SparkSession, clicks_stream: DataFrame, work: str,
@@ -145,9 +151,9 @@ def click_sessions_stream(spark: SparkSession, clicks_stream: DataFrame, work: s
         F.col("events").alias("clicks"))
 
 
-def click_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+def click_sessions_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return click_sessions_stream(spark, _stream(spark, folder),
-                                 run_folder(spark, "click-sessions"))
+                                 work or run_folder(spark, "click-sessions"))
 
 
 # ---------------------------------------------- watermarked click windows
@@ -187,8 +193,7 @@ class LateAwareWindowCounts:
         row = mark.first() if mark is not None else None
         carried = row["max_event_ms"] if row is not None else None
         carried_col = F.lit(carried).cast("bigint") if carried is not None else None
-        rows = (valid_clicks(batch).select(*CLICK_COLUMNS)
-                .withColumn("_pos", F.monotonically_increasing_id()))
+        rows = valid_clicks(batch).select(*CLICK_COLUMNS, "_pos")
         marked = lateness.mark_late(rows, "arrived_at", "_pos", "event_ms",
                                     self.window_ms, self.delay_ms, carried_col).persist()
         try:
@@ -254,28 +259,43 @@ class LateAwareWindowCounts:
 def watermarked_click_windows(spark: SparkSession, clicks_stream: DataFrame,
                               work: str, window_ms: int = 1000,
                               delay_ms: int = 0) -> LateAwareWindowCounts:
+    """Run the stream (a file source) through ``LateAwareWindowCounts``.
+
+    Rows with one arrival time keep the order of the source: by file, oldest
+    first, then by their place in the file.
+    """
     logic = LateAwareWindowCounts(spark, work, window_ms, delay_ms)
-    run_available(for_each_batch(clicks_stream, logic), f"{work}/checkpoint")
+    place = F.struct(*[F.col(f"_metadata.{part}") for part in (
+        "file_modification_time", "file_path", "row_index")])
+    run_available(for_each_batch(clicks_stream.withColumn("_pos", place), logic),
+                  f"{work}/checkpoint")
     return logic
 
 
-def user_clicks_per_second_job(spark: SparkSession, folder: str) -> DataFrame:
+def user_clicks_per_second_job(spark: SparkSession, folder: str,
+                               work: str | None = None) -> DataFrame:
     """One-second windows, a watermark allowing no disorder."""
     return watermarked_click_windows(spark, _stream(spark, folder),
-                                     run_folder(spark, "clicks-per-second")).counts()
+                                     work or run_folder(spark, "clicks-per-second")).counts()
 
 
-def bounded_disorder_click_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+def bounded_disorder_click_windows_job(spark: SparkSession, folder: str,
+                                       work: str | None = None) -> DataFrame:
     """One-second windows, waiting 200 ms for out-of-order clicks."""
     return watermarked_click_windows(spark, _stream(spark, folder),
-                                     run_folder(spark, "clicks-disorder"),
+                                     work or run_folder(spark, "clicks-disorder"),
                                      delay_ms=200).counts()
 
 
-def late_click_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows a no-disorder watermark drops from one-second windows."""
-    return watermarked_click_windows(spark, _stream(spark, folder),
-                                     run_folder(spark, "late-clicks")).late_rows()
+def late_click_rows_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The rows a no-disorder watermark drops from one-second windows.
+
+    Logs how many there are.
+    """
+    logic = watermarked_click_windows(spark, _stream(spark, folder),
+                                      work or run_folder(spark, "late-clicks"))
+    logging.getLogger(__name__).info("late clicks dropped: %d", logic.dropped_count())
+    return logic.late_rows()
 
 
 # --------------------------------------------------------- file sink job
@@ -284,7 +304,7 @@ def click_lines(clicks: DataFrame) -> DataFrame:
     """``username, url, event_ms`` text lines with their UTC hour bucket."""
     return (clicks.where(F.col("event_ms").isNotNull())
             .select(join_fields("username", "url", "event_ms", sep=", ").alias("value"),
-                    hour_bucket_name(epoch_millis("event_ms")).alias("bucket")))
+                    hour_bucket_name(epoch_millis("event_ms")).alias("bucket"), "event_ms"))
 
 
 def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work: str,
@@ -292,11 +312,11 @@ def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work:
                            writers: int | None = None) -> DataFrame:
     """Write lines into hourly folders; the file sink's log makes replays add nothing."""
     out = f"{work}/out"
-    # Range-partitioned by bucket: every hour folder gets one file per batch,
-    # each writer takes a contiguous, row-balanced run of hours, and the
-    # folders are written in parallel.
+    # Each writer takes a contiguous, row-balanced stretch of event time: many
+    # quiet hours, or a part of a busy one.
     writers = writers or spark.sparkContext.defaultParallelism
-    lines = click_lines(clicks_stream).repartitionByRange(writers, "bucket")
+    lines = click_lines(clicks_stream).repartitionByRange(
+        writers, "bucket", "event_ms").drop("event_ms")
     writer = (lines.writeStream.format("text")
               .option("path", out).option("lineSep", "\n")
               .option("maxRecordsPerFile", max_records_per_file)
@@ -306,9 +326,10 @@ def hourly_click_file_sink(spark: SparkSession, clicks_stream: DataFrame, work:
             .select("bucket", F.col("value").alias("line")))
 
 
-def hourly_click_file_sink_job(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_click_file_sink_job(spark: SparkSession, folder: str,
+                               work: str | None = None) -> DataFrame:
     return hourly_click_file_sink(spark, _stream(spark, folder),
-                                  run_folder(spark, "hourly-click-files"))
+                                  work or run_folder(spark, "hourly-click-files"))
 
 
 # ------------------------------------------------------ keyed state job
@@ -317,11 +338,18 @@ CLICK_STATE_SCHEMA = "clicks long"
 CLICK_TOTAL_SCHEMA = "username string, clicks long"
 
 
+def count_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clicks per user within a task, so that a busy user sends few rows."""
+    for batch in batches:
+        users, clicks = batch.column(0).value_counts().flatten()
+        yield pa.record_batch([users, clicks], names=["username", "clicks"])
+
+
 def add_clicks_to_state(key, batches, state: GroupState):
     """Keyed state function: running click total per user, never expiring."""
     total = state.get[0] if state.exists else 0
     for pdf in batches:
-        total += len(pdf)
+        total += int(pdf["clicks"].sum())
     state.update((total,))
     yield pd.DataFrame({"username": [key[0]], "clicks": [total]})
 
@@ -330,6 +358,7 @@ def user_click_totals(spark: SparkSession, clicks_stream: DataFrame, work: str)
     """Running totals in keyed state; each batch appends the users it changed,
     and the latest total per user is the result."""
     users = clicks_stream.where(F.col("username").isNotNull()).select("username")
+    users = users.mapInArrow(count_per_user, CLICK_TOTAL_SCHEMA)
     totals = users.groupBy("username").applyInPandasWithState(
         add_clicks_to_state, CLICK_TOTAL_SCHEMA, CLICK_STATE_SCHEMA, "update",
         GroupStateTimeout.NoTimeout)
@@ -342,9 +371,10 @@ def user_click_totals(spark: SparkSession, clicks_stream: DataFrame, work: str)
     return changes.groupBy("username").agg(F.max("clicks").alias("clicks"))
 
 
-def user_click_totals_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def user_click_totals_stream_job(spark: SparkSession, folder: str,
+                                 work: str | None = None) -> DataFrame:
     return user_click_totals(spark, _stream(spark, folder),
-                             run_folder(spark, "click-totals"))
+                             work or run_folder(spark, "click-totals"))
 
 
 # ------------------------------------------------- expected-result SQL

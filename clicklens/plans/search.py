@@ -20,7 +20,7 @@ from clicklens.sinks.files import write_lines, write_parquet
 from clicklens.sources.files import read_lines
 from clicklens.streaming import partials
 from clicklens.streaming.runner import for_each_batch, run_available
-from clicklens.streaming.windows import window_counts
+from clicklens.streaming.windows import sliding_windows, window_counts
 from clicklens.tables import read_table, read_table_stream
 
 # Allow-lists of the daily keyword ranking: city, platform and app version.
@@ -160,12 +160,11 @@ def daily_uv_job(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.distinct_count(log, ["day"], "username", "uv")
 
 
-def daily_uv_estimate_job(spark: SparkSession, folder: str,
-                          rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per day (HyperLogLog++), exact when small."""
+def daily_uv_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per day, from one sketch a day."""
     log = search_log_with_day(spark, folder).where(F.col("day").isNotNull())
     return aggregates.approx_distinct_count(log, ["day"], "username",
-                                            "uv_estimate", rsd=rsd)
+                                            "uv_estimate")
 
 
 def keyword_uv_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,22 +359,25 @@ def sliding_keyword_counts(spark: SparkSession, log_stream: DataFrame, work: str
     """Searches per keyword in sliding windows of logged_at, every row counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
-        return window_counts(rows, "logged_at", size, slide, ["keyword"], "search_count")
+        return window_counts(rows, "logged_at", slide, None, ["keyword"], "search_count")
     keys, measures = ["window_start", "window_end", "keyword"], ["search_count"]
     run_available(for_each_batch(log_stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    return partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    return sliding_windows(steps, size, slide, ["keyword"], "search_count")
 
 
-def keyword_counts_sliding_job(spark: SparkSession, folder: str) -> DataFrame:
+def keyword_counts_sliding_job(spark: SparkSession, folder: str,
+                               work: str | None = None) -> DataFrame:
     return sliding_keyword_counts(spark, _search_stream(spark, folder),
-                                  run_folder(spark, "keyword-sliding"))
+                                  work or run_folder(spark, "keyword-sliding"))
 
 
-def hot_search_words_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+def hot_search_words_job(spark: SparkSession, folder: str, n: int = 3,
+                         work: str | None = None) -> DataFrame:
     """Top ``n`` keywords per sliding window, ranked on the merged counts."""
     counts = sliding_keyword_counts(spark, _search_stream(spark, folder),
-                                    run_folder(spark, "hot-search-words"))
+                                    work or run_folder(spark, "hot-search-words"))
     top = ranking.top_n_per_group(counts, ["window_start"],
                                   [F.desc("search_count"), F.asc("keyword")], n)
     return top.select("window_start", "window_end", "keyword", "search_count",
@@ -385,14 +387,18 @@ def hot_search_words_job(spark: SparkSession, folder: str, n: int = 3) -> DataFr
 class DailyRankingUpdater:
     """Per-batch upkeep of the daily keyword ranking of a search stream.
 
-    Each batch stores its distinct (day, keyword, username) triples under
-    ``<work>/users/batch=<id>/day=<day>``. Then, for the days the batch
-    touched only, distinct users are recounted over all stored triples of
-    those days, ranked, and written to ``<work>/result`` replacing exactly
-    those days' partitions (dynamic partition overwrite). Late rows update
-    their day whenever they arrive.
+    Each batch stores the (day, keyword, username) triples not seen in earlier
+    batches under ``<work>/users/batch=<id>``, and their number per day and
+    keyword under ``<work>/counts/batch=<id>``. The days it touched are ranked
+    from the sums of those numbers and written to ``<work>/result``, replacing
+    exactly those days' partitions (dynamic partition overwrite). Late rows
+    update their day whenever they arrive; a replayed batch rewrites its own
+    folders.
     """
 
+    TRIPLES = "day date, keyword string, username string"
+    COUNTS = "day date, keyword string, uv long"
+
     def __init__(self, spark: SparkSession, work: str,
                  allow: Mapping[str, Sequence[str] | None], n: int = 3):
         self.spark, self.work, self.allow, self.n = spark, work.rstrip("/"), allow, n
@@ -405,18 +411,24 @@ class DailyRankingUpdater:
         return (rows.select(F.to_date("logged_at").alias("day"), "keyword", "username")
                 .distinct())
 
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        # an explicit schema: batches without an allowed search hold no rows
+        return partials.read_partials(self.spark, f"{self.work}/{name}",
+                                      f"{schema}, batch long")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        users_path = f"{self.work}/users"
         triples = self.triples(batch)
-        (triples.write.mode("overwrite").partitionBy("day")
-         .parquet(partials.batch_folder(users_path, batch_id)))
-        touched = [r["day"] for r in
-                   self.spark.read.parquet(partials.batch_folder(users_path, batch_id))
-                   .select("day").distinct().collect()]
-        if not touched:
-            return
-        stored = self.spark.read.parquet(users_path).where(F.col("day").isin(touched))
-        uv = stored.groupBy("day", "keyword").agg(F.count_distinct("username").alias("uv"))
+        if batch_id:
+            seen = self._stored("users", self.TRIPLES).where(F.col("batch") < batch_id)
+            triples = triples.join(seen, ["day", "keyword", "username"], "left_anti")
+        partials.write_batch(triples, f"{self.work}/users", batch_id)
+        users = self._stored("users", self.TRIPLES).where(F.col("batch") == batch_id)
+        partials.write_batch(users.groupBy("day", "keyword").agg(F.count("*").alias("uv")),
+                             f"{self.work}/counts", batch_id)
+        counts = self._stored("counts", self.COUNTS).where(F.col("batch") <= batch_id)
+        touched = counts.where(F.col("batch") == batch_id).select("day").distinct()
+        uv = (counts.join(touched, "day", "left_semi").groupBy("day", "keyword")
+              .agg(F.sum("uv").alias("uv")))
         top = ranking.top_n_per_group(uv, ["day"], [F.desc("uv"), F.asc("keyword")], self.n)
         ranked = ranking.with_group_total(top, ["day"], "uv", "day_total")
         (ranked.select("keyword", "uv", F.col("rank").cast("int"),
@@ -425,7 +437,8 @@ class DailyRankingUpdater:
          .partitionBy("day").parquet(f"{self.work}/result"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work}/result").select(
+        schema = "keyword string, uv long, rank int, day_total long, day date"
+        return self.spark.read.schema(schema).parquet(f"{self.work}/result").select(
             "day", "keyword", "uv", "rank", "day_total")
 
 
@@ -437,9 +450,10 @@ def daily_top_keywords_stream(spark: SparkSession, log_stream: DataFrame, work:
     return updater.result()
 
 
-def daily_top_keywords_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
+def daily_top_keywords_streaming_job(spark: SparkSession, folder: str,
+                                     work: str | None = None) -> DataFrame:
     return daily_top_keywords_stream(spark, _search_stream(spark, folder),
-                                     run_folder(spark, "daily-ranking-stream"))
+                                     work or run_folder(spark, "daily-ranking-stream"))
 
 
 KEYWORD_COUNTS_SLIDING_SQL = """

@@ -6,19 +6,16 @@ Words are the pieces between single space characters (see
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicklens.functions.text import split_words
 from clicklens.operators import ranking
-from clicklens.session import run_folder
+from clicklens.session import run_folder, work_root
 from clicklens.sinks.files import write_lines
-from clicklens.sources.files import read_lines
 from clicklens.streaming import partials
 from clicklens.streaming.runner import for_each_batch, run_available
-from clicklens.streaming.windows import window_counts
+from clicklens.streaming.windows import sliding_windows, window_counts
 from clicklens.tables import read_table, read_table_stream
 
 
@@ -40,20 +37,14 @@ def word_count_lines(counts: DataFrame) -> DataFrame:
                          .alias("value"))
 
 
-def parse_word_count_lines(lines: DataFrame) -> DataFrame:
-    """Read ``word,count`` lines back; the count follows the last comma."""
-    word = F.regexp_extract("value", r"^([\s\S]*),([0-9]+)$", 1)
-    count = F.regexp_extract("value", r"^([\s\S]*),([0-9]+)$", 2).cast("bigint")
-    return lines.select(word.alias("word"), count.alias("count"))
-
-
 def word_count_job(spark: SparkSession, folder: str,
                    target: str | None = None) -> DataFrame:
     """Count words, write ``word,count`` text lines, return the counts."""
     target = target or run_folder(spark, "word-count")
-    counts = word_counts(read_table(spark, folder, "word_lines"))
+    work_root(spark)
+    counts = word_counts(read_table(spark, folder, "word_lines")).checkpoint()
     write_lines(word_count_lines(counts), target)
-    return parse_word_count_lines(read_lines(spark, target))
+    return counts
 
 
 def tokenize_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,25 +113,27 @@ def windowed_word_counts(spark: SparkSession, lines_stream: DataFrame, work: str
     """Word counts per arrival-time window, every line counted."""
     def aggregate(batch: DataFrame) -> DataFrame:
         words = explode_words(batch, keep=("arrived_at",))
-        return window_counts(words, "arrived_at", size, slide, ["word"], "count")
+        return window_counts(words, "arrived_at", slide or size, None, ["word"], "count")
     keys, measures = ["window_start", "window_end", "word"], ["count"]
     run_available(for_each_batch(lines_stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    return partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    return sliding_windows(steps, size, slide, ["word"], "count") if slide else steps
 
 
-def stream_word_count_per_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_per_batch_job(spark: SparkSession, folder: str,
+                                    work: str | None = None) -> DataFrame:
     """Counts within each one-second arrival batch; nothing carried over."""
     counts = windowed_word_counts(spark, _line_stream(spark, folder),
-                                  run_folder(spark, "word-count-per-batch"),
+                                  work or run_folder(spark, "word-count-per-batch"),
                                   "1 second", None)
     return counts.select(F.col("window_start").alias("batch_start"), "word", "count")
 
 
-def sliding_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_word_count_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Counts in 5-second windows sliding by 1 second of arrival time."""
     return windowed_word_counts(spark, _line_stream(spark, folder),
-                                run_folder(spark, "sliding-word-count"),
+                                work or run_folder(spark, "sliding-word-count"),
                                 "5 seconds", "1 second")
 
 
@@ -158,9 +151,9 @@ def running_word_totals(spark: SparkSession, lines_stream: DataFrame, work: str)
     return snaps.where(F.col("batch") == F.lit(last)).select("word", "count")
 
 
-def running_word_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+def running_word_totals_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return running_word_totals(spark, _line_stream(spark, folder),
-                               run_folder(spark, "running-word-totals"))
+                               work or run_folder(spark, "running-word-totals"))
 
 
 def bounded_stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,51 +162,39 @@ def bounded_stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame
     return word_counts(read_table(spark, folder, "word_lines"))
 
 
-WORD_STATE_SCHEMA = "total long"
-WORD_STEP_SCHEMA = "word string, previous long, added long"
-
-
-def count_word_occurrences(key, batches, state: GroupState):
-    """Keyed state function: a word's total before and after this batch."""
-    previous = state.get[0] if state.exists else 0
-    added = sum(len(pdf) for pdf in batches)
-    state.update((previous + added,))
-    yield pd.DataFrame({"word": [key[0]], "previous": [previous], "added": [added]})
-
-
 def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str,
                        chunk: int = 1_000_000) -> DataFrame:
     """After each occurrence of a word, the word's new running total.
 
-    Keyed state holds each word's total; per batch it reports the previous
-    total and the occurrences added, and the change rows previous+1 ..
-    previous+added are generated in the JVM (``sequence``), not in Python.
+    Each batch stores its count per word; a word's total before the batch is
+    the sum of its earlier counts. The new totals are generated from the two
+    numbers, in chunks of ``chunk`` that are spread over tasks, so no task holds
+    all rows of a frequent word. A replayed batch rewrites its own output.
     """
-    words = explode_words(lines_stream)
-    steps = words.groupBy("word").applyInPandasWithState(
-        count_word_occurrences, WORD_STEP_SCHEMA, WORD_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    # A hot word's new totals are cut into chunks of ``chunk`` values that are
-    # spread over tasks before they are expanded, so no task generates all of
-    # a hot word's rows.
-    chunks = steps.select(
-        "word", "previous", "added",
-        F.explode(F.sequence(F.lit(0).cast("long"),
-                             F.floor((F.col("added") - 1) / F.lit(chunk)).cast("long")))
-        .alias("_chunk"))
-    first = F.col("previous") + 1 + F.col("_chunk") * F.lit(chunk)
-    last = F.least(F.col("previous") + F.col("added"), first + F.lit(chunk - 1))
-    changes = (chunks.repartition("word", "_chunk")
-               .select("word", F.explode(F.sequence(first, last)).alias("running_count")))
-    writer = changes.writeStream.format("parquet").option("path", f"{work}/out") \
-        .outputMode("append")
-    run_available(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
-
-
-def word_total_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    def changes(batch: DataFrame, batch_id: int) -> None:
+        partials.write_batch(word_counts(batch), f"{work}/counts", batch_id)
+        stored = partials.read_partials(spark, f"{work}/counts")
+        new = stored.where(F.col("batch") == batch_id).select("word", F.col("count").alias("added"))
+        before = (stored.where(F.col("batch") < batch_id).groupBy("word")
+                  .agg(F.sum("count").alias("previous")))
+        steps = new.join(before, "word", "left").withColumn(
+            "previous", F.coalesce("previous", F.lit(0)))
+        chunks = steps.withColumn("_chunk", F.explode(F.sequence(
+            F.lit(0).cast("long"), F.floor((F.col("added") - 1) / chunk).cast("long"))))
+        first = F.col("previous") + 1 + F.col("_chunk") * chunk
+        last = F.least(F.col("previous") + F.col("added"), first + (chunk - 1))
+        partials.write_batch(
+            chunks.repartition("word", "_chunk")
+            .select("word", F.explode(F.sequence(first, last)).alias("running_count")),
+            f"{work}/changes", batch_id)
+
+    run_available(for_each_batch(lines_stream, changes), f"{work}/checkpoint")
+    return partials.read_partials(spark, f"{work}/changes").drop("batch")
+
+
+def word_total_changes_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return word_total_changes(spark, _line_stream(spark, folder),
-                              run_folder(spark, "word-total-changes"))
+                              work or run_folder(spark, "word-total-changes"))
 
 
 def _windowed_words_sql(size_s: int, slide_s: int) -> str:

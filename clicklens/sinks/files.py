@@ -21,6 +21,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
     """Write rows as delimited text without header; nulls become empty fields."""
     (df.write.mode(mode).option("sep", sep).option("header", "false")
      .option("quote", "\u0000").option("escape", "\u0000")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", "").option("lineSep", "\n")
      .csv(path))
 

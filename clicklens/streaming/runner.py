@@ -16,12 +16,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
                   timeout_s: float | None = None) -> StreamingQuery:
-    """Start ``writer`` with ``availableNow`` and wait until it ends."""
+    """Start ``writer`` with ``availableNow`` and wait until it ends.
+
+    Raises TimeoutError, and stops the query, if ``timeout_s`` runs out first.
+    """
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"stream not finished after {timeout_s} s; run it again to go on")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream query failed: {error}")

@@ -25,3 +25,18 @@ def window_counts(df: DataFrame, time_col: Column | str, size: str,
     return grouped.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), *keys,
                           measure[0] if measure else count_alias)
+
+
+def sliding_windows(steps: DataFrame, size: str, slide: str, keys: Sequence[str],
+                    measure: str) -> DataFrame:
+    """Sliding windows from the counts of their steps (tumbling windows of ``slide``).
+
+    ``size`` is a multiple of ``slide``. Rows are counted once, per step, and
+    only the counts are copied into the windows that cover the step.
+    """
+    length, step = F.expr(f"INTERVAL {size}"), F.expr(f"INTERVAL {slide}")
+    starts = F.sequence(F.col("window_start") + step - length, F.col("window_start"), step)
+    summed = (steps.select(F.explode(starts).alias("window_start"), *keys, measure)
+              .groupBy("window_start", *keys).agg(F.sum(measure).alias(measure)))
+    return summed.select("window_start", (F.col("window_start") + length).alias("window_end"),
+                         *keys, measure)

@@ -58,10 +58,10 @@ def test_watermark_counts_survive_batches_and_restart(spark, data_root):
 def test_running_totals_resume_after_stop(spark, data_root):
     src = read_table(spark, small(data_root), "word_lines")
     staged = run_folder(spark, "staged-words")
-    stage_in_parts(src, staged, 3, "arrived_at")
+    stage_in_parts(src, staged, 3, "arrived_at", only=[1])
     work = run_folder(spark, "totals-restart")
     words.running_word_totals(spark, stream_of(spark, staged, src.schema), work)
-    # the same query restarted over the same files adds nothing
+    stage_in_parts(src, staged, 3, "arrived_at", only=[2, 3])  # arrives after the stop
     again = words.running_word_totals(spark, stream_of(spark, staged, src.schema), work)
     assert bag(again.collect()) == bag(words.word_counts(src).collect())
 
@@ -99,15 +99,19 @@ def test_hourly_file_sink_replay_adds_nothing(spark, data_root):
 
 def test_exactly_once_sink_skips_replayed_batch(spark):
     url = topics.embedded_derby_url(spark, "eo-test")
-    sink = jdbc.ExactlyOnceSink(spark, url, "books", topics.BOOK_COLUMNS, "q1",
+    sink = jdbc.ExactlyOnceSink(spark, url, "books", topics.BOOK_COLUMNS, "books", "run-1",
                                 driver=topics.DERBY_DRIVER)
     sink.create_tables()
     # made-up book records: two different records with equal content
-    batch = spark.createDataFrame([(1, "a tale"), (1, "a tale"), (2, "b")],
-                                  "book_id int, book_name string")
-    sink(batch, 0)
-    sink(batch, 0)            # the same batch replayed after a restart
-    sink(batch.limit(1), 1)
+    schema = "partition int, offset long, book_id int, book_name string"
+    batch = spark.createDataFrame([(0, 1, 1, "a tale"), (0, 2, 1, "a tale"), (1, 1, 2, "b")],
+                                  schema)
+    sink(batch.unionByName(batch), 0)      # a retried task staged its rows twice
+    sink(batch, 0)                         # the same batch replayed after a restart
+    sink(spark.createDataFrame([(0, 2, 1, "a tale"), (0, 3, 1, "a tale")], schema), 1)
+    # the job started anew, with a checkpoint that numbers batches from 0 again
+    jdbc.ExactlyOnceSink(spark, url, "books", topics.BOOK_COLUMNS, "books", "run-2",
+                         driver=topics.DERBY_DRIVER)(batch, 0)
     rows = (spark.read.format("jdbc").option("url", url).option("dbtable", "books").load()
             .collect())
     assert sorted((r.BOOK_ID, r.BOOK_NAME) for r in rows) == \
