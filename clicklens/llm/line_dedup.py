@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clicklens.session import work_root
 from clicklens.tables import read_table
@@ -150,7 +151,8 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFra
             yield pa.record_batch([*columns, pa.array(total), pa.array(gone_lines)],
                                   names=[*names, "n_lines", "n_removed_lines"])
 
-    schema = documents.schema.add("n_lines", "long").add("n_removed_lines", "long")
+    schema = StructType([*documents.schema.fields, StructField("n_lines", LongType()),
+                         StructField("n_removed_lines", LongType())])
     return joined.mapInArrow(cut, schema)
 
 

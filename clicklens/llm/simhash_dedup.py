@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
@@ -55,17 +55,25 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(majority, bitorder="little").view(np.uint64)[0])
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and print (the fingerprint as a signed long) of every row."""
+    """doc_id, row_key and print (the fingerprint as a signed long) of every row.
+
+    ``row_key`` tells apart rows that share an id, or have none, by their text.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column("text")),
                                  np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))],
-                                  names=["doc_id", "print"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))],
+                                  names=["doc_id", "row_key", "print"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        each, "doc_id long, print long")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                            _row_key().alias("row_key"), "text").mapInArrow(
+        each, "doc_id long, row_key long, print long")
 
 
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -132,7 +140,10 @@ def _linked(meeting: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.Record
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """doc_id, print and component_id, the smallest doc_id of the row's group.
+    """The near-duplicate group of every row.
+
+    Returns doc_id, row_key, print, group (a number that its rows share) and
+    component_id, the smallest doc_id of the group.
 
     One row per input row. Null texts, empty texts and texts of blanks share
     the fingerprint 0 and are linked like any others. Null ids take part but
@@ -146,8 +157,9 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, max_bits: int
     classes = classes.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "low", F.coalesce("root", "print").alias("root"))
     lowest = classes.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = classes.join(lowest, "root").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    named = classes.join(lowest, "root").select("print", "component_id",
+                                                F.col("root").alias("group"))
+    return rows.join(named, "print").select("doc_id", "row_key", "print", "group", "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = 3,
@@ -155,15 +167,17 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 3,
     """The documents without near-duplicates: the smallest id of each group stays.
 
     Keeps the input's columns. Of several rows with that smallest id one stays.
-    Rows with a null id stay if their group has no other id.
+    In a group of null ids only, one row stays.
     """
     groups = near_duplicate_groups(documents, shingle, max_bits)
-    kept = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(
+    copies = groups.where("doc_id <=> component_id").groupBy("group", "row_key").agg(
         F.count("*").alias("n_rows"))
-    rows = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]))
-    once = rows.where("n_rows = 1").select(documents["*"])
-    return once.unionByName(rows.where("n_rows > 1").select(documents["*"])
-                            .dropDuplicates(["doc_id"]))
+    kept = copies.groupBy("group").agg(F.min(F.struct("row_key", "n_rows")).alias("row")).select(
+        "row.row_key", "row.n_rows")
+    rows = documents.join(kept, _row_key() == kept["row_key"])
+    once = rows.where(kept["n_rows"] == 1).select(documents["*"])
+    return once.unionByName(rows.where(kept["n_rows"] > 1).select(documents["*"])
+                            .dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark, folder: str) -> DataFrame:
