@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +44,15 @@ class WordTokenizer:
         """The ids of a run of letters or of ASCII punctuation; None for anything else."""
         ids = self._pieces.get(piece)
         if ids is None:
-            text = self._normalize(piece.decode())
+            text = piece.decode()
+            if not piece.isascii():
+                text = self._normalize(text)
             if not text.isalpha() and piece.strip(_PUNCTUATION):
                 return None
-            tokens = self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))
-            ids = self._pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+            if not piece.isascii():
+                text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [t.id for t in self._model.tokenize(text)]
+            ids = self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return ids
 
     def _word(self, word: bytes) -> bytes:
@@ -79,12 +83,6 @@ class WordTokenizer:
             yield b"".join(map(self._known.__getitem__, words))
 
 
-@lru_cache(1)
-def _encoder(definition: str) -> WordTokenizer:
-    """One per worker process, so that the tasks it runs share known words."""
-    return WordTokenizer(definition)
-
-
 def token_pieces(documents: DataFrame, tokenizer: str | None = None, max_tokens: int = 4096,
                  end_id: int = 1) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut only longer ones.
@@ -101,7 +99,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, max_tokens:
     end, step = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = WordTokenizer(definition.value)
         for batch in batches:
             for part in chunks(batch):
                 rows = []
