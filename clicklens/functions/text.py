@@ -54,11 +54,10 @@ def split_words(line: Column | str) -> Column:
 def field_at(line: Column | str, sep: str, index: int) -> Column:
     """The 0-based ``index``-th piece of ``line`` split at ``sep``.
 
-    Null when the line has fewer pieces; never fails. Trailing empty pieces
-    count as pieces here, as they do for positional access on a raw split.
+    Null when the line has fewer pieces, not counting empty ones at its end;
+    never fails.
     """
-    pieces = F.split(_col(line), re.escape(sep))
-    return F.get(pieces, index)
+    return F.get(split_fields(line, sep), index)
 
 
 def join_fields(*cols: Column | str, sep: str = ", ") -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import lenient_date
-from clicklens.operators import joins
+from clicklens.operators import joins, ranking
 from clicklens.session import run_folder
+from clicklens.sinks.catalog import save_table
+from clicklens.sinks.files import write_parquet
 from clicklens.streaming.runner import run_available
 from clicklens.tables import read_table, read_table_stream
 
@@ -48,6 +50,41 @@ def daily_ad_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("username").alias("users"))
 
 
+def overactive_users(clicks: DataFrame, blacklist: DataFrame, limit: int) -> DataFrame:
+    """Users not blocked yet who reach ``limit`` clicks on one UTC day.
+
+    Returns username, blocked_at (the time of that click), allowed_clicks (up
+    to and including it) and stopped_clicks (after it). Only ``limit`` rows per
+    user and day leave a task; the rest are counts.
+    """
+    dated = (joins.drop_flagged(clicks.where(F.col("username").isNotNull()), blacklist,
+                                "username", "blocked")
+             .select("username", "arrived_at", F.to_date("arrived_at").alias("day")))
+    reached = (ranking.top_n_per_group(dated, ["username", "day"], ["arrived_at"], limit)
+               .where(F.col("rank") == limit)
+               .groupBy("username").agg(F.min("arrived_at").alias("blocked_at")))
+    per_day = dated.groupBy("username", "day").agg(F.count(F.lit(1)).alias("clicks"))
+    earlier = F.when(F.col("day") < F.to_date("blocked_at"), F.col("clicks")).otherwise(0)
+    return (reached.join(per_day, on="username").groupBy("username", "blocked_at")
+            .agg((F.sum(earlier) + F.lit(limit)).alias("allowed_clicks"),
+                 F.sum("clicks").alias("clicks"))
+            .select("username", "blocked_at", "allowed_clicks",
+                    (F.col("clicks") - F.col("allowed_clicks")).alias("stopped_clicks")))
+
+
+def grow_ad_blacklist_job(spark: SparkSession, folder: str, limit: int = 5,
+                          table: str = "ad_blacklist") -> DataFrame:
+    """Report the users to block; save the old entries and theirs as ``table``."""
+    blacklist = read_table(spark, folder, "blacklist")
+    report = run_folder(spark, "newly-blocked")
+    write_parquet(overactive_users(read_table(spark, folder, "ad_clicks"), blacklist, limit),
+                  report)
+    blocked = spark.read.parquet(report)
+    save_table(blacklist.select("username", "blocked").unionByName(
+        blocked.select("username", F.lit(True).alias("blocked"))), table)
+    return blocked
+
+
 def _to_parquet_sink(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Run a stream into a Parquet file sink (exactly once) and read it back."""
     writer = (stream.writeStream.format("parquet").option("path", f"{work}/out")
@@ -107,3 +144,18 @@ FROM ad_clicks c LEFT JOIN (
   FROM blacklist WHERE username IS NOT NULL GROUP BY username
 ) f ON c.username = f.username
 """
+
+GROW_AD_BLACKLIST_SQL = """
+WITH c AS (
+  SELECT username, arrived_at, CAST(arrived_at AS DATE) AS day,
+         row_number() OVER (PARTITION BY username ORDER BY arrived_at) AS place,
+         count(*) OVER (PARTITION BY username) AS clicks
+  FROM ad_clicks WHERE username IS NOT NULL
+    AND username NOT IN (SELECT username FROM blacklist WHERE blocked AND username IS NOT NULL)
+), d AS (
+  SELECT *, row_number() OVER (PARTITION BY username, day ORDER BY place) AS place_in_day FROM c
+)
+SELECT username, arrived_at AS blocked_at, place AS allowed_clicks, clicks - place AS stopped_clicks
+FROM d WHERE place_in_day = 5
+QUALIFY row_number() OVER (PARTITION BY username ORDER BY place) = 1
+"""

@@ -336,9 +336,7 @@ GROUP BY 1, 2
 """
 
 SEARCH_KEYWORD_FIELD_SQL = r"""
-SELECT value,
-       CASE WHEN len(string_split(value, chr(9))) >= 3
-            THEN string_split(value, chr(9))[3] END AS field
+SELECT value, string_split(rtrim(value, chr(9)), chr(9))[3] AS field
 FROM search_lines
 """
 

@@ -43,9 +43,10 @@ def test_split_fields_tabs(spark):
 
 
 def test_field_at_short_lines_give_null(spark):
-    df = spark.createDataFrame([("a\tb\tc\td",), ("a\tb",), ("",)], "v string")
+    df = spark.createDataFrame([("a\tb\tc\td",), ("a\tb",), ("",), ("a\tb\t",), ("\t\t\t",),
+                                ("a\tb\t\td",), ("a\tb\tc\r",)], "v string")
     got = [r.f for r in df.select(field_at("v", "\t", 2).alias("f")).collect()]
-    assert got == ["c", None, None]
+    assert got == ["c", None, None, None, None, "", "c\r"]
 
 
 def test_lenient_date(spark):
