@@ -8,6 +8,7 @@ import json
 from clicklens.session import run_folder
 from clicklens.sinks import topics as topic_sink
 from clicklens.sources import topics
+from clicklens.streaming.runner import run_available
 from tests.compare import bag
 
 
@@ -53,3 +54,20 @@ def test_distinct_records_keeps_one_copy_per_offset(spark):
         [("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 1, 1, "a"), ("u", 0, 1, "a")],
         "topic string, partition int, offset long, value string")
     assert topics.distinct_records(recs).count() == 3
+
+
+def test_stream_remembers_offsets_over_batches(spark):
+    path, work = run_folder(spark, "redelivered"), run_folder(spark, "redelivered-out")
+    last = topics.OFFSETS_PER_KEY
+    for offsets in ([0, 1, 1, last - 1, last], [1, 2, last, last + 1, 0]):
+        rows = [("t", p, o, None, f"{p}:{o}", dt.datetime(2026, 3, 1, 1, 2, 3, 456789))
+                for p in (0, 1) for o in offsets]
+        topics.export_records(spark.createDataFrame(rows, topics.RECORD_SCHEMA), path, 3)
+        stream = topics.distinct_records(topics.exported_record_stream(spark, path))
+        run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"),
+                      f"{work}/checkpoint")
+    got = spark.read.parquet(f"{work}/out").collect()
+    assert sorted((r.partition, r.offset) for r in got) == [
+        (p, o) for p in (0, 1) for o in (0, 1, 2, last - 1, last, last + 1)]
+    assert {r.published_at.microsecond for r in got} == {456789}
+    assert all(r.key is None and r.value == f"{r.partition}:{r.offset}" for r in got)
