@@ -36,33 +36,37 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._normalize = self._tokenizer.normalizer.normalize_str
-        self._model = self._tokenizer.model
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         self._pieces: dict[bytes, bytes] = {}
 
     def _piece(self, piece: bytes) -> bytes | None:
         """The ids of a run of letters or of ASCII punctuation; None for anything else."""
-        ids = self._pieces.get(piece)
-        if ids is None:
+        if piece.isascii():
+            if not piece.isalpha() and piece.strip(_PUNCTUATION):
+                return None
             text = piece.decode()
-            if not piece.isascii():
-                text = self._normalize(text)
-            if not text.isalpha() and piece.strip(_PUNCTUATION):
+        else:
+            text = self._normalize(piece.decode())
+            if not text.isalpha():
                 return None
-            if not piece.isascii():
-                text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = [t.id for t in self._model.tokenize(text)]
-            ids = self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        found = [t.id for t in self._tokenize(text)]
+        ids = self._pieces[piece] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
-        ids = self._piece(stem.lower()) if stem and b"<|" not in word else None
+        ids = None
+        if stem and b"<|" not in word:
+            plain = stem.lower()
+            ids = self._pieces.get(plain) or self._piece(plain)
         if ids is None:
-            ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids,
-                           "<u4").tobytes()
-        elif len(stem) < len(word):
-            ids += self._piece(word[len(stem):])
+            return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids,
+                            "<u4").tobytes()
+        if len(stem) < len(word):
+            end = word[len(stem):]
+            ids += self._pieces.get(end) or self._piece(end)
         return ids
 
     def learn(self, words: set[bytes]) -> None:
