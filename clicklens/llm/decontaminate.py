@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from clicklens.llm.wordhash import PLAIN, Words, chunks, hash_windows, hash_words, mix
 from clicklens.tables import read_table
 
-#: Which words of a span a seed reads.
-MASKS = ("1101100011", "111010011", "1011010101")
+#: Which words of a span a seed reads. However a fifth of the words of 13 or more
+#: is replaced, at least one of these masks still reads equal words only.
+MASKS = ("1101100011", "111010011", "1011010101", "10010111")
 SHORT_ITEM = 5  # words; shorter items say too little to be found
 _FLAG_BITS = 24
+_ROUNDING = 1e-9  # what sums of shares may be off by
 _WEIGHTS = mix(np.arange(101, 117, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -97,13 +99,20 @@ class Passages:
         high = min(begin + size, words.offsets[text + 1])
         equal = (words.hashes[low:high]
                  == self.words.hashes[first + low - begin:first + high - begin])
-        # the best run: each replaced word must be outweighed by equal ones
-        score = np.concatenate([[0], np.cumsum(np.where(
-            equal, 1 - self.min_equal, -self.min_equal))])
-        gain = score - np.minimum.accumulate(score)
-        end = int(gain.argmax())
-        start = int(score[:end + 1].argmin())
-        if end - start < min(self.min_words, size):
+        need = min(self.min_words, size)
+        at = np.flatnonzero(equal)
+        if len(at) < self.min_equal * need - _ROUNDING:
+            return None
+        # the longest run between equal words whose share is high enough: a run's
+        # share is, if the balance at its end is not below the one at its start
+        balance = np.concatenate([[0], np.cumsum(equal - self.min_equal)])
+        lowest = np.minimum.accumulate(balance[at])
+        starts = at[np.searchsorted(-lowest, -balance[at + 1] - _ROUNDING)]
+        best = int((at - starts).argmax())
+        start, end = int(starts[best]), int(at[best]) + 1
+        if len(equal) == size and balance[-1] >= -_ROUNDING:
+            start, end = 0, size  # the whole item, also with its first or last word replaced
+        if end - start < need:
             return None
         return text, item, low + start, end - start, int(equal[start:end].sum())
 
@@ -125,7 +134,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, min_words:
 
     Returns doc_id, item_id, first_word (place in the document, from 0),
     n_words and n_equal. An overlap has at least ``min_words`` words, or the
-    whole item if that is shorter, of which a share ``min_equal`` agree.
+    whole item if that is shorter, of which a share ``min_equal`` agree. It is
+    the longest such run that begins and ends on equal words, or the whole item.
     Case and ASCII punctuation are ignored. Null texts hold nothing; repeated
     rows are reported as often as they occur; items under five words are not
     searched. ``block_mb`` bounds the benchmark text that is broadcast at once.

@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clicklens.llm import chat_format, decontaminate, packing, quality_rules
+from clicklens.llm.wordhash import PLAIN, hash_words
 from clicklens.session import run_folder
 from tests.llm import brute
 from tests.llm.conftest import prose
@@ -41,6 +45,20 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert left[3] == prose(103, 40) and left[200] == prose(900, 60)
 
 
+def test_no_place_of_replaced_words_hides_a_passage():
+    for size in range(13, 26):
+        item = prose(size, size).split()
+        texts = []
+        for n in (1, size // 5):
+            for places in combinations(range(size), n):
+                texts.append(" ".join("other" if i in places else word
+                                      for i, word in enumerate(item)))
+        sought = decontaminate.Passages([Row(item_id=1, text=" ".join(item))], 13, 0.8)
+        found = sought.overlaps(hash_words(pa.array(texts), PLAIN))
+        assert set(found[0]) == set(range(len(texts)))
+        assert (found[4] >= 0.8 * found[3]).all()
+
+
 def test_passages_with_replaced_words_are_found(spark, odd_documents, no_documents):
     item = prose(21, 30)
     words = item.split()
