@@ -1,11 +1,13 @@
 """Delete lines that a document shares, in the same order, with an earlier one.
 
-Documents meet through the hashes of lines that occur once in each of them.
-Every such line of a later document names one partner: the first document that
-holds it. So a line in thousands of copies gives one pair per copy, not all
-pairs, and no partner has to be left out. Each pair is aligned with a patience
-diff: lines unique to both sides are matched in order and anchor the rest, and
-blocks of aligned lines are deleted from the later document.
+Documents meet through the hashes of runs: from each line forwards and
+backwards, the fewest neighbouring lines that are long enough to be deleted.
+These runs cover every line of a block that two documents share, whichever
+documents held its single lines before. Every run of a later document names one
+partner: the first document that holds it. So a run in thousands of copies gives
+one pair per copy, not all pairs. Each pair is aligned with a patience diff:
+lines unique to both sides are matched in order and anchor the rest, and blocks
+of aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from clicklens.llm.wordhash import range_hash
 from clicklens.session import work_root
 from clicklens.tables import read_table
 
@@ -82,6 +85,25 @@ def common_blocks(earlier: Sequence[int], later: Sequence[int], chars: Sequence[
     return found
 
 
+def shortest_runs(keys: np.ndarray, chars: np.ndarray, offsets: np.ndarray,
+                  min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """(document, hash) of the shortest runs with ``min_chars`` characters.
+
+    One run begins at each line and one ends at each, as far as the document
+    reaches; its lines are ``offsets[i]:offsets[i + 1]``.
+    """
+    total = np.concatenate([[0], np.cumsum(chars, dtype=np.int64)])
+    of, line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), np.arange(len(keys))
+    stop = np.searchsorted(total, total[:-1] + max(min_chars, 1))
+    start = np.searchsorted(total, total[1:] - max(min_chars, 1), "right") - 1
+    ahead = stop <= offsets[of + 1]
+    back = start >= offsets[of]
+    back[back] = stop[start[back]] != line[back] + 1  # others are there from their first line
+    begin = np.concatenate([line[ahead], start[back]])
+    end = np.concatenate([stop[ahead], line[back] + 1])
+    return of[begin], range_hash(keys, begin, end)
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -96,14 +118,22 @@ def repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFrame:
         lines.alias("lines")).select(
         "doc_id", "row_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("keys"),
         F.transform("lines", lambda x: F.char_length(x)).alias("chars")).checkpoint()
-    once = (sheets.select("doc_id", "row_id", F.explode(F.arrays_zip("keys", "chars")).alias("x"))
-            .groupBy("doc_id", "row_id", F.col("x.keys").alias("key"))
-            .agg(F.first("x.chars").alias("chars"), F.count("*").alias("n"))
-            .where("n = 1").select("doc_id", "row_id", "key", "chars"))
-    first = (once.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("key", "first"))
-    pairs = (once.join(first, "key").where("doc_id > first").groupBy("row_id", "first")
-             .agg(F.sum("chars").alias("shared")).where(F.col("shared") >= min_chars))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, chars = batch.column("keys"), batch.column("chars")
+            offsets = np.concatenate([[0], np.cumsum(
+                keys.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
+            of, run = shortest_runs(keys.flatten().to_numpy().view(np.uint64),
+                                    chars.flatten().to_numpy(), offsets, min_chars)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(of)),
+                                   batch.column("row_id").take(pa.array(of)),
+                                   pa.array(run.view(np.int64))], names=["doc_id", "row_id", "run"])
+
+    held = sheets.mapInArrow(runs, "doc_id long, row_id long, run long")
+    first = (held.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").select("run", "first"))
+    pairs = held.join(first, "run").where("doc_id > first").select("row_id", "first").distinct()
     later = sheets.select("row_id", "keys", "chars").dropDuplicates(["row_id"])
     earlier = sheets.select(F.col("doc_id").alias("first"), F.col("keys").alias("earlier"))
     sides = pairs.join(earlier, "first").join(later, "row_id").select(

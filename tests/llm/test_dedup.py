@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from clicklens.llm import line_dedup, simhash_dedup, substring_dedup
+from clicklens.llm.wordhash import range_hash
 from tests.llm import brute
 from tests.llm.conftest import prose
 
@@ -77,6 +78,38 @@ def test_later_documents_lose_aligned_lines(spark):
     assert first.split("\n")[3] not in left[4]
 
 
+def test_blocks_go_whose_lines_came_from_different_documents(spark):
+    lines = [prose(40 + i, 12)[:60].ljust(60, "x") for i in range(3)]
+    docs = spark.createDataFrame(
+        [*((i + 1, line) for i, line in enumerate(lines)), (4, "\n".join(lines)),
+         (5, "\n".join(["its own line", *lines]))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left == {1: lines[0], 2: lines[1], 3: lines[2], 4: "\n".join(lines), 5: "its own line"}
+
+
+def test_shortest_runs_cover_every_shared_block():
+    draw = np.random.default_rng(3)
+    for _ in range(300):
+        block = draw.integers(1, 70, draw.integers(1, 9))
+        if block.sum() < 100:
+            continue
+        chars = [np.concatenate([draw.integers(1, 70, 4), block, draw.integers(1, 70, 4)])
+                 for _ in range(2)]
+        keys = [np.arange(len(c), dtype=np.uint64) + np.uint64(side * 100)
+                for side, c in enumerate(chars)]
+        keys[1][4:-4] = keys[0][4:-4]
+        size = len(keys[0])
+        of, run = line_dedup.shortest_runs(np.concatenate(keys), np.concatenate(chars),
+                                           np.array([0, size, 2 * size]), 100)
+        common = set(run[of == 0]) & set(run[of == 1])
+        covered = set()
+        for i in range(4, size - 4):
+            for j in range(i + 1, size - 3):
+                if range_hash(keys[0], np.array([i]), np.array([j]))[0] in common:
+                    covered.update(range(i, j))
+        assert covered == set(range(4, size - 4))
+
+
 def test_line_dedup_of_odd_rows(odd_documents, odd_rows):
     got = line_dedup.remove_repeated_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "n_lines", "n_removed_lines"]
