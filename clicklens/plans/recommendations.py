@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import ranking
@@ -34,6 +34,15 @@ def _pairs_of_few(few: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _alike_sets(many: DataFrame) -> DataFrame:
+    """Sets of users (``users``, ``other``) with ``n`` users in common, two at least."""
+    sets = many.where(F.size("users") >= 2).select("users").distinct()
+    each = sets.select("users", F.explode("users").alias("user_id"))
+    return (each.join(each.select(F.col("users").alias("other"), "user_id"), on="user_id")
+            .groupBy("users", "other").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= 2))
+
+
 def _best_of_many(many: DataFrame, n: int) -> DataFrame:
     """Per item the ``n`` best partners among users with many items alone.
 
@@ -43,11 +52,7 @@ def _best_of_many(many: DataFrame, n: int) -> DataFrame:
     """
     by_set = ranking.top_n_per_group(many.where(F.size("users") >= 2), ["users"],
                                      ["item_id"], n + 1)
-    sets = many.where(F.size("users") >= 2).select("users").distinct()
-    each = sets.select("users", F.explode("users").alias("user_id"))
-    alike = (each.join(each.select(F.col("users").alias("other"), "user_id"), on="user_id")
-             .groupBy("users", "other").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= 2))
+    alike = _alike_sets(many)
     members = by_set.select(F.col("users").alias("other"), F.col("item_id").alias("partner_id"))
     best = ranking.top_n_per_group(alike.join(members, on="other"), ["users"],
                                    [F.desc("n"), F.asc("partner_id")], n + 1)
@@ -56,14 +61,11 @@ def _best_of_many(many: DataFrame, n: int) -> DataFrame:
             .select("item_id", "partner_id", "n"))
 
 
-def items_wanted_together(wanted: DataFrame, n: int = 3, few_items: int = 100) -> DataFrame:
-    """Per item, the ``n`` others that most users want as well (two at least).
+def _counted(wanted: DataFrame, few_items: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b that a user with few items wants, and the items of the others.
 
-    ``wanted`` has one row per user_id and item_id. Pairs are only formed
-    within users of at most ``few_items`` items, which keeps them in proportion
-    to the rows. The few users above that (crawlers, resellers) are counted by
-    comparing, for two items, the lists of such users who want them. The
-    result doesn't depend on ``few_items``.
+    ``n`` counts all users of a pair, ``n_many`` those with more than
+    ``few_items`` items. The second table has these users as a list per item.
     """
     sizes = wanted.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"))
     large = sizes.where(F.col("items") > few_items).select("user_id")
@@ -77,8 +79,21 @@ def items_wanted_together(wanted: DataFrame, n: int = 3, few_items: int = 100) -
     both = F.when(F.col("users_a").isNotNull() & F.col("users_b").isNotNull(),
                   F.size(F.array_intersect("users_a", "users_b"))).otherwise(0)
     counted = (pairs.join(users_of("a"), on="a", how="left").join(users_of("b"), on="b", how="left")
-               .select("a", "b", (F.col("n") + both).alias("n"))
-               .where(F.col("n") >= 2))
+               .select("a", "b", (F.col("n") + both).alias("n"), both.alias("n_many")))
+    return counted, many
+
+
+def items_wanted_together(wanted: DataFrame, n: int = 3, few_items: int = 100) -> DataFrame:
+    """Per item, the ``n`` others that most users want as well (two at least).
+
+    ``wanted`` has one row per user_id and item_id. Pairs are only formed
+    within users of at most ``few_items`` items, which keeps them in proportion
+    to the rows. The few users above that (crawlers, resellers) are counted by
+    comparing, for two items, the lists of such users who want them. The
+    result doesn't depend on ``few_items``.
+    """
+    pairs, many = _counted(wanted, few_items)
+    counted = pairs.where(F.col("n") >= 2)
     # A pair of both kinds has its full count in the first: the greatest holds.
     found = (counted.select(F.inline(F.array(
         F.struct(F.col("a").alias("item_id"), F.col("b").alias("partner_id"), "n"),
@@ -106,34 +121,67 @@ def latest_wants(wanted: DataFrame) -> DataFrame:
             .where(F.col("n") >= 2).select("user_id", F.col("last.item_id").alias("item_id")))
 
 
-def recommend_items(learned: DataFrame, n: int = 10, partners: int = 20) -> DataFrame:
+def recommend_items(learned: DataFrame, n: int = 10, few_items: int = 100) -> DataFrame:
     """The ``n`` items each user is likeliest to want next, with a score.
 
     An item scores the share of users who want it, plus how often it is wanted
-    together with each of the user's own items. Every user is also offered as
-    many of the most wanted items as fill the list once their own are taken out.
+    together with each of the user's own items (by two users or more). Every
+    user is also offered as many of the most wanted items as fill the list once
+    their own are taken out.
+
+    Users of more than ``few_items`` items would give too many pairs. Items that
+    the same such users want get the same from them, so that part is summed per
+    set of users, and of each set only the most wanted items can reach a list.
+    The result doesn't depend on ``few_items``.
     """
-    popular = ranking.sorted_positions(
-        learned.groupBy("item_id").agg(F.count(F.lit(1)).alias("users")),
-        [F.desc("users"), F.asc("item_id")])
-    together = items_wanted_together(learned, partners)
+    totals = learned.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    popular = ranking.sorted_positions(totals, [F.desc("users"), F.asc("item_id")])
+    pairs, many = _counted(learned, few_items)
     # Few shared users are weak evidence: count five more who don't share.
-    strength = F.col("shared_users") / (F.col("shared_users") / F.col("share") + F.lit(5))
-    near = (learned.select("user_id", "item_id")
-            .join(together.select("item_id", "partner_id", strength.alias("weight")), on="item_id")
+    own = learned.select("user_id", "item_id").join(
+        totals.select("item_id", (1 / (F.col("users") + F.lit(5))).alias("strength")), on="item_id")
+
+    def shared(count: str) -> Column:
+        return F.when(F.col(count) >= 2, F.col(count)).otherwise(0)
+
+    # what users with many items add comes by sets, below
+    both_ways = pairs.where(F.col("n") >= 2).select(
+        (shared("n") - shared("n_many")).alias("more"), F.inline(F.array(
+            F.struct(F.col("a").alias("item_id"), F.col("b").alias("partner_id")),
+            F.struct(F.col("b").alias("item_id"), F.col("a").alias("partner_id")))))
+    near = (own.join(both_ways, on="item_id").groupBy("user_id", "partner_id")
+            .agg(F.sum(F.col("more") * F.col("strength")).alias("weight"))
             .select("user_id", F.col("partner_id").alias("item_id"), "weight"))
+    sets = many.where(F.size("users") >= 2).select("item_id", F.col("users").alias("set"))
+    own_sets = (own.join(sets, on="item_id").groupBy("user_id", "set")
+                .agg(F.sum("strength").alias("strength"), F.count(F.lit(1)).alias("own")))
+    far = (own_sets.join(_alike_sets(many).withColumnRenamed("users", "set"), on="set")
+           .groupBy("user_id", F.col("other").alias("set"))
+           .agg(F.sum(F.col("n") * F.col("strength")).alias("far")))
+    members = ranking.number_within_group(sets.join(totals, on="item_id"), ["set"],
+                                          [F.desc("users"), F.asc("item_id")], "place")
+    best_of_sets = (far.join(own_sets.select("user_id", "set", "own"), on=["user_id", "set"],
+                             how="left")
+                    .select("user_id", "set", F.explode(F.sequence(
+                        F.lit(1).cast("bigint"), F.coalesce("own", F.lit(0)) + F.lit(n)))
+                        .alias("place"))
+                    .join(members.select("set", F.col("place").cast("bigint").alias("place"),
+                                         "item_id"), on=["set", "place"])
+                    .select("user_id", "item_id", F.lit(0.0).alias("weight")))
     places = (learned.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
               .select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                       F.col("own") + F.lit(n))).alias("position")))
     filling = (places.join(popular.select("position", "item_id"), on="position")
                .select("user_id", "item_id", F.lit(0.0).alias("weight")))
-    offered = (near.unionByName(filling).groupBy("user_id", "item_id")
+    offered = (near.unionByName(best_of_sets).unionByName(filling).groupBy("user_id", "item_id")
                .agg(F.sum("weight").alias("weight"))
                .join(learned.select("user_id", "item_id"), on=["user_id", "item_id"],
-                     how="left_anti"))
+                     how="left_anti")
+               .join(sets, on="item_id", how="left").join(far, on=["user_id", "set"], how="left"))
     everyone = learned.select("user_id").distinct().count()
-    scored = (offered.join(popular.select("item_id", "users"), on="item_id")
-              .withColumn("score", F.col("weight") + F.col("users") / F.lit(max(everyone, 1))))
+    scored = (offered.join(totals, on="item_id")
+              .withColumn("score", F.col("weight") + F.coalesce("far", F.lit(0.0))
+                          + F.col("users") / F.lit(max(everyone, 1))))
     return ranking.top_n_per_group(scored, ["user_id"], [F.desc("score"), F.asc("item_id")],
                                    n).select("user_id", "rank", "item_id", "score")
 

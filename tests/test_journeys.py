@@ -67,6 +67,29 @@ def test_partners_do_not_depend_on_how_large_users_are_counted(spark, few_items)
     assert got == _shared_wants(wanted, 3)
 
 
+@pytest.mark.parametrize("few_items", [0, 12, 1000])
+def test_every_partner_of_a_users_items_counts(spark, few_items):
+    rng = random.Random(8)
+    wanted = {(user, rng.randrange(60)) for user in range(60) for _ in range(rng.choice([2, 9, 15]))}
+    wanted |= {(user, item) for user in (100, 101, 102) for item in range(user % 100, 60, 2)}
+    items: dict[int, set[int]] = {}
+    for user, item in wanted:
+        items.setdefault(user, set()).add(item)
+    users = Counter(item for _, item in wanted)
+    shared = Counter(p for own in items.values() for p in permutations(own, 2))
+    rows = recommendations.recommend_items(
+        spark.createDataFrame(sorted(wanted), "user_id long, item_id long"), 5, few_items)
+    got: dict[int, dict[int, float]] = {}
+    for r in rows.orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, {})[r.item_id] = r.score
+    for user, own in items.items():
+        score = {b: users[b] / len(items) + sum(shared[a, b] / (users[a] + 5) for a in own
+                                                if shared[a, b] >= 2) for b in set(users) - own}
+        best = sorted(score.values(), reverse=True)[:5]
+        assert list(got[user].values()) == pytest.approx(best)
+        assert [score[item] for item in got[user]] == pytest.approx(best)
+
+
 def test_recommendations_fill_every_list_and_find_held_out_wants(spark, data_root):
     folder = f"{data_root}/sf0.1"
     lists: dict[int, list] = {}
