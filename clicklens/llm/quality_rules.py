@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.tables import read_table
@@ -74,10 +74,14 @@ def text_measures(text: Column) -> Column:
         repeated_words(words).cast("long").alias("n_repeat_words")))
 
 
+def _plain(line: Column) -> Column:
+    plain = F.regexp_replace(F.lower(line), r"[0-9]+", "0")
+    return F.trim(F.regexp_replace(plain, _BLANKS, " "))
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without regard to case, digits and runs of blanks."""
-    plain = F.regexp_replace(F.lower(line), r"[0-9]+", "0")
-    return F.xxhash64(F.trim(F.regexp_replace(plain, _BLANKS, " ")))
+    return F.xxhash64(_plain(line))
 
 
 def _keyed_lines(text: Column) -> Column:
@@ -86,24 +90,48 @@ def _keyed_lines(text: Column) -> Column:
         line_key(line).alias("key"), F.size(_words(line)).alias("n_words")))
 
 
+def _printed_lines(text: Column) -> Column:
+    """Key, words and print of each line; a few changed words mostly leave the print.
+
+    The print is the smallest hash among the line's runs of three words.
+    """
+    def print_of(words: Column) -> Column:
+        return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+                                       lambda at: F.xxhash64(F.slice(words, at, 3))))
+
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(_WORD))
+    return F.transform(lines, lambda line: _with(_plain(line), lambda plain: _with(
+        F.split(plain, " "), lambda words: F.struct(
+            F.xxhash64(plain).alias("key"), F.size(words).alias("n_words"),
+            print_of(words).alias("print")))))
+
+
 def boilerplate_lines(documents: DataFrame, host: str = "source", min_documents: int = 20,
                       min_share: float = 0.01) -> DataFrame:
     """host and key of lines in too many different documents of a host.
 
     A line is boilerplate if at least ``min_documents`` documents and a share
-    ``min_share`` of the host's documents carry it. Copies of one document
-    count once: documents are told apart by the smallest hash among their
-    other lines, which copies and near-copies share. So the lines of a text
-    that was copied a thousand times are not taken for boilerplate.
+    ``min_share`` of the host's documents carry it. Copies and near-copies of one
+    document count once, so the lines of a text that was copied a thousand times
+    are not taken for boilerplate. Pages that share only their furniture each
+    count: documents are told apart by their rarest lines, past the first sixth
+    of their words, which near-copies may have changed.
     """
-    keys = F.array_sort(F.array_distinct(F.transform(
-        _keyed_lines(F.col("text")), lambda line: line["key"])))
-    lines = documents.select(F.col(host).alias("host"), keys.alias("keys")).select(
-        "host", F.get("keys", F.lit(0)).alias("low"), F.get("keys", F.lit(1)).alias("next"),
-        F.explode("keys").alias("key"))
-    different = lines.select("host", "key", F.when(F.col("key") == F.col("low"), F.col("next"))
-                             .otherwise(F.col("low")).alias("others")).distinct()
-    counted = different.groupBy("host", "key").agg(F.count("others").alias("n_documents"))
+    lines = documents.select(F.col(host).alias("host"), F.array_sort(F.array_distinct(
+        _printed_lines(F.col("text")))).alias("lines")).select(
+        "host", F.xxhash64("host", "lines").alias("id"), F.explode("lines").alias("line"))
+    lines = lines.select("host", "id", "line.key", "line.n_words",
+                         F.xxhash64("host", "line.print").alias("print")).distinct()
+    times = lines.groupBy(F.col("print").alias("of_print")).agg(F.count("*").alias("times"))
+    own = Window.partitionBy("id")
+    rarest = own.orderBy("times", "print").rowsBetween(Window.unboundedPreceding, 0)
+    different = (lines.join(times, F.col("print") == F.col("of_print"))
+                 .withColumn("so_far", F.sum("n_words").over(rarest))
+                 .withColumn("all_words", F.sum("n_words").over(own))
+                 .withColumn("mark", F.min(F.when(6 * F.col("so_far") > F.col("all_words"),
+                                                  F.struct("times", "print"))).over(own))
+                 .select("host", "key", F.col("mark.print").alias("mark")).distinct())
+    counted = different.groupBy("host", "key").agg(F.count("*").alias("n_documents"))
     sizes = documents.groupBy(F.col(host).alias("of")).agg(F.count("*").alias("n_host"))
     return (counted.where(F.col("n_documents") >= min_documents)
             .join(sizes, F.col("host").eqNullSafe(F.col("of")))

@@ -45,6 +45,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert left[3] == prose(103, 40) and left[200] == prose(900, 60)
 
 
+def test_short_pages_with_the_same_furniture_each_count(spark):
+    furniture = prose(700, 24, 8)  # three lines
+    pages = [(i, furniture + "\n" + prose(1000 + i, 16, 8)) for i in range(25)]
+    copies = []
+    for i in range(150):  # each with another word changed
+        words = prose(800, 150).split(" ")
+        words[i % len(words)] = f"changed{'abcdefghij'[i % 10]}{'klmnopqrstuvwxy'[i // 10]}"
+        copies.append((100 + i, " ".join(words)))
+    docs = spark.createDataFrame(pages + copies, "doc_id long, text string").withColumn(
+        "source", F.lit("s"))
+    found = quality_rules.boilerplate_lines(docs).select("key").collect()
+    lines = spark.createDataFrame([(x,) for x in furniture.split("\n")], "line string")
+    assert {r.key for r in found} == {
+        r.key for r in lines.select(quality_rules.line_key(F.col("line")).alias("key")).collect()}
+
+
 def test_no_place_of_replaced_words_hides_a_passage():
     for size in range(13, 26):
         item = prose(size, size).split()
