@@ -26,15 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklens.llm import huffman
+from clicklens.llm.bpe import merge_ranks
 from clicklens.session import run_folder
 from clicklens.tables import read_table
 
 BLOCK_IDS = 1 << 20
-#: How byte-level vocabularies write bytes as letters: printable ones as they are,
-#: the others, in order, from code point 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTES = {chr(b): b for b in _PRINTABLE} | {
-    chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 #: Where byte-level tokenizers split texts.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _DOCS = "part int, block int, doc_ids array<long>, n_ids array<long>"
@@ -49,14 +45,11 @@ class ByteLevelEncoder:
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        model, split = parsed["model"], parsed["pre_tokenizer"] or {}
-        ids = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)]
-               for m in model["merges"]]
+        split = parsed["pre_tokenizer"] or {}
         if (parsed["normalizer"] or split.get("type") != "ByteLevel" or not split["use_regex"]
-                or split["add_prefix_space"] or model.get("end_of_word_suffix")
-                or ids != sorted(ids)):
+                or split["add_prefix_space"] or parsed["model"].get("end_of_word_suffix")):
             raise ValueError("not a plain byte-level BPE tokenizer")
-        ranks = {bytes(map(_BYTES.__getitem__, token)): i for token, i in model["vocab"].items()}
+        ranks = merge_ranks(parsed["model"])
         self._merge = tiktoken.Encoding("definition", pat_str=_SPLIT, mergeable_ranks=ranks,
                                         special_tokens={}).encode_to_numpy
         self._added = [t["content"] for t in parsed["added_tokens"]]

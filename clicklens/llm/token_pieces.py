@@ -2,82 +2,81 @@
 
 from __future__ import annotations
 
+import json
 import os
-import struct
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clicklens.llm.bpe import merge_ranks
 from clicklens.llm.wordhash import chunks
 
 _CACHE_WORDS = 3 << 18
-_PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
-#: How byte-level tokenizers write bytes as letters: printable ones as they are,
-#: the others, in order, from code point 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: Where the tokenizer splits texts, apart from blanks.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same within lower-case words, with zero bytes between words.
+_PIECES = regex.compile(r"\x00|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}\x00]+")
+_ASCII_PIECES = re.compile(r"\x00|'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\x00]+")
 
 
 class WordTokenizer:
     """Token ids of texts by way of their words, each encoded once and kept.
 
     Right for a lower-casing BPE with word ends that splits texts at blanks and
-    between letters and punctuation. Plain words are looked up without case and
-    closing punctuation, so their variants cost little; all others take the
-    tokenizer's whole way. The memory for known words is bounded: a full table
-    starts anew.
+    between letters, digits and punctuation; any other is refused. Words that are not
+    yet known are encoded all at once. The memory for known words is bounded: a full
+    table starts anew.
     """
 
     def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        steps = [s["type"] for s in (parsed["normalizer"] or {}).get("normalizers", [])]
+        splits = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if (steps != ["NFC", "Replace", "Lowercase"] or parsed["model"]["end_of_word_suffix"] != "</w>"
+                or splits[0].get("pattern") != {"Regex": _SPLIT}):
+            raise ValueError("not a lower-casing BPE tokenizer with word ends")
+        ranks = merge_ranks(parsed["model"])
+        self._merge = tiktoken.Encoding("definition", pat_str="[^ ]+ ", mergeable_ranks=ranks,
+                                        special_tokens={}).encode_to_numpy
+        self._word_end = ranks[b"\x00 "]
         self._tokenizer = Tokenizer.from_str(definition)
-        self._normalize = self._tokenizer.normalizer.normalize_str
-        self._tokenize = self._tokenizer.model.tokenize
+        self._added = tuple(t["content"].encode() for t in parsed["added_tokens"])
         self._known: dict[bytes, bytes] = {}
-        self._pieces: dict[bytes, bytes] = {}
-
-    def _piece(self, piece: bytes) -> bytes | None:
-        """The ids of a run of letters or of ASCII punctuation; None for anything else."""
-        if piece.isascii():
-            if not piece.isalpha() and piece.strip(_PUNCTUATION):
-                return None
-            text = piece.decode()
-        else:
-            text = self._normalize(piece.decode())
-            if not text.isalpha():
-                return None
-            text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        found = [t.id for t in self._tokenize(text)]
-        ids = self._pieces[piece] = struct.pack(f"<{len(found)}I", *found)
-        return ids
-
-    def _word(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        ids = None
-        if stem and b"<|" not in word:
-            plain = stem.lower()
-            ids = self._pieces.get(plain) or self._piece(plain)
-        if ids is None:
-            return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids,
-                            "<u4").tobytes()
-        if len(stem) < len(word):
-            end = word[len(stem):]
-            ids += self._pieces.get(end) or self._piece(end)
-        return ids
+
+    def _learn(self, words: list[bytes], text: str, pieces: re.Pattern | regex.Pattern) -> None:
+        """Keep the ids of ``words``; ``text`` has them normalised, each before a zero byte."""
+        ids = self._merge(" ".join(pieces.findall(text)) + " ", disallowed_special=())
+        ends = np.flatnonzero(ids == self._word_end)
+        data = ids.astype("<u4").tobytes()
+        spans = map(slice, [0, *(4 * ends[:-1] + 4).tolist()], (4 * ends).tolist())
+        self._known.update(zip(words, map(data.__getitem__, spans), strict=True))
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words not yet known."""
-        for table in (self._known, self._pieces):
-            if len(table) + len(words) > _CACHE_WORDS:
-                table.clear()
-        known = self._known
-        for word in words:
-            if word not in known:
-                known[word] = self._word(word)
+        if len(self._known) + len(words) > _CACHE_WORDS:
+            self._known.clear()
+        new = words.difference(self._known)
+        together = b" ".join(new)
+        if any(mark in together for mark in (b"\x00", *self._added)):
+            for word in [w for w in new if b"\x00" in w or any(t in w for t in self._added)]:
+                ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self._known[word] = np.array(ids, "<u4").tobytes()
+                new.remove(word)
+        plain = list(filter(bytes.isascii, new))
+        if plain:
+            self._learn(plain, b"\x00".join(plain).decode().lower() + "\x00", _ASCII_PIECES)
+        rest = list(new.difference(plain))
+        if rest:
+            text = b"\x00".join(rest).decode() + "\x00"
+            self._learn(rest, self._tokenizer.normalizer.normalize_str(text), _PIECES)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit values."""
