@@ -24,7 +24,7 @@ from clicklens.operators.ranking import top_n_per_group
 from clicklens.session import work_root
 from clicklens.tables import read_table
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 FILTER_BYTES = 16 << 20
 _BREAK = 10
 #: Lower-cases A to Z and turns everything that ends a piece into a line feed.
