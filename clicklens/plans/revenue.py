@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import aggregates, ranking
+from clicklens.operators.timelines import running_sum
 from clicklens.sinks.catalog import append_to_table, reset_table, save_table
 from clicklens.tables import read_table
 
@@ -52,6 +53,32 @@ def top_sellers_per_category_job(spark: SparkSession, folder: str,
     return spark.table(result_table)
 
 
+def revenue_mainstays(lines: DataFrame, percent: int = 80) -> DataFrame:
+    """Per category, the fewest products that bring in ``percent`` of its revenue.
+
+    Only products with a positive sum can be among them. They are put in order by
+    steps of about 4 % of revenue, and sums and ranks are carried on between the
+    steps, so a category with very many products is spread over tasks.
+    """
+    products = (lines.where(F.col("category").isNotNull() & F.col("revenue").isNotNull())
+                .groupBy("category", "product").agg(F.sum("revenue").alias("revenue"))
+                .withColumn("one", F.lit(1)))
+    step = -F.floor(16 * F.log2("revenue"))
+    order = [F.desc("revenue"), F.asc("product")]
+    summed = running_sum(products.where("revenue > 0"), "category", step, order, "revenue", "so_far")
+    ranked = running_sum(summed, "category", step, order, "one", "rank")
+    totals = products.groupBy("category").agg(F.sum("revenue").alias("total")).where("total > 0")
+    # A product is kept if those before it stay under the share.
+    under = 100 * (F.col("so_far") - F.col("revenue")) < percent * F.col("total")
+    return ranked.join(totals, on="category").where(under).select(
+        "category", F.col("rank").cast("int").alias("rank"), "product", "revenue",
+        (F.col("so_far") / F.col("total")).alias("running_share"))
+
+
+def revenue_mainstays_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_mainstays(read_table(spark, folder, "product_revenue"))
+
+
 def revenue_per_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sum per product (partial sums per task, final sums after the shuffle)."""
     return aggregates.keyed_sum(read_table(spark, folder, "product_revenue"),
@@ -93,3 +120,19 @@ SELECT row_number() OVER (ORDER BY category ASC NULLS LAST, revenue DESC NULLS L
        product, category, revenue
 FROM product_revenue
 """
+REVENUE_MAINSTAYS_SQL = """
+WITH p AS (
+  SELECT category, product, CAST(sum(revenue) AS BIGINT) AS revenue FROM product_revenue
+  WHERE category IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS so_far,
+         sum(revenue) OVER (PARTITION BY category) AS total
+  FROM p WINDOW w AS (PARTITION BY category ORDER BY revenue DESC, product
+                      ROWS UNBOUNDED PRECEDING)
+), first_over AS (
+  SELECT category, min(rank) AS last_rank FROM r WHERE total > 0 AND 100 * so_far >= 80 * total
+  GROUP BY category
+)
+SELECT category, CAST(rank AS INTEGER) AS rank, product, revenue, so_far / total AS running_share
+FROM r JOIN first_over USING (category) WHERE rank <= last_rank
+"""
