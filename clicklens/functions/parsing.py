@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A year-month-day date with or without zero padding, e.g. 2026-03-05 or 2026-3-5.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# \z is the very end of the text; $ would also match before a last line feed.
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # An optional minus sign followed by decimal digits.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

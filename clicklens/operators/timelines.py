@@ -41,9 +41,9 @@ def running_max(rows: DataFrame, key: str, stretch: Column, order_by: Sequence[C
 
 def running_sum(rows: DataFrame, key: str, stretch: Column, order_by: Sequence[Column | str],
                 value: str, into: str) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and with each row."""
+    """Add the sum of ``value`` over the key's rows up to and with each row; nulls count 0."""
     def join(before: Column, here: Column) -> Column:
-        return F.coalesce(before, F.lit(0)) + here
+        return F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0))
 
     return _running(rows, key, stretch, order_by, F.sum, join, value, into)
 
