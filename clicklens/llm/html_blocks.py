@@ -6,17 +6,24 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+#: Markup of any kind. Group 3 is the name of a tag, group 4 its attributes; group 5 is
+#: the name of a tag whose quotes don't close, which ends at the next >.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|noscript|template|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*(?<!/)>.*?(?:</svg\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|</?([a-zA-Z][a-zA-Z0-9:-]*)[^>]*>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+#: The same for the rest of a page after such a tag: quotes mean nothing any more.
+_UNQUOTED = re.compile(_TOKEN.pattern.replace(r"|\"[^\"]*\"|'[^']*'", "|[\"']"), _TOKEN.flags)
+_OPEN_COMMENT = re.compile(r"<!--.*", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
                     re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr svg".split())
 _INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark
-    q s samp small span strike strong sub sup time tt u var wbr br""".split())
+    q s samp small span strike strong sub sup time tt u var wbr br svg""".split())
 #: Elements that a new one of the same group closes when its end tag is missing.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
            "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -36,7 +43,8 @@ def blocks(html: str) -> list[Block]:
 
     Missing end tags are made up for: a new block ends an open paragraph, a new
     list item the one before. Character references are decoded; scripts,
-    styles, the title, comments and other text that is never shown are left out.
+    styles, the title, comments and other text that is never shown are left out. The time
+    grows with the length of a page, however broken its markup is.
     """
     found: list[Block] = []
     open_: list[tuple[str, str]] = []
@@ -61,8 +69,12 @@ def blocks(html: str) -> list[Block]:
             if open_[i][0] in within:
                 return
 
-    at = 0
-    for token in _TOKEN.finditer(html):
+    at, pattern = 0, _TOKEN
+    last = html.rfind(">") + 1  # no markup is complete after it
+    while token := pattern.search(html, at, last):
+        if token[5]:
+            pattern = _UNQUOTED
+            token = pattern.match(html, token.start(), last)
         if token.start() > at:
             parts.append(html[at:token.start()])
             if any(tag == "a" for tag, _ in open_):
@@ -84,6 +96,6 @@ def blocks(html: str) -> list[Block]:
                 close(_CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4]))
             open_.append((tag, " ".join(_PART.findall(names.lower()))))
-    parts.append(html[at:])
+    parts.append(_OPEN_COMMENT.sub("", html[at:]))
     flush()
     return found

@@ -22,11 +22,19 @@ from clicklens.llm.labelled_pages import MAIN, labelled_pages
 from clicklens.tables import read_table
 
 
+#: Tags that tell what they hold, like names do.
+_TELLING = frozenset("article main section nav aside header footer form dialog".split())
+
+
 @lru_cache(100_000)
 def _place_features(around: tuple[tuple[str, str], ...]) -> tuple[str, ...]:
     tags = [tag for tag, _ in around if tag not in ("html", "body")]
     names = {f"name {part}" for _, own in around for part in own.split()}
-    return ("any", *sorted({f"in {tag}" for tag in tags}), *sorted(names),
+    # The innermost element with a name or a telling tag says most: an advert in an
+    # article is an advert.
+    tag, own = next((x for x in reversed(around) if x[1] or x[0] in _TELLING), ("", ""))
+    inner = {f"inner name {part}" for part in own.split()} or {f"inner {tag}"}
+    return ("any", *sorted({f"in {tag}" for tag in tags}), *sorted(names), *sorted(inner),
             f"last {tags[-1] if tags else ''}")
 
 

@@ -16,6 +16,8 @@ BESIDE = """
 <div class="site-header top"><span>{w}</span></div>
 <div id="masthead"><h2>{w}</h2></div>
 <nav><ul><li><a href="/a">{w}</a></li><li><a href="/b">{w}</a></li></ul></nav>
+<nav><ul><li>{w}</li><li>{w}</li></ul></nav>
+<nav>{t}</nav>
 <div class="menu navigation"><a href="/a">{w}</a> <a href="/b">{w}</a></div>
 <ul class="nav navbar"><li><a href="/a">{w}</a></li><li>{w}</li></ul>
 <div class="breadcrumb breadcrumbs"><a href="/">{w}</a> {w}</div>
@@ -28,6 +30,12 @@ BESIDE = """
 <div id="sidebar"><h3>{w}</h3><p>{t}</p><p>{t}</p></div>
 <div class="cookie cookies consent"><p>{t}</p><button>{w}</button></div>
 <div class="notice alert"><p>{t}</p></div>
+<div class="notice">{t}</div>
+<div class="alert">{t}</div>
+<div class="advert">{t}</div>
+<div class="comments">{t}</div>
+<aside>{t}</aside>
+<form>{t}</form>
 <div class="popup modal overlay"><p>{t}</p></div>
 <dialog><p>{t}</p></dialog>
 <form action="/s"><label>{w}</label><input name="q"><p>{t}</p><button>{w}</button></form>
@@ -100,7 +108,7 @@ def labelled_pages(n: int, seed: int = 1) -> list[str]:
     for _ in range(n):
         title = fill("<h1>{m}</h1>")
         inside = [fill(draw.choice(INSIDE)) for _ in range(draw.randint(1, 12))]
-        if draw.random() < 0.4:
+        for _ in range(draw.choice([0, 0, 1, 2, 3])):
             inside.insert(draw.randint(1, len(inside)), fill(draw.choice(BESIDE)))
         around = draw.choice(AROUND)
         body = "".join(inside) if "{h}" in around else title + "".join(inside)
