@@ -6,14 +6,16 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
-#: Markup of any kind. Group 3 is the name of a tag, group 4 its attributes; group 5 is
-#: the name of a tag whose quotes don't close, which ends at the next >.
+#: Markup of any kind. ``loose`` is the name of a tag whose quotes don't close, which ends
+#: at the next >. Hidden text that never ends hides the rest of the page.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<svg\b[^>]*(?<!/)>.*?(?:</svg\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?([a-zA-Z][a-zA-Z0-9:-]*)[^>]*>"
+    r"<!--.*?(?:-->|(?P<endless_comment>\Z))"
+    r"|<(?P<hidden>script|style|noscript|template|title|iframe|object)\b[^>]*>.*?"
+    r"(?:</(?P=hidden)\s*>|(?P<endless>\Z))"
+    r"|<svg\b[^>]*(?<!/)>.*?(?:</svg\s*>|(?P<endless_svg>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)"
+    r"(?P<names>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|</?(?P<loose>[a-zA-Z][a-zA-Z0-9:-]*)[^>]*>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 #: The same for the rest of a page after such a tag: quotes mean nothing any more.
 _UNQUOTED = re.compile(_TOKEN.pattern.replace(r"|\"[^\"]*\"|'[^']*'", "|[\"']"), _TOKEN.flags)
@@ -72,7 +74,7 @@ def blocks(html: str) -> list[Block]:
     at, pattern = 0, _TOKEN
     last = html.rfind(">") + 1  # no markup is complete after it
     while token := pattern.search(html, at, last):
-        if token[5]:
+        if token["loose"]:
             pattern = _UNQUOTED
             token = pattern.match(html, token.start(), last)
         if token.start() > at:
@@ -80,21 +82,24 @@ def blocks(html: str) -> list[Block]:
             if any(tag == "a" for tag, _ in open_):
                 linked += token.start() - at
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token["tag"] or "").lower()
         if not tag:
+            if "" in token.group("endless", "endless_comment", "endless_svg"):
+                at = len(html)
+                break
             continue
         if tag not in _INLINE:
             flush()
         elif tag == "br":
             parts.append(" ")
-        if token[2]:
+        if token["end"]:
             close((tag,))
         elif tag not in _VOID:
             if tag not in _INLINE:
                 close(("p",), ("table", "li", "button", "td", "th"))
             if tag in _CLOSES:
                 close(_CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4]))
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["names"]))
             open_.append((tag, " ".join(_PART.findall(names.lower()))))
     parts.append(_OPEN_COMMENT.sub("", html[at:]))
     flush()
