@@ -151,18 +151,27 @@ def repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFrame:
                                    .alias("removed")))
 
 
+def _free_name(name: str, taken: list[str]) -> str:
+    while name in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def remove_repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFrame:
     """All documents, with their columns, without lines an earlier one holds.
 
     Adds n_lines (lines with a word) and n_removed_lines. Lines are compared
     without blanks at their ends; a block of aligned lines is deleted if it has
     at least ``min_chars`` characters. "Earlier" means a smaller doc_id: rows
-    with a null id, a null text or the same id are left as they are.
+    with a null id, a null text or the same id are left as they are. The counts are
+    the last two columns; names that the table already uses get an underscore more.
+    An empty table gives an empty result.
     """
     found = repeated_lines(documents, min_chars)
     names = documents.columns
+    counted = [_free_name(c, names) for c in ("n_lines", "n_removed_lines")]
     joined = documents.join(found, _row_key() == found["row_id"], "left").select(
-        *[documents[c] for c in names], found["removed"].alias("n_lines"))
+        *[documents[c] for c in names], found["removed"].alias(counted[0]))
     place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +188,9 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFra
             columns = list(batch.columns[:len(names)])
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.record_batch([*columns, pa.array(total), pa.array(gone_lines)],
-                                  names=[*names, "n_lines", "n_removed_lines"])
+                                  names=[*names, *counted])
 
-    schema = StructType([*documents.schema.fields, StructField("n_lines", LongType()),
-                         StructField("n_removed_lines", LongType())])
+    schema = StructType([*documents.schema.fields, *(StructField(c, LongType()) for c in counted)])
     return joined.mapInArrow(cut, schema)
 
 

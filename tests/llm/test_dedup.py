@@ -110,6 +110,13 @@ def test_shortest_runs_cover_every_shared_block():
         assert covered == set(range(4, size - 4))
 
 
+def test_line_counts_keep_clear_of_the_tables_own_columns(odd_documents):
+    table = odd_documents.selectExpr("*", "'own' AS N_Lines")
+    got = line_dedup.remove_repeated_lines(table)
+    assert got.columns[-3:] == ["N_Lines", "n_lines_", "n_removed_lines"]
+    assert {r.N_Lines for r in got.select("N_Lines").collect()} == {"own"}
+
+
 def test_line_dedup_of_odd_rows(odd_documents, odd_rows):
     got = line_dedup.remove_repeated_lines(odd_documents)
     assert got.columns == [*odd_documents.columns, "n_lines", "n_removed_lines"]
