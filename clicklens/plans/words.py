@@ -166,19 +166,26 @@ def word_total_changes(spark: SparkSession, lines_stream: DataFrame, work: str,
                        chunk: int = 1_000_000) -> DataFrame:
     """After each occurrence of a word, the word's new running total.
 
-    Each batch stores its count per word; a word's total before the batch is
-    the sum of its earlier counts. The new totals are generated from the two
-    numbers, in chunks of ``chunk`` that are spread over tasks, so no task holds
-    all rows of a frequent word. A replayed batch rewrites its own output.
+    Each batch adds its counts to the totals that the batch before has stored, and
+    reads nothing older. The running totals are generated from a word's total before
+    and after the batch, in chunks of ``chunk`` that are spread over tasks, so no task
+    holds all rows of a frequent word. A replayed batch rewrites its own output.
     """
+    totals = f"{work}/totals"
+
     def changes(batch: DataFrame, batch_id: int) -> None:
-        partials.write_batch(word_counts(batch), f"{work}/counts", batch_id)
-        stored = partials.read_partials(spark, f"{work}/counts")
-        new = stored.where(F.col("batch") == batch_id).select("word", F.col("count").alias("added"))
-        before = (stored.where(F.col("batch") < batch_id).groupBy("word")
-                  .agg(F.sum("count").alias("previous")))
-        steps = new.join(before, "word", "left").withColumn(
-            "previous", F.coalesce("previous", F.lit(0)))
+        added = word_counts(batch).select("word", F.col("count").alias("added"),
+                                          F.lit(0).cast("long").alias("previous"))
+        if batch_id:
+            before = batch.sparkSession.read.parquet(partials.batch_folder(totals, batch_id - 1))
+            added = added.unionByName(before.select(
+                "word", F.lit(0).cast("long").alias("added"), F.col("total").alias("previous")))
+        summed = added.groupBy("word").agg(F.sum("added").alias("added"),
+                                           F.sum("previous").alias("previous"))
+        partials.write_batch(summed.withColumn("total", F.col("added") + F.col("previous")),
+                             totals, batch_id)
+        steps = batch.sparkSession.read.parquet(
+            partials.batch_folder(totals, batch_id)).where("added > 0")
         chunks = steps.withColumn("_chunk", F.explode(F.sequence(
             F.lit(0).cast("long"), F.floor((F.col("added") - 1) / chunk).cast("long"))))
         first = F.col("previous") + 1 + F.col("_chunk") * chunk

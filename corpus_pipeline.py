@@ -32,8 +32,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that earlier documents hold; drop documents with none left."""
-    left = remove_repeated_lines(docs).where("n_removed_lines = 0 or n_removed_lines < n_lines")
-    return _with_size(left.drop("n_lines", "n_removed_lines"))
+    left = remove_repeated_lines(docs)
+    total, removed = left.columns[-2:]
+    return _with_size(left.where((F.col(removed) == 0) | (F.col(removed) < F.col(total)))
+                      .drop(total, removed))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
