@@ -196,6 +196,32 @@ def keyword_share_of_day_job(spark: SparkSession, folder: str) -> DataFrame:
         "day", "keyword", "uv", F.col("day_total").cast("bigint"))
 
 
+def trending_keywords(searches: DataFrame, n: int = 3) -> DataFrame:
+    """Per day the ``n`` keywords whose users rose most above the week before.
+
+    Takes day, username and keyword. The rise is 7 times the keyword's distinct
+    users of the day less their sum over the 7 days before, where a day without
+    the keyword counts 0. Days are ranked from the 8th on, keywords only if they
+    rose; ties go by keyword. Rows with a null day or an empty name or keyword
+    don't count.
+    """
+    counted = searches.where("day is not null and username <> '' and keyword <> ''")
+    # one row per keyword and day is left here, so a window holds a row a day at most
+    users = aggregates.distinct_count(counted, ["keyword", "day"], "username", "users")
+    week = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    first_day = counted.agg(F.min("day")).scalar()
+    rising = (users.withColumn("week_users", F.coalesce(F.sum("users").over(week), F.lit(0)))
+              .withColumn("rise", 7 * F.col("users") - F.col("week_users"))
+              .where((F.col("rise") > 0) & (F.col("day") >= F.date_add(first_day, 7))))
+    return ranking.top_n_per_group(rising, ["day"], [F.desc("rise"), F.asc("keyword")], n).select(
+        "day", F.col("rank").cast("int").alias("rank"), "keyword", "users", "week_users")
+
+
+def trending_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three fastest rising keywords of each day of the search log."""
+    return trending_keywords(search_log_with_day(spark, folder))
+
+
 def allow_list_search_filter_job(spark: SparkSession, folder: str,
                                  allow: Mapping[str, Sequence[str] | None] | None = None
                                  ) -> DataFrame:
@@ -301,6 +327,25 @@ WHERE search_day IS NOT NULL AND keyword IS NOT NULL
 GROUP BY 1, 2
 """
 
+TRENDING_KEYWORDS_SQL = f"""
+WITH users AS (
+    SELECT {_LOG_DAY} AS day, keyword, count(DISTINCT username) AS users
+    FROM search_log
+    WHERE {_LOG_DAY} IS NOT NULL AND username <> '' AND keyword <> ''
+    GROUP BY 1, 2),
+weeks AS (
+    SELECT u.day, u.keyword, u.users, CAST(coalesce(sum(b.users), 0) AS BIGINT) AS week_users
+    FROM users u LEFT JOIN users b
+      ON b.keyword = u.keyword AND b.day BETWEEN u.day - 7 AND u.day - 1
+    GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * users - week_users DESC, keyword)
+              AS rank
+    FROM weeks
+    WHERE 7 * users > week_users AND day >= (SELECT min(day) + 7 FROM users))
+SELECT day, CAST(rank AS INTEGER) AS rank, keyword, users, week_users FROM ranked WHERE rank <= 3
+"""
+
 DAILY_KEYWORD_LISTS_SQL = f"""
 WITH uv AS ({_KEYWORD_UV})
 SELECT day,

@@ -10,7 +10,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.plans import ads, journeys, recommendations, topics
+from clicklens.plans import ads, journeys, recommendations, search, topics
 from clicklens.session import run_folder
 from clicklens.sources.topics import export_records, exported_record_stream
 
@@ -156,3 +156,14 @@ def test_landed_topic_goes_on_after_a_stop_and_keeps_each_record_once(spark):
     assert sorted((r.partition, r.offset, r.reason) for r in kept_aside.collect()) == [
         (0, 2, "too few fields"), (1, 2, "no value"), (1, 3, "time out of range"),
         (1, 4, "time is no integer")]
+
+
+def test_new_keywords_trend_and_missing_days_count_nothing(spark):
+    days = [("2026-03-01", "a", "old"), ("2026-03-01", "b", "old"), ("2026-03-08", "a", "old"),
+            ("2026-03-08", "a", "new"), ("2026-03-08", "a", "new"), ("2026-03-07", "a", "new"),
+            ("2026-03-09", "a", "old"), ("2026-03-09", "", "x"), (None, "a", "x")]
+    rows = spark.createDataFrame(days, "day string, username string, keyword string").withColumn(
+        "day", F.col("day").cast("date"))
+    got = [(r.day.day, r["rank"], r.keyword, r.users, r.week_users)
+           for r in search.trending_keywords(rows).collect()]
+    assert sorted(got) == [(8, 1, "new", 1, 1), (8, 2, "old", 1, 2), (9, 1, "old", 1, 1)]
