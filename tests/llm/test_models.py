@@ -42,6 +42,27 @@ def test_pairs_improve_texts_that_were_seen(spark):
     assert all(r.score > r.base_score for r in rows)
 
 
+def test_blocks_of_the_filter_add_up(spark):
+    draw, vocabulary = random.Random(6), prose(30, 500).split()
+    texts = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(25)]
+    docs = spark.createDataFrame([(i, texts[i % 25]) for i in range(400)],
+                                 "doc_id long, text string")
+    whole, divided = (
+        {r.doc_id: r for r in ngram_filter.score_documents(docs, docs, block_bytes=n).collect()}
+        for n in (1 << 20, 1 << 14))
+    assert len(ngram_filter.train(docs, 1 << 14)[0]) > 3
+    for i, row in whole.items():
+        assert divided[i].base_score == pytest.approx(row.base_score)
+        assert divided[i].score == pytest.approx(row.score, rel=0.1)
+    assert sum(r.score - r.base_score for r in divided.values()) > 0
+
+
+def test_levels_without_grams_read_as_the_one_below():
+    n = np.zeros(ngram_filter.LEVELS, np.int64)
+    n[[1, 3]] = 4, 2
+    assert ngram_filter._means(n, n * 5)[:6].tolist() == [0, 5, 5, 5, 5, 5]
+
+
 def test_scores_without_training_texts(no_documents, odd_documents):
     assert ngram_filter.score_documents(no_documents, no_documents).count() == 0
     rows = ngram_filter.score_documents(odd_documents, no_documents).collect()
