@@ -7,7 +7,9 @@ documents held its single lines before. Every run of a later document names one
 partner: the first document that holds it. So a run in thousands of copies gives
 one pair per copy, not all pairs. Each pair is aligned with a patience diff:
 lines unique to both sides are matched in order and anchor the rest, and blocks
-of aligned lines are deleted from the later document.
+of aligned lines are deleted from the later document. Where all common lines
+repeat, nothing can anchor them; there the shared runs themselves are deleted.
+A pair carries only the lines from its first shared run to its last.
 """
 
 from __future__ import annotations
@@ -28,11 +30,15 @@ from clicklens.session import work_root
 from clicklens.tables import read_table
 
 
-def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Positions (in a, in b) of aligned equal lines, in order."""
-    matches, ranges = [], [(0, len(a), 0, len(b))]
+def patience_matches(a: Sequence[int], b: Sequence[int]
+                     ) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
+    """Positions (in a, in b) of aligned equal lines, in order, and the open ranges.
+
+    In an open range (of a, of b) no common line is unique to both sides.
+    """
+    matches, unsettled, ranges = [], [], [(0, len(a), 0, len(b))]
     while ranges:
-        a_low, a_high, b_low, b_high = ranges.pop()
+        a_low, a_high, b_low, b_high = whole = ranges.pop()
         while a_low < a_high and b_low < b_high and a[a_low] == b[b_low]:
             matches.append((a_low, b_low))
             a_low, b_low = a_low + 1, b_low + 1
@@ -49,7 +55,33 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
             stops = [(a_low, b_low), *anchors, (a_high, b_high)]
             ranges += [(i, next_i, j, next_j)
                        for (i, j), (next_i, next_j) in pairwise(stops)]
-    return sorted(matches)
+        elif not times_a.keys().isdisjoint(times_b):
+            unsettled.append(whole)
+    return sorted(matches), unsettled
+
+
+def shared_runs(a: Sequence[int], b: Sequence[int], chars: dict[int, int],
+                min_chars: int) -> set[int]:
+    """Positions in ``b`` of runs of at least ``min_chars`` characters that ``a`` holds too."""
+    def runs(lines: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The shortest run from each line, as far as its lines have ``chars``."""
+        stop = size = 0
+        for start in range(len(lines)):
+            while stop < len(lines) and (size < min_chars or stop == start):
+                size += chars.get(lines[stop], 0)
+                stop += 1
+            if size >= min_chars:
+                yield start, stop
+            size -= chars.get(lines[start], 0)
+
+    found = set()
+    for step in (1, -1):  # runs from the front of a block miss its last lines
+        left, right = a[::step], b[::step]
+        known = {tuple(left[i:j]) for i, j in runs(left)}
+        for i, j in runs(right):
+            if tuple(right[i:j]) in known:
+                found.update(range(i, j) if step == 1 else range(len(b) - j, len(b) - i))
+    return found
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -72,22 +104,25 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def common_blocks(earlier: Sequence[int], later: Sequence[int], chars: Sequence[int],
                   min_chars: int) -> list[int]:
     """Positions in ``later`` of aligned runs with at least ``min_chars`` characters."""
-    found: list[int] = []
+    matches, unsettled = patience_matches(earlier, later)
+    size = dict(zip(later, chars, strict=True)) if unsettled else {}
+    found = [b_low + k for a_low, a_high, b_low, b_high in unsettled for k in shared_runs(
+        earlier[a_low:a_high], later[b_low:b_high], size, min_chars)]
     block: list[int] = []
     last = (-2, -2)
-    for i, j in [*patience_matches(earlier, later), (-1, -1)]:
+    for i, j in [*matches, (-1, -1)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(chars[k] for k in block) >= min_chars:
                 found += block
             block = []
         block.append(j)
         last = (i, j)
-    return found
+    return sorted(set(found))
 
 
 def shortest_runs(keys: np.ndarray, chars: np.ndarray, offsets: np.ndarray,
-                  min_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, hash) of the shortest runs with ``min_chars`` characters.
+                  min_chars: int) -> tuple[np.ndarray, ...]:
+    """(document, hash, first line, end) of the shortest runs with ``min_chars`` characters.
 
     One run begins at each line and one ends at each, as far as the document
     reaches; its lines are ``offsets[i]:offsets[i + 1]``.
@@ -101,7 +136,8 @@ def shortest_runs(keys: np.ndarray, chars: np.ndarray, offsets: np.ndarray,
     back[back] = stop[start[back]] != line[back] + 1  # others are there from their first line
     begin = np.concatenate([line[ahead], start[back]])
     end = np.concatenate([stop[ahead], line[back] + 1])
-    return of[begin], range_hash(keys, begin, end)
+    first = offsets[of[begin]]
+    return of[begin], range_hash(keys, begin, end), begin - first, end - first
 
 
 def _row_key() -> Column:
@@ -124,25 +160,40 @@ def repeated_lines(documents: DataFrame, min_chars: int = 100) -> DataFrame:
             keys, chars = batch.column("keys"), batch.column("chars")
             offsets = np.concatenate([[0], np.cumsum(
                 keys.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
-            of, run = shortest_runs(keys.flatten().to_numpy().view(np.uint64),
-                                    chars.flatten().to_numpy(), offsets, min_chars)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(of)),
-                                   batch.column("row_id").take(pa.array(of)),
-                                   pa.array(run.view(np.int64))], names=["doc_id", "row_id", "run"])
-
-    held = sheets.mapInArrow(runs, "doc_id long, row_id long, run long")
-    first = (held.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("run", "first"))
-    pairs = held.join(first, "run").where("doc_id > first").select("row_id", "first").distinct()
-    later = sheets.select("row_id", "keys", "chars").dropDuplicates(["row_id"])
-    earlier = sheets.select(F.col("doc_id").alias("first"), F.col("keys").alias("earlier"))
-    sides = pairs.join(earlier, "first").join(later, "row_id").select(
-        "row_id", "earlier", "keys", "chars")
+            of, run, begin, end = shortest_runs(
+                keys.flatten().to_numpy().view(np.uint64), chars.flatten().to_numpy(), offsets,
+                min_chars)
+            yield pa.record_batch([
+                batch.column("doc_id").take(pa.array(of)), batch.column("row_id").take(pa.array(of)),
+                pa.array(run.view(np.int64)), pa.array(begin.astype(np.int32)),
+                pa.array(end.astype(np.int32))], names=["doc_id", "row_id", "run", "begin", "end"])
+
+    held = sheets.mapInArrow(runs, "doc_id long, row_id long, run long, begin int, end int")
+    first = (held.groupBy("run").agg(F.min(F.struct("doc_id", "row_id", "begin", "end")).alias("first"),
+                                     F.max("doc_id").alias("last"))
+             .where("first.doc_id < last").select("run", "first"))
+    pairs = (held.join(first, "run").where("doc_id > first.doc_id")
+             .groupBy("row_id", F.col("first.row_id").alias("source")).agg(
+                 F.min("begin").alias("begin"), F.max("end").alias("end"),
+                 F.min("first.begin").alias("source_begin"), F.max("first.end").alias("source_end")))
+    once = sheets.select("row_id", "keys", "chars").dropDuplicates(["row_id"])
+
+    def stretch(lines: str, begin: str, end: str) -> Column:
+        return F.slice(lines, F.col(begin) + 1, F.col(end) - F.col(begin))
+
+    sides = (pairs.join(once.select(F.col("row_id").alias("source"), F.col("keys").alias("earlier")),
+                        "source")
+             .select("row_id", "begin", "end",
+                     stretch("earlier", "source_begin", "source_end").alias("earlier"))
+             .join(once, "row_id").select("row_id", "begin", "earlier", *[
+                 stretch(c, "begin", "end").alias(c) for c in ("keys", "chars")]))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [common_blocks(*(x.as_py() for x in row), min_chars)
-                       for row in zip(*batch.columns[1:], strict=True)]
+            removed = []
+            for row in zip(*batch.columns[1:], strict=True):
+                begin, *lines = (x.as_py() for x in row)
+                removed.append([begin + k for k in common_blocks(*lines, min_chars)])
             yield pa.record_batch([batch.column(0), pa.array(removed, pa.list_(pa.int32()))],
                                   names=["row_id", "removed"])
 

@@ -87,6 +87,37 @@ def test_blocks_go_whose_lines_came_from_different_documents(spark):
     assert left == {1: lines[0], 2: lines[1], 3: lines[2], 4: "\n".join(lines), 5: "its own line"}
 
 
+def test_blocks_of_lines_that_repeat_go(spark):
+    line = prose(50, 12)[:60].ljust(60, "x")
+    docs = spark.createDataFrame(
+        [(1, "\n".join(["a", line, "b", line, line, "c"])), (2, "\n".join(["d", line, line, "e"])),
+         (3, "\n".join(["f", line, "g"]))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left[2] == "d\ne" and left[3] == f"f\n{line}\ng"
+
+
+def test_a_page_that_quotes_many_others(spark):
+    quotes = [prose(2000 + i, 30) for i in range(300)]
+    page = "\n".join(f"its own line {i}\n{quote}" for i, quote in enumerate(quotes))
+    docs = spark.createDataFrame([*enumerate(quotes), (999, page)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left.pop(999) == "\n".join(f"its own line {i}" for i in range(300))
+    assert left == dict(enumerate(quotes))
+
+
+def test_line_dedup_finds_every_long_run_of_an_earlier_text(spark):
+    draw = np.random.default_rng(9)
+    lines = [prose(60 + i, 8)[:45].ljust(45, "x") for i in range(12)]
+    rows = [[int(k) for k in draw.integers(0, 12, draw.integers(1, 9))] for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[k] for k in row)) for i, row in
+                                  enumerate(rows)], "doc_id long, text string")
+    left = {r.doc_id: r.n_removed_lines for r in line_dedup.remove_repeated_lines(docs).collect()}
+    for i, row in enumerate(rows):  # three lines have 100 characters
+        held = {tuple(r[k:k + 3]) for r in rows[:i] for k in range(len(r) - 2)}
+        gone = {k + n for k in range(len(row) - 2) if tuple(row[k:k + 3]) in held for n in range(3)}
+        assert left[i] == len(gone)
+
+
 def test_shortest_runs_cover_every_shared_block():
     draw = np.random.default_rng(3)
     for _ in range(300):
@@ -99,7 +130,7 @@ def test_shortest_runs_cover_every_shared_block():
                 for side, c in enumerate(chars)]
         keys[1][4:-4] = keys[0][4:-4]
         size = len(keys[0])
-        of, run = line_dedup.shortest_runs(np.concatenate(keys), np.concatenate(chars),
+        of, run, _, _ = line_dedup.shortest_runs(np.concatenate(keys), np.concatenate(chars),
                                            np.array([0, size, 2 * size]), 100)
         common = set(run[of == 0]) & set(run[of == 1])
         covered = set()
@@ -135,7 +166,7 @@ def test_line_dedup_of_odd_rows(odd_documents, odd_rows):
     ("", "", 0), ("abc", "abc", 3), ("abcd", "xbcy", 2), ("aab", "aab", 3), ("ab", "ba", 1),
     ("abcxdef", "abcydef", 6)])
 def test_patience_matches(a, b, matches):
-    found = line_dedup.patience_matches([*map(ord, a)], [*map(ord, b)])
+    found, _ = line_dedup.patience_matches([*map(ord, a)], [*map(ord, b)])
     assert len(found) == matches
     assert all(a[i] == b[j] for i, j in found)
     assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(found, found[1:], strict=False))
