@@ -107,15 +107,17 @@ def _printed_lines(text: Column) -> Column:
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", min_documents: int = 20,
-                      min_share: float = 0.01) -> DataFrame:
+                      min_line_words: int = 3) -> DataFrame:
     """host and key of lines in too many different documents of a host.
 
-    A line is boilerplate if at least ``min_documents`` documents and a share
-    ``min_share`` of the host's documents carry it. Copies and near-copies of one
-    document count once, so the lines of a text that was copied a thousand times
-    are not taken for boilerplate. Pages that share only their furniture each
-    count: documents are told apart by their rarest lines, past the first sixth
-    of their words, which near-copies may have changed.
+    A line is boilerplate if it has at least ``min_line_words`` words and at least
+    ``min_documents`` different documents of the host carry it. Other documents of
+    the host make no difference. Copies and near-copies of one document count
+    once, so the lines of a text that was copied a thousand times are not taken
+    for boilerplate. Pages that share only their furniture each count: documents
+    are told apart by their rarest lines, past the first tenth of their words,
+    which near-copies may have changed. Some near-copies differ by more than that,
+    so different documents must also be at least half of the line's distinct texts.
     """
     lines = documents.select(F.col(host).alias("host"), F.array_sort(F.array_distinct(
         _printed_lines(F.col("text")))).alias("lines")).select(
@@ -128,15 +130,15 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", min_documents:
     different = (lines.join(times, F.col("print") == F.col("of_print"))
                  .withColumn("so_far", F.sum("n_words").over(rarest))
                  .withColumn("all_words", F.sum("n_words").over(own))
-                 .withColumn("mark", F.min(F.when(6 * F.col("so_far") > F.col("all_words"),
+                 .withColumn("mark", F.min(F.when(10 * F.col("so_far") > F.col("all_words"),
                                                   F.struct("times", "print"))).over(own))
-                 .select("host", "key", F.col("mark.print").alias("mark")).distinct())
-    counted = different.groupBy("host", "key").agg(F.count("*").alias("n_documents"))
-    sizes = documents.groupBy(F.col(host).alias("of")).agg(F.count("*").alias("n_host"))
-    return (counted.where(F.col("n_documents") >= min_documents)
-            .join(sizes, F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("n_documents") >= min_share * F.col("n_host"))
-            .select("host", "key"))
+                 .where(F.col("n_words") >= min_line_words)
+                 .groupBy("host", "key", F.col("mark.print").alias("mark"))
+                 .agg(F.count("*").alias("n_texts")))
+    counted = different.groupBy("host", "key").agg(F.count("*").alias("n_documents"),
+                                                   F.sum("n_texts").alias("n_texts"))
+    return counted.where((F.col("n_documents") >= min_documents)
+                         & (2 * F.col("n_documents") >= F.col("n_texts"))).select("host", "key")
 
 
 def row_key() -> Column:
@@ -145,12 +147,12 @@ def row_key() -> Column:
 
 
 def boilerplate_of_documents(documents: DataFrame, host: str = "source", min_documents: int = 20,
-                             min_share: float = 0.01) -> DataFrame:
+                             min_line_words: int = 3) -> DataFrame:
     """For each document with boilerplate: row_id, n_boilerplate_words, boilerplate_keys."""
     lines = documents.select(row_key().alias("row_id"), F.col(host).alias("host"),
                              F.posexplode(_keyed_lines(F.col("text"))).alias("at", "line"))
     lines = lines.select("row_id", "host", "at", "line.key", "line.n_words")
-    common = boilerplate_lines(documents, host, min_documents, min_share).select(
+    common = boilerplate_lines(documents, host, min_documents, min_line_words).select(
         F.col("host").alias("of"), F.col("key").alias("common"))
     found = lines.join(common, (F.col("key") == F.col("common"))
                        & F.col("host").eqNullSafe(F.col("of")))
@@ -165,7 +167,7 @@ def _failed(measures: Column, min_words: int, max_repeated_percent: int) -> Colu
 
 
 def quality_verdicts(documents: DataFrame, host: str = "source", min_documents: int = 20,
-                     min_share: float = 0.01, min_words: int = 20,
+                     min_line_words: int = 3, min_words: int = 20,
                      max_repeated_percent: int = 30, min_left: float = 0.3) -> DataFrame:
     """One row per document with its measures and whether it is kept.
 
@@ -175,7 +177,7 @@ def quality_verdicts(documents: DataFrame, host: str = "source", min_documents:
     boilerplate lines are gone. Null texts count as empty, so they fail; a null
     host is a host of its own; repeated rows each get the same verdict.
     """
-    found = boilerplate_of_documents(documents, host, min_documents, min_share)
+    found = boilerplate_of_documents(documents, host, min_documents, min_line_words)
     measured = documents.select("doc_id", row_key().alias("row"),
                                 text_measures(F.col("text")).alias("m"))
     removed = F.coalesce("n_boilerplate_words", F.lit(0))
@@ -186,14 +188,14 @@ def quality_verdicts(documents: DataFrame, host: str = "source", min_documents:
 
 
 def clean_documents(documents: DataFrame, host: str = "source", min_documents: int = 20,
-                    min_share: float = 0.01, min_words: int = 20,
+                    min_line_words: int = 3, min_words: int = 20,
                     max_repeated_percent: int = 30, min_left: float = 0.3) -> DataFrame:
     """The kept documents, without their boilerplate lines.
 
     Same rules as :func:`quality_verdicts`. All columns of the input stay; only
     the text of documents with boilerplate changes.
     """
-    found = boilerplate_of_documents(documents, host, min_documents, min_share)
+    found = boilerplate_of_documents(documents, host, min_documents, min_line_words)
     joined = documents.join(found, row_key() == found["row_id"], "left")
     removed = F.coalesce(found["n_boilerplate_words"], F.lit(0))
     text = documents["text"]

@@ -61,6 +61,22 @@ def test_short_pages_with_the_same_furniture_each_count(spark):
         r.key for r in lines.select(quality_rules.line_key(F.col("line")).alias("key")).collect()}
 
 
+def test_depleted_pages_go_whatever_else_their_host_has(spark):
+    furniture = prose(710, 60, 20)  # three lines
+    pages = [(100 * own + i, furniture + "\n" + prose(5000 + 100 * own + i, own))
+             for own in (8, 12, 16) for i in range(40)]
+    # 10,000 other texts of 30 words
+    others = spark.range(10_000, 20_000).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 30), k -> hex(hash(id, k))), ' ') AS text")
+    for own in (8, 12, 16):
+        alone = spark.createDataFrame([p for p in pages if p[0] // 100 == own],
+                                      "doc_id long, text string")
+        for docs in (alone, alone.union(others)):
+            verdicts = quality_rules.quality_verdicts(docs.withColumn("source", F.lit("s")))
+            kept = verdicts.where("kept").agg(F.count("*"), F.min("doc_id")).first()
+            assert tuple(kept) == ((0, None) if docs is alone else (10_000, 10_000))
+
+
 def test_no_place_of_replaced_words_hides_a_passage():
     for size in range(13, 26):
         item = prose(size, size).split()
