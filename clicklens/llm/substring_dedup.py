@@ -3,7 +3,9 @@
 Every run of ``window`` words is an edge of a De Bruijn graph over words. An
 edge that occurs in several documents is a repeat, and repeats that follow one
 another without a branch compact into paths. Each removed stretch carries its
-source coordinates: the earlier document and the word where it starts there.
+source coordinates: the earlier document and the word where it starts there. An
+edge only counts as repeated if the words at these coordinates have the same
+digest, so texts made to collide under the fast hashes remove nothing.
 
 Steps, none of which gathers a group of copies in one place:
 
@@ -21,6 +23,7 @@ Steps, none of which gathers a group of copies in one place:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm import bloom, buckets
-from clicklens.llm.wordhash import chunks, hash_windows, hash_words
+from clicklens.llm.wordhash import Words, chunks, hash_windows, hash_words, mix, spaced
 from clicklens.session import work_root
 from clicklens.tables import read_table
 
@@ -54,7 +57,17 @@ def _window_seeds(words, window: int, seed: int) -> tuple[np.ndarray, np.ndarray
     part_at, part = hash_windows(words, seed)
     by_word = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
     by_word[part_at] = part
-    return at, whole, _smallest(by_word, window - seed + 1)[at]
+    # smallest hashes are low numbers: mix them again to spread them evenly
+    return at, whole, mix(_smallest(by_word, window - seed + 1)[at])
+
+
+def _digests(words: Words, at: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit digest of the words of each window."""
+    data, start = spaced(words)
+    text = memoryview(data)
+    return np.frombuffer(b"".join([
+        blake2b(text[a:b], digest_size=8).digest()
+        for a, b in zip(start[at].tolist(), start[at + window].tolist(), strict=True)]), np.uint64)
 
 
 def _row_key() -> Column:
@@ -73,7 +86,7 @@ def _repeated_seeds(texts: DataFrame, n_buckets: int, window: int, seed: int) ->
         return seeds[start], np.where(low == high, low, _SEVERAL)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, low, doc, _, _ in buckets.flushed(_window_columns(batches, window, seed, None)):
+        for _, _, low, doc, _, _ in buckets.flushed(_window_columns(batches, window, seed, None)):
             new = np.append(True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]))
             seeds, docs = combined(low[new], doc[new])
             yield buckets.spread(seeds, n_buckets, [seeds, docs])
@@ -88,18 +101,23 @@ def _repeated_seeds(texts: DataFrame, n_buckets: int, window: int, seed: int) ->
 
 def _window_columns(batches: Iterator[pa.RecordBatch], window: int, seed: int,
                     flags: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """(edge, seed, doc_id, row_key, first word) of the windows whose seed is flagged."""
+    """(edge, digest, seed, doc_id, row_key, first word) of the windows whose seed is flagged.
+
+    Without flags all windows come, and their digests are 0.
+    """
     for batch in batches:
         for part in chunks(batch):
             words = hash_words(part.column("text"))
             at, edge, low = _window_seeds(words, window, seed)
+            digest = np.zeros(len(at), np.uint64)
             if flags is not None:
                 hit = bloom.contains(flags, low)
                 at, edge, low = at[hit], edge[hit], low[hit]
+                digest = _digests(words, at, window)
             text = words.text_of_word()[at]
             ids, keys = (part.column(c).to_numpy(zero_copy_only=False)[text]
                          for c in ("doc_id", "row_key"))
-            yield edge, low, ids, keys, (at - words.offsets[text]).astype(np.int32)
+            yield edge, digest, low, ids, keys, (at - words.offsets[text]).astype(np.int32)
 
 
 def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
@@ -119,38 +137,38 @@ def repeated_spans(documents: DataFrame, window: int = 13, seed: int = 6,
     names = ["doc_id", "row_key", "at", "n", "source_doc", "source_at"]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for edge, low, doc, key, at in buckets.flushed(
+        for edge, digest, low, doc, key, at in buckets.flushed(
                 _window_columns(batches, window, seed, flags.value)):
-            still_open, first, spans = _compact(edge, doc, key, at)
+            still_open, first, spans = _compact(edge, digest, doc, key, at)
             # an open edge has n = 0 and no source
             rows = np.concatenate([first, still_open])
             n, source, source_at = (np.concatenate([c, np.zeros(len(still_open), c.dtype)])
                                     for c in spans)
             yield buckets.spread(low[rows], n_buckets, [
-                edge[rows], doc[rows], key[rows], at[rows], n, source, source_at])
+                edge[rows], digest[rows], doc[rows], key[rows], at[rows], n, source, source_at])
 
-    def meet(edge: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def meet(edge: np.ndarray, digest: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         done = [c[columns[3] > 0] for c in columns]
         rows = np.flatnonzero(columns[3] == 0)
         doc, key, at = (c[rows] for c in columns[:3])
         order = np.lexsort((at, key, doc))
         doc, key, at = doc[order], key[order], at[order]
-        _, first, spans = _compact(edge[rows][order], doc, key, at)
+        _, first, spans = _compact(edge[rows][order], digest[rows][order], doc, key, at)
         found = [doc[first], key[first], at[first], *spans]
         yield pa.record_batch([pa.array(np.concatenate(c)) for c in
                                zip(done, found, strict=True)], names=names)
 
     stretches = buckets.gather(
-        texts.mapInArrow(settle, buckets.schema(7)),
-        [np.uint64, np.int64, np.int32, np.int32, np.int32, np.int64, np.int32], meet,
+        texts.mapInArrow(settle, buckets.schema(8)),
+        [np.uint64, np.uint64, np.int64, np.int32, np.int32, np.int32, np.int64, np.int32], meet,
         "doc_id long, row_key int, at int, n int, source_doc long, source_at int")
     return stretches.groupBy("doc_id", "row_key").agg(
         F.collect_list(F.struct(*names[2:])).alias("spans"))
 
 
-def _compact(edge: np.ndarray, doc: np.ndarray, key: np.ndarray, at: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """Settle edges that a smaller document holds too, and compact them into paths.
+def _compact(edge: np.ndarray, digest: np.ndarray, doc: np.ndarray, key: np.ndarray,
+             at: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Settle edges whose words a smaller document holds too, and compact them into paths.
 
     Rows lie in the order of their documents. Returns the rows that stay open,
     the first row of each path, and per path its edges, source document and
@@ -159,8 +177,8 @@ def _compact(edge: np.ndarray, doc: np.ndarray, key: np.ndarray, at: np.ndarray
     if not len(edge):
         none = np.zeros(0, np.int64)
         return none, none, (at, doc, at)
-    order = np.lexsort((at, doc, edge))
-    new = np.append(True, edge[order][1:] != edge[order][:-1])
+    order = np.lexsort((at, doc, digest, edge))
+    new = np.append(True, (np.diff(edge[order]) != 0) | (np.diff(digest[order]) != 0))
     holder = np.empty(len(edge), np.int64)
     holder[order] = order[new][np.cumsum(new) - 1]
     settled = doc > doc[holder]

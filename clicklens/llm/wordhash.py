@@ -116,6 +116,20 @@ def hash_windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, range_hash(words.hashes, at, at + length)
 
 
+def spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with a blank after each, and where each word starts there.
+
+    The starts have one more entry, the end of the last word's blank.
+    """
+    length = words.end - words.begin
+    start = np.append(0, np.cumsum(length + 1))
+    moved = np.repeat(words.begin - start[:-1], length)  # from data to the new place
+    place = np.arange(len(moved)) + np.repeat(np.arange(len(length)), length)
+    text = np.full(start[-1], 32, np.uint8)
+    text[place] = words.data[place + moved]
+    return text, start
+
+
 def chunks(batch: pa.RecordBatch, column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``max_bytes`` of text each.

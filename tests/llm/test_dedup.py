@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicklens.llm import line_dedup, simhash_dedup, substring_dedup
-from clicklens.llm.wordhash import range_hash
+from clicklens.llm.wordhash import hash_words, range_hash
 from tests.llm import brute
 from tests.llm.conftest import prose
 
@@ -29,6 +30,25 @@ def test_repeated_stretches_name_their_source(spark):
     assert {(s.source_doc, s.source_at - s.at) for s in spans} == {(1, 20)}
 
 
+def test_texts_made_to_collide_remove_nothing(spark):
+    # Made up for the test: a Thue-Morse sequence and its opposite, which get
+    # one value under any polynomial hash of 64 bits.
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    assert len(set(hash_words(pa.array([one, other])).hashes.tolist())) == 1
+    before, after = prose(3, 12), prose(4, 12)
+    rows = [(i, f"{before} {word} {after}") for i, word in enumerate([one, other, one], start=1)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 0, 3: 25}
+
+
+def test_seeds_fill_all_segments_of_a_filter_evenly():
+    words = hash_words(pa.array([prose(11, 200_000)]))
+    seeds = np.unique(substring_dedup._window_seeds(words, 13, 6)[2])
+    filled = np.bincount((seeds >> np.uint64(56)).astype(int), minlength=256)
+    assert filled.min() > 0.5 * filled.mean() and filled.max() < 1.5 * filled.mean()
+
+
 def test_near_duplicate_groups_equal_the_plain_version(odd_documents, odd_rows):
     prints = [brute.simhash(t) for _, t in odd_rows]
     group = brute.groups(prints)
