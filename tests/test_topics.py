@@ -8,7 +8,7 @@ import json
 from clicklens.session import run_folder
 from clicklens.sinks import topics as topic_sink
 from clicklens.sources import topics
-from clicklens.streaming.runner import run_available
+from clicklens.streaming.runner import for_each_batch, run_available
 from tests.compare import bag
 
 
@@ -71,3 +71,19 @@ def test_stream_remembers_offsets_over_batches(spark):
         (p, o) for p in (0, 1) for o in (0, 1, 2, last - 1, last, last + 1)]
     assert {r.published_at.microsecond for r in got} == {456789}
     assert all(r.key is None and r.value == f"{r.partition}:{r.offset}" for r in got)
+
+
+def test_a_batch_takes_the_next_records_of_every_partition(spark):
+    path, work = run_folder(spark, "rounds"), run_folder(spark, "rounds-out")
+    at = dt.datetime(2026, 3, 1)
+    sizes = {0: 7, 1: 3, 2: 0, 3: 9}
+    rows = [("t", p, o, None, "x", at) for p, n in sizes.items() for o in range(n)]
+    topics.export_records(spark.createDataFrame(rows, topics.RECORD_SCHEMA), path, 3)
+    seen = []
+
+    def note(batch, _):
+        seen.append(sorted((r.partition, r["count"]) for r in
+                           batch.groupBy("partition").count().collect()))
+    run_available(for_each_batch(topics.exported_record_stream(spark, path), note),
+                  f"{work}/checkpoint")
+    assert sorted(seen) == [[(0, 1), (3, 3)], [(0, 3), (1, 3), (3, 3)], [(0, 3), (3, 3)]]
