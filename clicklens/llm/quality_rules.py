@@ -84,10 +84,17 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(_plain(line))
 
 
+def _plain_lines(text: Column) -> Column:
+    """``_plain`` of every line with a word; the whole text is mapped at once."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[0-9]+", "0")
+    plain = F.regexp_replace(plain, r"[\x20\x09\x0B-\x0D]+", " ")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)),
+                    lambda line: line != "")
+
+
 def _keyed_lines(text: Column) -> Column:
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(_WORD))
-    return F.transform(lines, lambda line: F.struct(
-        line_key(line).alias("key"), F.size(_words(line)).alias("n_words")))
+    return F.transform(_plain_lines(text), lambda plain: F.struct(
+        F.xxhash64(plain).alias("key"), F.size(F.split(plain, " ")).alias("n_words")))
 
 
 def _printed_lines(text: Column) -> Column:
@@ -99,11 +106,10 @@ def _printed_lines(text: Column) -> Column:
         return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
                                        lambda at: F.xxhash64(F.slice(words, at, 3))))
 
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(_WORD))
-    return F.transform(lines, lambda line: _with(_plain(line), lambda plain: _with(
+    return F.transform(_plain_lines(text), lambda plain: _with(
         F.split(plain, " "), lambda words: F.struct(
             F.xxhash64(plain).alias("key"), F.size(words).alias("n_words"),
-            print_of(words).alias("print")))))
+            print_of(words).alias("print"))))
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", min_documents: int = 20,
