@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +55,11 @@ def abandoned_carts_job(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------- cart reminders
 
 WAIT_MS = 3_600_000
+_NO_TIME = np.iinfo(np.int64).max  # later than any click
 REMINDER_SCHEMA = "username string, cart_ms long, last_click_ms long, remind_ms long"
 CART_STATE_SCHEMA = "clicks array<long>, carts array<long>, checkouts array<long>"
 
 
-def _visits(times: list[int]) -> Iterator[tuple[int, int]]:
-    """(first, last) of runs of sorted times without a pause of more than WAIT_MS."""
-    first = last = None
-    for time in times:
-        if last is not None and time - last > WAIT_MS:
-            yield first, last
-            first = None
-        first, last = time if first is None else first, time
-    if last is not None:
-        yield first, last
-
-
 def remind_of_carts(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
                     ) -> Iterator[pd.DataFrame]:
     """Keyed state function: reminders of the user's visits that are over.
@@ -77,36 +67,41 @@ def remind_of_carts(key: tuple, batches: Iterable[pd.DataFrame], state: GroupSta
     A visit is over when no click within WAIT_MS of its last one can come any more; a
     timer wakes the function at that time. Of a visit's clicks the state keeps the
     first and last in every stretch of WAIT_MS, and those on the cart and checkout.
+    All times are sorted once and looked up, so the work stays in proportion to a
+    user's clicks.
     """
-    clicks, carts, checkouts = map(set, state.get) if state.exists else (set(), set(), set())
+    parts = [[np.array(times, np.int64)] for times in (state.get if state.exists else ([],) * 3)]
     for rows in batches:
-        rows = rows[~rows["is_mark"].astype(bool)].astype({"event_ms": "int64"})
-        clicks.update(rows["event_ms"])
-        carts.update(rows["event_ms"][rows["page"] == "/cart"])
-        checkouts.update(rows["event_ms"][rows["page"] == "/checkout"])
-    known_until, due, open_from, wake = state.getCurrentWatermarkMs(), [], None, None
-    for first, last in _visits(sorted(clicks)):
-        if last + WAIT_MS > known_until:
-            open_from, wake = first, last + WAIT_MS
-            break
-        closed = max((t for t in checkouts if first <= t <= last), default=first - 1)
-        cart = min((t for t in carts if closed < t <= last), default=None)
-        if cart is not None:
-            due.append((key[0], cart, last, last + WAIT_MS))
-    if open_from is None:
+        own = ~rows["is_mark"].to_numpy().astype(bool)
+        times = rows["event_ms"].to_numpy()[own].astype(np.int64)
+        page = rows["page"].to_numpy()[own]
+        for part, new in zip(parts, (times, times[page == "/cart"], times[page == "/checkout"]),
+                             strict=True):
+            part.append(new)
+    clicks, carts, checkouts = (np.unique(np.concatenate(part)) for part in parts)
+    pauses = np.flatnonzero(np.diff(clicks) > WAIT_MS)
+    first = clicks[np.append(0, pauses + 1)] if len(clicks) else clicks
+    last = clicks[np.append(pauses, len(clicks) - 1)] if len(clicks) else clicks
+    over = int(np.searchsorted(last, state.getCurrentWatermarkMs() - WAIT_MS, "right"))
+    if over == len(last):
         if state.exists:
             state.remove()
     else:
-        ends: dict[int, tuple[int, int]] = {}
-        for t in clicks:
-            if t >= open_from:
-                low, high = ends.get(t // WAIT_MS, (t, t))
-                ends[t // WAIT_MS] = min(low, t), max(high, t)
-        state.update((sorted({int(t) for pair in ends.values() for t in pair}),
-                      *(sorted(int(t) for t in side if t >= open_from)
-                        for side in (carts, checkouts))))
-        state.setTimeoutTimestamp(int(wake))
-    yield pd.DataFrame(due, columns=["username", "cart_ms", "last_click_ms", "remind_ms"])
+        open_clicks = clicks[clicks >= first[over]]
+        change = np.flatnonzero(np.diff(open_clicks // WAIT_MS))
+        ends = np.unique(np.concatenate([[0], change, change + 1, [len(open_clicks) - 1]]))
+        state.update((open_clicks[ends].tolist(),
+                      *(side[side >= first[over]].tolist() for side in (carts, checkouts))))
+        state.setTimeoutTimestamp(int(last[over]) + WAIT_MS)
+    first, last = first[:over], last[:over]
+    # a cart stays open if it was filled after the visit's last checkout, if there was one
+    paid = np.append(checkouts, _NO_TIME)[np.searchsorted(checkouts, last, "right") - 1]
+    opened = np.where((paid >= first) & (paid <= last), paid + 1, first)
+    cart = np.append(carts, _NO_TIME)[np.searchsorted(carts, opened)]
+    due = cart <= last
+    if due.any():
+        yield pd.DataFrame({"username": key[0], "cart_ms": cart[due], "last_click_ms": last[due],
+                            "remind_ms": last[due] + WAIT_MS})
 
 
 def cart_reminders(clicks: DataFrame, work: str, delay: str = NEVER_LATE,

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +95,25 @@ def test_reminders_come_without_a_new_click_and_survive_a_stop(spark):
     assert run([("ann", "/home", 55), ("joe", "/home", 96)]) == [("", 5, 5), ("eve", 0, 0)]
     assert run([("joe", "/cart", 97)], close=True) == [
         ("", 5, 5), ("ann", 0, 55), ("eve", 0, 0), ("joe", 97, 97)]
+
+
+class OpenState:
+    """The state of a user seen for the first time, on a stream that has ended."""
+
+    exists = False
+
+    def getCurrentWatermarkMs(self):
+        return START_MS
+
+
+def test_reminders_take_time_in_proportion_to_the_clicks():
+    visits = 60_000  # made up: each fills a cart, pays and fills another
+    first = START_MS - (np.arange(visits) + 2) * 3 * carts.WAIT_MS
+    clicks = pd.DataFrame({"event_ms": np.concatenate([first, first + 1, first + 2]),
+                           "page": np.repeat(["/cart", "/checkout", "/cart"], visits),
+                           "is_mark": False})
+    begun = time.process_time()
+    due = pd.concat(carts.remind_of_carts(("ann",), [clicks], OpenState()))
+    assert time.process_time() - begun < 10
+    assert sorted(due["cart_ms"]) == sorted(first + 2)
+    assert (due["remind_ms"] == due["cart_ms"] + carts.WAIT_MS).all()
