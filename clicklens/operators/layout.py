@@ -42,3 +42,18 @@ def parity_rule(key: str) -> Column:
 def with_writers(df: DataFrame, writers: int) -> DataFrame:
     """Fix the number of concurrent writers (and at most that many files)."""
     return df.repartition(writers)
+
+
+#: Rows that one task should hold when it builds several more from each.
+ROWS_PER_TASK = 100_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring equal keys together, in as many partitions as ``rows`` rows need.
+
+    The number of partitions grows with the rows and not a partition's size, and
+    adaptive execution doesn't merge them again, as it would by their size before
+    they are built up.
+    """
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *keys)

@@ -96,7 +96,7 @@ def hot_products_stream(spark: SparkSession, stream: DataFrame, work: str,
     keys, measures = ["window_start", "window_end", "category_id", "item_id"], ["views"]
     run_available(for_each_batch(stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged_input(spark, f"{work}/partials")
     merged = sliding_windows(steps, size, slide, ["category_id", "item_id"], "views")
     return top_items(merged, ["window_start", "category_id"], n).select(
         "window_start", "window_end", "category_id", "item_id", "views",

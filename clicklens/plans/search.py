@@ -406,7 +406,7 @@ def sliding_keyword_counts(spark: SparkSession, log_stream: DataFrame, work: str
     keys, measures = ["window_start", "window_end", "keyword"], ["search_count"]
     run_available(for_each_batch(log_stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged_input(spark, f"{work}/partials")
     return sliding_windows(steps, size, slide, ["keyword"], "search_count")
 
 

@@ -117,8 +117,10 @@ def windowed_word_counts(spark: SparkSession, lines_stream: DataFrame, work: str
     keys, measures = ["window_start", "window_end", "word"], ["count"]
     run_available(for_each_batch(lines_stream, partials.partial_sink(
         f"{work}/partials", aggregate, compact_every, keys, measures)), f"{work}/checkpoint")
-    steps = partials.read_merged(spark, f"{work}/partials", keys, measures)
-    return sliding_windows(steps, size, slide, ["word"], "count") if slide else steps
+    if not slide:
+        return partials.read_merged(spark, f"{work}/partials", keys, measures)
+    steps = partials.read_merged_input(spark, f"{work}/partials")
+    return sliding_windows(steps, size, slide, ["word"], "count")
 
 
 def stream_word_count_per_batch_job(spark: SparkSession, folder: str,

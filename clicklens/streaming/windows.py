@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.operators.layout import spread
+
 
 def window_counts(df: DataFrame, time_col: Column | str, size: str,
                   slide: str | None, keys: Sequence[str],
@@ -31,12 +33,18 @@ def sliding_windows(steps: DataFrame, size: str, slide: str, keys: Sequence[str]
                     measure: str) -> DataFrame:
     """Sliding windows from the counts of their steps (tumbling windows of ``slide``).
 
-    ``size`` is a multiple of ``slide``. Rows are counted once, per step, and
-    only the counts are copied into the windows that cover the step.
+    ``size`` is a multiple of ``slide``. Rows are counted once, per step, and only the
+    counts are copied into the windows that cover the step; a step may have several
+    counts, which are added up. The counts travel by key and hour, in so many parts
+    that each holds a bounded number, and become windows only where they are summed.
     """
     length, step = F.expr(f"INTERVAL {size}"), F.expr(f"INTERVAL {slide}")
     starts = F.sequence(F.col("window_start") + step - length, F.col("window_start"), step)
-    summed = (steps.select(F.explode(starts).alias("window_start"), *keys, measure)
-              .groupBy("window_start", *keys).agg(F.sum(measure).alias(measure)))
+    hours = F.array_distinct(F.transform(starts, lambda t: F.date_trunc("hour", t)))
+    placed = spread(steps.select("window_start", *keys, measure, F.explode(hours).alias("_hour")),
+                    steps.count(), "_hour", *keys)
+    summed = (placed.select("_hour", F.explode(starts).alias("window_start"), *keys, measure)
+              .where(F.date_trunc("hour", "window_start") == F.col("_hour"))
+              .groupBy("_hour", "window_start", *keys).agg(F.sum(measure).alias(measure)))
     return summed.select("window_start", (F.col("window_start") + length).alias("window_end"),
                          *keys, measure)

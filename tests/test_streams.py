@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clicklens.operators import layout
 from clicklens.plans import clicks, search, topics, words
 from clicklens.session import run_folder
 from clicklens.sinks import jdbc
+from clicklens.streaming.windows import sliding_windows
 from clicklens.tables import read_table
 from tests.compare import assert_same_rows, bag
 from tests.conftest import duck_for
@@ -179,3 +181,16 @@ def test_replayed_compaction_rewrites_the_same_snapshot(spark):
     partials.compact(spark, path, ["k"], ["n"], 2)
     got = {r.k: r.n for r in partials.read_merged(spark, path, ["k"], ["n"]).collect()}
     assert got == {"a": 5, "b": 2, "c": 4}
+
+
+def test_sliding_windows_are_summed_in_parts_that_keep_their_size(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    # two counts for each step of 5 seconds; the windows cross full hours
+    steps = spark.range(2000).selectExpr(
+        "timestamp_seconds(1772323200 + 5 * (id div 2)) AS window_start",
+        "if(id < 0, 'bob', 'ann') AS username", "1L AS clicks")
+    found = sliding_windows(steps, "1 minute", "5 seconds", ["username"], "clicks")
+    assert found.rdd.getNumPartitions() == 200
+    counts = [r.clicks for r in found.orderBy("window_start").collect()]
+    rising = list(range(2, 24, 2))
+    assert counts == rising + [24] * (1000 - 11) + rising[::-1]
