@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.operators.layout import spread
 from clicklens.operators.ranking import global_top_k
 from clicklens.plans.attribution import keyword_searches
 from clicklens.session import run_folder
@@ -20,12 +21,12 @@ def search_audience_totals(searches: DataFrame) -> DataFrame:
     """Distinct users for every combination of day, city and platform, and all totals.
 
     A user's distinct combinations, which are few however often the user searches, are
-    brought together once. All levels are then made distinct where they are, and only
+    brought together once, in parts that don't grow with the log. All levels are then made distinct where they are, and only
     counts travel further.
     """
-    seen = (searches.where(F.col("username").isNotNull())
-            .select("username", F.to_date("logged_at").alias("day"), "city", "platform").distinct()
-            .repartition("username"))
+    seen = spread(searches.where(F.col("username").isNotNull())
+                  .select("username", F.to_date("logged_at").alias("day"), "city", "platform")
+                  .distinct(), searches.count(), "username")
     groupings = []
     for n in range(len(LEVELS) + 1):
         for kept in combinations(LEVELS, n):

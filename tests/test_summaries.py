@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators import layout
 from clicklens.operators.heavy_hitters import frequent_values
 from clicklens.plans import audience, site_load
 from tests.conftest import duck_for
@@ -93,3 +94,17 @@ def test_heavily_clicked_urls_are_all_listed(spark, data_root, name):
     assert {u for u, c in exact.items() if c > n / 500} <= set(got)
     for url, clicks in got.items():
         assert exact[url] >= n / 1000 and exact[url] - n / 1000 <= clicks <= exact[url]
+
+
+def test_totals_are_counted_in_parts_that_keep_their_size(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    searches = spark.range(1000).selectExpr(
+        "concat('u', id % 300) AS username", "TIMESTAMP '2026-03-05 12:00:00' AS logged_at",
+        "concat('c', id % 7) AS city", "'web' AS platform")
+    parts = []
+    spread = layout.spread
+    monkeypatch.setattr(audience, "spread", lambda *args: parts.append(spread(*args)) or parts[-1])
+    totals = {r.city: r.users for r in audience.search_audience_totals(searches)
+              .where("grouped_by IN ('all', 'city')").collect()}
+    assert totals[None] == 300 and len(totals) == 8
+    assert parts[0].rdd.getNumPartitions() == 100
