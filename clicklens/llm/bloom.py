@@ -39,11 +39,17 @@ def add(segment: np.ndarray, keys: np.ndarray) -> None:
 
 
 def joined(segments: Iterable[tuple[int, bytes]], size: int) -> np.ndarray:
-    """One filter of ``size`` bytes from (segment, bytes); others stay empty."""
-    whole = np.zeros(size, np.uint8)
-    step = size // SEGMENTS
-    for segment, flags in segments:
-        whole[segment * step:(segment + 1) * step] = np.frombuffer(flags, np.uint8)
+    """One filter of ``size`` bytes or more from (segment, bytes); others stay empty.
+
+    Segments have powers of two as lengths, and the longest sets the size. Shorter
+    ones are repeated, which answers as before, since places wrap round at the end.
+    """
+    parts = list(segments)
+    step = max([size // SEGMENTS, *(len(flags) for _, flags in parts)])
+    whole = np.zeros(step * SEGMENTS, np.uint8)
+    for segment, flags in parts:
+        whole[segment * step:(segment + 1) * step] = np.resize(
+            np.frombuffer(flags, np.uint8), step)
     return whole
 
 

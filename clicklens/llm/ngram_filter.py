@@ -132,9 +132,9 @@ def count_grams(training: DataFrame, n_blocks: int, block_bytes: int) -> DataFra
 
     "word": key and n of each distinct word. "level": a level of words (key
     under 64) or pairs, with n grams and their total count. "flags": a segment
-    of a block of pairs, with key = block * 256 + segment. If a segment gets more
-    keys than it has room for (8 bits a key), its rarest pairs stay out, and
-    their tokens are scored as words. Buckets grow in number with the blocks.
+    of a block of pairs, with key = block * 256 + segment. A segment that gets more
+    keys than it has room for (8 bits a key) doubles until all fit. Buckets grow in
+    number with the blocks.
     """
     segment_bytes = block_bytes // bloom.SEGMENTS
     pair_buckets, word_buckets = n_blocks * bloom.SEGMENTS, n_blocks * bloom.SEGMENTS // 4
@@ -163,11 +163,8 @@ def count_grams(training: DataFrame, n_blocks: int, block_bytes: int) -> DataFra
         keys, counts = keys[start], np.add.reduceat(counts, start)
         level = level_of(counts)
         if is_pair[0]:  # a bucket holds either words or pairs
-            flags = np.zeros(segment_bytes, np.uint8)
+            flags = np.zeros(max(segment_bytes, 1 << (int(level.sum()) - 1).bit_length()), np.uint8)
             place = _place(keys[:1], n_blocks).astype(np.int64)
-            rarity = np.bincount(level, weights=level, minlength=LEVELS)
-            kept = (np.cumsum(rarity[::-1])[::-1] <= segment_bytes)[level]
-            keys, counts, level = keys[kept], counts[kept], level[kept]
             for q in range(1, int(level.max(initial=0)) + 1):
                 bloom.add(flags, _level_keys(keys[level >= q], q))
             yield _rows("flags", place, np.zeros(1, np.int64), None, [flags.tobytes()])
@@ -201,8 +198,8 @@ def train(training: DataFrame, block_bytes: int = 64 << 20
     """The blocks of the filter and the exact word counts (key, n) of the training texts.
 
     Pairs take about half a bit per byte of text, in as many blocks of
-    ``block_bytes`` as that needs. Words have a filter of at most one block more;
-    should it be full, the rarest read as unseen.
+    ``block_bytes`` as that needs; blocks grow where texts have more different pairs
+    than usual. All words have one filter more, of about a byte a word.
     """
     spark = training.sparkSession
     work_root(spark)
@@ -215,7 +212,7 @@ def train(training: DataFrame, block_bytes: int = 64 << 20
     for cell, n, total in levels.collect():
         grams[(slice(None), *divmod(cell, LEVELS))] = n, total
     words = counts.where("kind = 'word'").select("key", "n")
-    word_flags = spark.sparkContext.broadcast(_word_filter(words, grams[0][0], block_bytes))
+    word_flags = spark.sparkContext.broadcast(_word_filter(words, grams[0][0]))
     blocks = []
     for block in range(n_blocks):
         segments = counts.where(f"kind = 'flags' and key div {bloom.SEGMENTS} = {block}").select(
@@ -234,17 +231,16 @@ def _means(n: np.ndarray, total: np.ndarray) -> np.ndarray:
     return (total / np.maximum(n, 1))[filled]
 
 
-def _word_filter(words: DataFrame, n_at_level: np.ndarray, max_bytes: int) -> np.ndarray:
-    """Filter bytes of the words, from the frequent ones down as long as there is room."""
-    n_keys = np.cumsum((n_at_level * np.arange(LEVELS))[::-1])[::-1]
-    size = bloom.filter_bytes(int(n_keys[0]), 8, max_bytes)
-    least = int(np.argmax(n_keys <= size))
+def _word_filter(words: DataFrame, n_at_level: np.ndarray) -> np.ndarray:
+    """Filter bytes of all words, with 8 bits for each key."""
+    n_keys = int(n_at_level @ np.arange(LEVELS))
+    size = bloom.filter_bytes(n_keys, 8, max(2 * n_keys, 1 << 14))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, level = batch.column(0).to_numpy().view(np.uint64), level_of(batch.column(1).to_numpy())
             for q in range(1, int(level.max(initial=0)) + 1):
-                own = _level_keys(word[level >= max(q, least)], q)
+                own = _level_keys(word[level >= q], q)
                 yield pa.record_batch([pa.array(own.view(np.int64))], names=["key"])
 
     return bloom.build(words.mapInArrow(keys, "key long"), "key", size)

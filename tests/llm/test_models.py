@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicklens.llm import bloom, html_blocks, html_extract, ngram_filter, toxicity
@@ -57,6 +58,18 @@ def test_blocks_of_the_filter_add_up(spark):
     assert sum(r.score - r.base_score for r in divided.values()) > 0
 
 
+def test_the_filter_holds_every_pair_of_texts_with_short_words(spark):
+    draw, letters = random.Random(8), "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(a + b for a, b in zip(draw.choices(letters, k=2000),
+                                            draw.choices(letters, k=2000), strict=True))
+             for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    (model,), _ = ngram_filter.train(docs)
+    pairs = np.unique(ngram_filter.pairs_of(ngram_filter.tokens_of(pa.array(texts))[0])[1])
+    assert len(pairs) > 60_000
+    assert ngram_filter._levels(model.pairs.value, pairs).all()
+
+
 def test_levels_without_grams_read_as_the_one_below():
     n = np.zeros(ngram_filter.LEVELS, np.int64)
     n[[1, 3]] = 4, 2
