@@ -6,12 +6,13 @@ import datetime as dt
 import random
 from collections import Counter
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicklens.plans import ads, journeys, recommendations, search, topics
-from clicklens.session import run_folder
+from clicklens.session import run_folder, session_settings
 from clicklens.sources.topics import export_records, exported_record_stream
 
 NOON = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
@@ -158,6 +159,21 @@ def test_landed_topic_goes_on_after_a_stop_and_keeps_each_record_once(spark):
         (1, 4, "time is no integer")]
 
 
+def test_small_batches_of_a_topic_are_landed_by_few_tasks(spark):
+    work = run_folder(spark, "landing-tasks")
+    rows = spark.range(40).select(
+        F.lit("clicks").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit(None).cast("string").alias("key"), F.lit(f"ann, /cart, {NOON_MS}").alias("value"),
+        F.lit(NOON).alias("published_at"))
+    export_records(rows, f"{work}/topic", 20)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        stream = exported_record_stream(spark, f"{work}/topic")
+        assert topics.land_click_lines(spark, stream, work, 1).count() == 40
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    state = Path(work.removeprefix("file:")) / "checkpoint/state/0"
+    assert len([f for f in state.iterdir() if f.name.isdigit()]) == 8
+
+
 def test_new_keywords_trend_and_missing_days_count_nothing(spark):
     days = [("2026-03-01", "a", "old"), ("2026-03-01", "b", "old"), ("2026-03-08", "a", "old"),
             ("2026-03-08", "a", "new"), ("2026-03-08", "a", "new"), ("2026-03-07", "a", "new"),
