@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators.timelines import running_max
@@ -51,6 +51,18 @@ def clicks_with_last_search_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------ two live streams
 
+def _stretch(seconds: Column, within_s: int) -> Column:
+    """Six times as long as matches lie apart: two of three searches then touch one only."""
+    return F.floor(seconds / F.lit(6 * within_s))
+
+
+def searches_by_stretch(searches: DataFrame, within_s: int) -> DataFrame:
+    """A copy of each search for every ``search_slot`` with clicks it can match."""
+    at = F.unix_seconds("searched_at")
+    return searches.withColumn("search_slot", F.explode(F.sequence(
+        _stretch(at - within_s, within_s), _stretch(at + within_s, within_s))))
+
+
 def ad_clicks_near_searches(clicks: DataFrame, searches: DataFrame, work: str,
                             within_minutes: int = 10, delay: str = NEVER_LATE,
                             close: bool = True) -> DataFrame:
@@ -62,27 +74,21 @@ def ad_clicks_near_searches(clicks: DataFrame, searches: DataFrame, work: str,
     wait until the stream is closed. With ``close=False`` the job can go on later
     from the same ``work`` folder.
 
-    Rows meet by user and stretch of time. A click belongs to one stretch, and a
-    search is copied to the two or three that it can match, so a busy user is spread
-    over tasks.
+    Rows meet by user and stretch of time, so a busy user is spread over tasks. A click
+    belongs to one stretch, and a search is copied to the one or two that it can match.
     """
     spark, width = clicks.sparkSession, 60 * within_minutes
     job = ClosableRun(spark, work)
 
-    def slot(seconds: F.Column) -> F.Column:
-        return F.floor(seconds / F.lit(width))
-
     ads = (job.with_mark(clicks.select("username", "ad_id", F.col("arrived_at").alias("clicked_at")),
                          "clicked_at")
            .withWatermark("clicked_at", delay)
-           .withColumns({"click_slot": slot(F.unix_seconds("clicked_at")),
+           .withColumns({"click_slot": _stretch(F.unix_seconds("clicked_at"), width),
                          # A letter before all names: no user matches a missing one.
                          "clicker": F.coalesce(F.concat(F.lit("="), "username"), F.lit("-"))}))
-    at = F.unix_seconds("searched_at")
-    found = (job.with_mark(keyword_searches(searches).select(
+    found = searches_by_stretch(job.with_mark(keyword_searches(searches).select(
         F.concat(F.lit("="), "username").alias("searcher"), "keyword", F.col("logged_at").alias("searched_at")),
-        "searched_at").drop("is_mark").withWatermark("searched_at", delay)
-        .withColumn("search_slot", F.explode(F.sequence(slot(at - width), slot(at + width)))))
+        "searched_at").drop("is_mark").withWatermark("searched_at", delay), width)
     span = F.expr(f"INTERVAL {within_minutes} MINUTES")
     pairs = ads.join(found, (F.col("clicker") == F.col("searcher"))
                      & (F.col("click_slot") == F.col("search_slot"))

@@ -77,6 +77,12 @@ def test_matches_separated_by_a_stop_are_found_and_unmatched_clicks_kept(spark):
         (1, "tea"), (2, "cup"), (3, ""), (4, "late"), (5, "")]
 
 
+def test_most_searches_wait_in_one_stretch_only(spark):
+    searches = spark.range(36_000).select(F.timestamp_seconds("id").alias("searched_at"))
+    copies = attribution.searches_by_stretch(searches, 600)
+    assert copies.count() < 1.4 * 36_000
+
+
 def test_reminders_come_without_a_new_click_and_survive_a_stop(spark):
     work = run_folder(spark, "reminders")
 
