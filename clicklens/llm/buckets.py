@@ -36,14 +36,21 @@ def flushed(parts: Iterator[tuple[np.ndarray, ...]], rows: int = FLUSH_ROWS
             ) -> Iterator[list[np.ndarray]]:
     """Join tuples of columns until they hold about ``rows`` rows; none is empty."""
     held, size = [], 0
+
+    def joined() -> list[np.ndarray]:
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        held.clear()  # the parts are not kept while the caller works on the whole
+        return columns
+
     for part in parts:
         held.append(part)
         size += len(part[0])
+        del part
         if size > rows:
-            yield [np.concatenate(c) for c in zip(*held, strict=True)]
-            held, size = [], 0
+            yield joined()
+            size = 0
     if size:
-        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+        yield joined()
 
 
 def spread(keys: np.ndarray, n_buckets: int, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -52,9 +59,13 @@ def spread(keys: np.ndarray, n_buckets: int, columns: list[np.ndarray]) -> pa.Re
     order = np.argsort(bucket, kind="stable")
     own, start = np.unique(bucket[order], return_index=True)
     stop = np.append(start[1:], len(order))
-    data = [[_bytes(c[a:b]) for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
-            for c in (c[order] for c in columns)]
-    return pa.record_batch([pa.array(own.astype(np.int32)), *(pa.array(d, pa.binary()) for d in data)],
+    del bucket
+
+    def packed(column: np.ndarray) -> pa.Array:
+        return pa.array([_bytes(column[order[a:b]])
+                         for a, b in zip(start.tolist(), stop.tolist(), strict=True)], pa.binary())
+
+    return pa.record_batch([pa.array(own.astype(np.int32)), *map(packed, columns)],
                            names=["bucket", *(f"c{i}" for i in range(len(columns)))])
 
 

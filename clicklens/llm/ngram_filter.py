@@ -143,17 +143,15 @@ def count_grams(training: DataFrame, n_blocks: int, block_bytes: int) -> DataFra
         texts = ((tokens_of(part.column("text"))[0],) for batch in batches
                  for part in chunks(batch))
         for tokens, in buckets.flushed(texts):
-            yield counted(tokens)
-
-    def counted(tokens: np.ndarray) -> pa.RecordBatch:
-        (words, n_words), (pairs, n_pairs) = (
-            np.unique(x, return_counts=True) for x in (tokens, pairs_of(tokens)[1]))
-        place = np.concatenate([pair_buckets + (words >> np.uint64(8)) % np.uint64(word_buckets),
-                                _place(pairs, n_blocks)]).astype(np.uint64)
-        is_pair = np.repeat(np.arange(2, dtype=np.uint8), [len(words), len(pairs)])
+            yield counted(tokens, False)
+            yield counted(pairs_of(tokens)[1], True)
+
+    def counted(grams: np.ndarray, are_pairs: bool) -> pa.RecordBatch:
+        grams, n = np.unique(grams, return_counts=True)
+        place = (_place(grams, n_blocks) if are_pairs else
+                 np.uint64(pair_buckets) + (grams >> np.uint64(8)) % np.uint64(word_buckets))
         return buckets.spread(place << np.uint64(8), pair_buckets + word_buckets, [
-            np.concatenate([words, pairs]), is_pair,
-            np.concatenate([n_words, n_pairs]).astype(np.uint32)])
+            grams, np.full(len(grams), are_pairs, np.uint8), n.astype(np.uint32)])
 
     def meet(keys: np.ndarray, is_pair: np.ndarray, counts: np.ndarray
              ) -> Iterator[pa.RecordBatch]:
@@ -216,9 +214,9 @@ def train(training: DataFrame, block_bytes: int = 64 << 20
     blocks = []
     for block in range(n_blocks):
         segments = counts.where(f"kind = 'flags' and key div {bloom.SEGMENTS} = {block}").select(
-            F.col("key") % bloom.SEGMENTS, "flags").collect()
-        blocks.append(NgramFilter(
-            word_flags, spark.sparkContext.broadcast(bloom.joined(segments, n_bytes)), block,
+            F.col("key") % bloom.SEGMENTS, "flags")
+        blocks.append(NgramFilter(  # only tasks hold a block once it is sent
+            word_flags, spark.sparkContext.broadcast(bloom.joined(segments.collect(), n_bytes)), block,
             n_blocks, np.stack([_means(*kind) for kind in grams.swapaxes(0, 1)]),
             int(grams[1][0].sum()), int(grams[0][0].sum()), np.zeros(LEVELS)))
     weights = _fit_weights(training, blocks)

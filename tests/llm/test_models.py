@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import weakref
 from collections import Counter
 from itertools import accumulate
 
@@ -11,12 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicklens.llm import bloom, html_blocks, html_extract, ngram_filter, toxicity
+from clicklens.llm import bloom, buckets, html_blocks, html_extract, ngram_filter, toxicity
 from clicklens.llm.labelled_pages import MAIN, labelled_pages
 from tests.llm import brute
 from tests.llm.conftest import prose
 
 
+def test_joined_rows_replace_their_parts():
+    parts = [np.arange(5), np.arange(5, 9)]
+    held = [weakref.ref(part) for part in parts]
+    whole, = next(buckets.flushed(((parts.pop(0),) for _ in range(2)), rows=8))
+    assert whole.tolist() == list(range(9))
+    assert [part() for part in held] == [None, None]
+
+
 def test_base_scores_are_exact(odd_documents, odd_rows):
     # two shared words only, so that most counts take the way of rare words
     training = odd_documents.where("doc_id is null or doc_id % 2 = 1")
