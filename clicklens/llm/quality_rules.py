@@ -29,15 +29,22 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, _BLANKS), lambda word: word != "")
 
 
+def run_hashes(words: Column, length: int) -> Column:
+    """Hash of every run of ``length`` words; fewer words are one run.
+
+    Words are read in place: cutting a list out for each run costs twice the time.
+    """
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(1)))
+    return F.transform(starts, lambda word, at: F.xxhash64(
+        word, *[F.get(words, at + i) for i in range(1, length)]))
+
+
 def repeated_words(words: Column, window: int = 8) -> Column:
     """How many words lie in a run of ``window`` words that the text repeats.
 
     Runs are hashed and sorted with their positions; equal neighbours mark the
     repeated runs, and the gaps between their positions give the covered words.
     """
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (window - 1)),
-                       lambda at: F.xxhash64(F.slice(words, at, window)))
-
     def covered(hashes: Column) -> Column:
         placed = F.array_sort(F.transform(hashes, lambda h, at: F.struct(h.alias("h"),
                                                                          at.alias("at"))))
@@ -51,7 +58,8 @@ def repeated_words(words: Column, window: int = 8) -> Column:
                         F.get(at, i + 1) - here, F.lit(window)))),
                     F.lit(0), lambda total, n: total + n))))
 
-    return F.when(F.size(words) < window + 1, F.lit(0)).otherwise(_with(runs, covered))
+    return F.when(F.size(words) < window + 1, F.lit(0)).otherwise(
+        _with(run_hashes(words, window), covered))
 
 
 def _same(runs: Column, i: Column, step: int, run: Column) -> Column:
@@ -102,14 +110,10 @@ def _printed_lines(text: Column) -> Column:
 
     The print is the smallest hash among the line's runs of three words.
     """
-    def print_of(words: Column) -> Column:
-        return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
-                                       lambda at: F.xxhash64(F.slice(words, at, 3))))
-
     return F.transform(_plain_lines(text), lambda plain: _with(
         F.split(plain, " "), lambda words: F.struct(
             F.xxhash64(plain).alias("key"), F.size(words).alias("n_words"),
-            print_of(words).alias("print"))))
+            F.array_min(run_hashes(words, 3)).alias("print"))))
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", min_documents: int = 20,

@@ -32,6 +32,15 @@ def test_measures_equal_the_plain_version(odd_documents, odd_rows):
     assert got == want
 
 
+def test_run_hashes_equal_those_of_slices(spark):
+    texts = spark.createDataFrame([("a b c d e",), ("a b c",), ("a b",), ("a",)], "text string")
+    words = F.split("text", " ")
+    sliced = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+                         lambda at: F.xxhash64(F.slice(words, at, 3)))
+    for row in texts.select(quality_rules.run_hashes(words, 3), sliced).collect():
+        assert row[0] == row[1]
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     line = "Share this page with all of your friends today"  # made-up page furniture
     rows = [(i, prose(i + 100, 40) + "\n" + line) for i in range(30)]
