@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.operators import ranking
+from clicklens.operators import baskets, ranking
 from clicklens.plans.behavior import read_behavior
 from clicklens.session import run_folder
 from clicklens.sinks.catalog import save_table
@@ -129,59 +129,47 @@ def recommend_items(learned: DataFrame, n: int = 10, few_items: int = 100) -> Da
     user is also offered as many of the most wanted items as fill the list once
     their own are taken out.
 
-    Users of more than ``few_items`` items would give too many pairs. Items that
-    the same such users want get the same from them, so that part is summed per
-    set of users, and of each set only the most wanted items can reach a list.
-    The result doesn't depend on ``few_items``.
+    Only items wanted together with others can add to a score. Users with the
+    same such items share one list, and each list is added up in one task. The
+    result doesn't depend on ``few_items``, above which a user's pairs aren't formed.
     """
     totals = learned.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
     popular = ranking.sorted_positions(totals, [F.desc("users"), F.asc("item_id")])
+    everyone = max(learned.select("user_id").distinct().count(), 1)
+    share = F.col("users") / F.lit(everyone)
     pairs, many = _counted(learned, few_items)
-    # Few shared users are weak evidence: count five more who don't share.
-    own = learned.select("user_id", "item_id").join(
-        totals.select("item_id", (1 / (F.col("users") + F.lit(5))).alias("strength")), on="item_id")
 
     def shared(count: str) -> Column:
         return F.when(F.col(count) >= 2, F.col(count)).otherwise(0)
 
-    # what users with many items add comes by sets, below
-    both_ways = pairs.where(F.col("n") >= 2).select(
+    # what users with many items add comes from the lists of these users
+    near = pairs.where(F.col("n") >= 2).select(
         (shared("n") - shared("n_many")).alias("more"), F.inline(F.array(
             F.struct(F.col("a").alias("item_id"), F.col("b").alias("partner_id")),
-            F.struct(F.col("b").alias("item_id"), F.col("a").alias("partner_id")))))
-    near = (own.join(both_ways, on="item_id").groupBy("user_id", "partner_id")
-            .agg(F.sum(F.col("more") * F.col("strength")).alias("weight"))
-            .select("user_id", F.col("partner_id").alias("item_id"), "weight"))
-    sets = many.where(F.size("users") >= 2).select("item_id", F.col("users").alias("set"))
-    own_sets = (own.join(sets, on="item_id").groupBy("user_id", "set")
-                .agg(F.sum("strength").alias("strength"), F.count(F.lit(1)).alias("own")))
-    far = (own_sets.join(_alike_sets(many).withColumnRenamed("users", "set"), on="set")
-           .groupBy("user_id", F.col("other").alias("set"))
-           .agg(F.sum(F.col("n") * F.col("strength")).alias("far")))
-    members = ranking.number_within_group(sets.join(totals, on="item_id"), ["set"],
-                                          [F.desc("users"), F.asc("item_id")], "place")
-    best_of_sets = (far.join(own_sets.select("user_id", "set", "own"), on=["user_id", "set"],
-                             how="left")
-                    .select("user_id", "set", F.explode(F.sequence(
-                        F.lit(1).cast("bigint"), F.coalesce("own", F.lit(0)) + F.lit(n)))
-                        .alias("place"))
-                    .join(members.select("set", F.col("place").cast("bigint").alias("place"),
-                                         "item_id"), on=["set", "place"])
-                    .select("user_id", "item_id", F.lit(0.0).alias("weight")))
+            F.struct(F.col("b").alias("item_id"), F.col("a").alias("partner_id"))))).checkpoint()
+    holders = many.where(F.size("users") >= 2).checkpoint()
+    # Few shared users are weak evidence: count five more who don't share.
+    items = (near.select("item_id").union(holders.select("item_id")).distinct()
+             .join(totals, on="item_id")
+             .select("item_id", share.alias("share"),
+                     (1 / (F.col("users") + F.lit(5))).alias("strength")).checkpoint())
+    of_users = (learned.join(items.select("item_id"), on="item_id").groupBy("user_id")
+                .agg(F.array_sort(F.collect_list("item_id")).alias("basket")))
+    best = baskets.best_for_baskets(of_users.select("basket").distinct(), items, near, holders,
+                                    n, few_items)
+    together = of_users.join(best, on="basket").select(
+        "user_id", F.inline(F.arrays_zip(F.col("items").alias("item_id"),
+                                         F.col("scores").alias("score"))))
     places = (learned.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
               .select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                       F.col("own") + F.lit(n))).alias("position")))
-    filling = (places.join(popular.select("position", "item_id"), on="position")
-               .select("user_id", "item_id", F.lit(0.0).alias("weight")))
-    offered = (near.unionByName(best_of_sets).unionByName(filling).groupBy("user_id", "item_id")
-               .agg(F.sum("weight").alias("weight"))
+    filling = (places.join(popular.select("position", "item_id", share.alias("score")),
+                           on="position")
                .join(learned.select("user_id", "item_id"), on=["user_id", "item_id"],
-                     how="left_anti")
-               .join(sets, on="item_id", how="left").join(far, on=["user_id", "set"], how="left"))
-    everyone = learned.select("user_id").distinct().count()
-    scored = (offered.join(totals, on="item_id")
-              .withColumn("score", F.col("weight") + F.coalesce("far", F.lit(0.0))
-                          + F.col("users") / F.lit(max(everyone, 1))))
+                     how="left_anti").select("user_id", "item_id", "score"))
+    # An item of both has its full score in the first: the greatest holds.
+    scored = (together.unionByName(filling).groupBy("user_id", "item_id")
+              .agg(F.max("score").alias("score")))
     return ranking.top_n_per_group(scored, ["user_id"], [F.desc("score"), F.asc("item_id")],
                                    n).select("user_id", "rank", "item_id", "score")
 

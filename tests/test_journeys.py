@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators import baskets
 from clicklens.plans import ads, journeys, recommendations, search, topics
 from clicklens.session import run_folder, session_settings
 from clicklens.sources.topics import export_records, exported_record_stream
@@ -91,6 +92,21 @@ def test_every_partner_of_a_users_items_counts(spark, few_items):
         assert [score[item] for item in got[user]] == pytest.approx(best)
 
 
+def test_recommendations_are_the_same_when_items_are_dealt_over_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    wanted = {(user, rng.randrange(50)) for user in range(40) for _ in range(rng.choice([2, 6]))}
+    wanted |= {(user, item) for user in (100, 101, 102) for item in range(user % 100, 50, 2)}
+    learned = spark.createDataFrame(sorted(wanted), "user_id long, item_id long")
+
+    def scores() -> list[float]:
+        rows = recommendations.recommend_items(learned, 5, 12).orderBy("user_id", "rank")
+        return [r.score for r in rows.collect()]
+
+    whole = scores()
+    monkeypatch.setattr(baskets, "FACTS_IN_PART", 100)
+    assert scores() == pytest.approx(whole)
+
+
 def test_recommendations_fill_every_list_and_find_held_out_wants(spark, data_root):
     folder = f"{data_root}/sf0.1"
     lists: dict[int, list] = {}

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from clicklens.plans import ads, behavior, people, revenue, search, words
+from clicklens.plans import ads, behavior, people, recommendations, revenue, search, words
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,25 @@ def test_batch_jobs_run_without_python(spark, folder, job):
 def test_small_blacklist_is_broadcast(spark, folder):
     plan = executed_plan(ads.blocked_click_report_job(spark, folder))
     assert "BroadcastHashJoin" in plan
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows that the exchanges of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _rows_shuffled(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return ((written.get().value() if written.isDefined() else 0)
+            + sum(_rows_shuffled(children.apply(i)) for i in range(children.size())))
+
+
+def test_partners_of_a_popular_item_are_not_shuffled_per_user(spark):
+    # everyone wants item 0, which so has 300 partners
+    wanted = spark.range(1500).select(F.col("id").alias("user_id"), F.explode(
+        F.array(F.lit(0).cast("bigint"), F.col("id") % 300 + 1)).alias("item_id"))
+    lists = recommendations.recommend_items(wanted)
+    assert len(lists.collect()) == 15_000
+    assert 0 < _rows_shuffled(lists._jdf.queryExecution().executedPlan()) < 1500 * 300
